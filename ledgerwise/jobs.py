@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schema as S
-from .operators import fraud, lookups, posting, quality, reports
+from .operators import approx, fraud, learned, lookups, posting, quality, reports
 from .plans import ingest, scorecard, views
 from .plans import posting as posting_plan
+from .streaming import ledger as stream
 from .sources.bank import load_bank, branches
 from .sources.snapshot import cluster_ledger_files, read_clustered_ledger, work_dir, write_snapshot
 from .sources.bank import table_path
@@ -327,3 +328,89 @@ def rejected_adjustments(spark: SparkSession, path: str) -> DataFrame:
 
 def negative_balance_violations(spark: SparkSession, path: str) -> DataFrame:
     return posting.negative_balance_violations(load_bank(spark, path))
+
+
+# --- approximate aggregates, samples, learned models --------------------------
+
+
+def approx_distinct_accounts_by_branch_day(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_accounts_by_branch_day(load_bank(spark, path))
+
+
+def approx_amount_quantiles_by_branch(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_branch(load_bank(spark, path))
+
+
+def approx_heavy_hitter_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_heavy_hitter_accounts(load_bank(spark, path))
+
+
+def audit_sample_by_branch(spark: SparkSession, path: str) -> DataFrame:
+    return approx.audit_sample_by_branch(load_bank(spark, path))
+
+
+def fraud_model_train(spark: SparkSession, path: str) -> DataFrame:
+    """Train on reviews before the cut-off, store the model, report its quality."""
+    bank = load_bank(spark, path)
+    out = work_dir(spark, "fraud_model")
+    model, data = learned.train_fraud_model(bank)
+    model.write().overwrite().save(f"{out}/model")
+    return learned.model_report(spark, model, data)
+
+
+def fraud_model_score(spark: SparkSession, path: str) -> DataFrame:
+    """Score every ledger row; the model is stored next to the scores."""
+    bank = load_bank(spark, path)
+    out = work_dir(spark, "fraud_scores")
+    model, _ = learned.train_fraud_model(bank)
+    model.write().overwrite().save(f"{out}/model")
+    scores = learned.fraud_scores(model, learned.fraud_features(bank))
+    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def customer_segments_learned(spark: SparkSession, path: str) -> DataFrame:
+    return learned.customer_segments_learned(load_bank(spark, path))
+
+
+# --- streams ------------------------------------------------------------------
+# Each stream reads the stored table as its feed and runs until it has caught
+# up; its sinks and checkpoint live in a fresh folder of spark.checkpoint.dir.
+
+
+def stream_ledger_ingest(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_ledger_ingest(spark, path, work_dir(spark, "stream_ingest"))
+
+
+def stream_running_balance(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_running_balance(spark, path, work_dir(spark, "stream_running"))
+
+
+def stream_branch_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_branch_daily_totals(spark, path, work_dir(spark, "stream_days"))
+
+
+def stream_large_withdrawal_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_large_withdrawal_alerts(
+        spark, load_bank(spark, path), path, work_dir(spark, "stream_alerts")
+    )
+
+
+def stream_account_txn_counts(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_account_txn_counts(spark, path, work_dir(spark, "stream_counts"))
+
+
+def stream_transfer_posting(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_transfer_posting(
+        spark, load_bank(spark, path), path, work_dir(spark, "stream_posting"), POSTED_AT
+    )
+
+
+def stream_spike_flags(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_spike_flags(spark, path, work_dir(spark, "stream_flags"))
+
+
+def stream_branch_report(spark: SparkSession, path: str) -> DataFrame:
+    return stream.stream_branch_report(
+        spark, load_bank(spark, path), path, work_dir(spark, "stream_report")
+    )

@@ -47,12 +47,15 @@ def accounts_by_branch(bank: Bank) -> DataFrame:
     )
 
 
-def branch_figures(bank: Bank) -> DataFrame:
-    """One row per branch id with its account and ledger figures (NULL when none)."""
+def branch_figures(bank: Bank, ledger_figures: DataFrame | None = None) -> DataFrame:
+    """One row per branch id with its account and ledger figures (NULL when none).
+
+    ``ledger_figures`` replaces the per-branch ledger aggregate (columns of
+    ``ledger_by_branch``), e.g. with figures a stream keeps current.
+    """
     b = branches(bank).select("brid", "branch_name", "rid")
-    return b.join(accounts_by_branch(bank), "brid", "left").join(
-        ledger_by_branch(bank), "brid", "left"
-    )
+    figures = ledger_by_branch(bank) if ledger_figures is None else ledger_figures
+    return b.join(accounts_by_branch(bank), "brid", "left").join(figures, "brid", "left")
 
 
 # --- account and product reports -----------------------------------------
@@ -227,13 +230,15 @@ def branch_ranking(bank: Bank, fanout: bool = False) -> DataFrame:
     )
 
 
-def branch_report(bank: Bank, fanout: bool = False) -> DataFrame:
+def branch_report(
+    bank: Bank, fanout: bool = False, ledger_figures: DataFrame | None = None
+) -> DataFrame:
     """Management summary per branch name, namesakes merged.
 
     With ``fanout`` the figures of the original view: ledger figures times
     max(a, 1) and open accounts times max(n, 1), per branch id.
     """
-    f = branch_figures(bank)
+    f = branch_figures(bank, ledger_figures)
     n = F.coalesce(F.col("n"), F.lit(0))
     a = F.coalesce(F.col("a"), F.lit(0))
     o = F.coalesce(F.col("o"), F.lit(0))
