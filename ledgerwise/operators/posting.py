@@ -274,15 +274,11 @@ def settle_in_order(
         ok = F.col("_start").isNull() | (prior_nulls > 0) | F.col("delta").isNull() | (new_balance >= 0)
         nxt = (
             run.groupBy("request_id")
-            .agg(F.bool_and(ok).alias("accepted"))
+            .agg(F.bool_and(ok).alias("accepted"), F.first("accepted").alias("_prev"))
             .checkpoint()
         )
-        changed = (
-            nxt.join(decided.withColumnRenamed("accepted", "_prev"), "request_id", "inner")
-            .where(F.col("accepted") != F.col("_prev"))
-            .count()
-        )
-        decided = nxt
+        changed = nxt.where(F.col("accepted") != F.col("_prev")).count()
+        decided = nxt.drop("_prev")
         if changed == 0:
             return decided
     raise RoundLimitReached(f"guarded posting did not settle within {max_rounds} rounds")
@@ -290,7 +286,8 @@ def settle_in_order(
 
 def guarded_decisions(bank: Bank, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Every distinct request with ``reason``: NULL when accepted under the guard."""
-    v = validate_requests(bank)
+    # Validated once and materialised: the rounds and the final join reuse it.
+    v = validate_requests(bank).checkpoint()
     valid = v.where(F.col("reason").isNull())
     zero = F.lit(0).cast(MONEY)
     legs = valid.select(
