@@ -264,7 +264,9 @@ def publish_bank_views(spark: SparkSession, path: str) -> DataFrame:
 def _posted(spark: SparkSession, path: str, guarded: bool) -> str:
     bank = load_bank(spark, path)
     name = "guarded_posting" if guarded else "posting"
-    return posting_plan.run_posting(spark, bank, work_dir(spark, name), guarded, POSTED_AT)
+    return posting_plan.run_posting(
+        spark, bank, work_dir(spark, name), guarded, POSTED_AT, source_path=path
+    )
 
 
 def post_transfers(spark: SparkSession, path: str) -> DataFrame:

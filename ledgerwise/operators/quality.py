@@ -101,7 +101,12 @@ def orphan_flags(bank: Bank, table: str, rows: DataFrame) -> DataFrame:
         pk = distinct_rows(bank, parent).select(F.col(pcol).alias(col)).where(
             F.col(col).isNotNull()
         ).distinct().withColumn(f"_has_{col}", F.lit(True))
-        out = join_unique(out, pk, col, "left").withColumn(
+        joined = (
+            out.join(pk, col, "left")
+            if parent in S.FIXED_TABLES
+            else join_unique(out, pk, col, "left")
+        )
+        out = joined.withColumn(
             f"_orphan_{col}", F.col(col).isNotNull() & F.col(f"_has_{col}").isNull()
         ).drop(f"_has_{col}")
     return out

@@ -55,7 +55,9 @@ def bank_snapshot_ingest(spark: SparkSession, bank: Bank, out_path: str) -> Data
     quarantine = os.path.join(out_path, "quarantine")
     clean: dict[str, DataFrame] = {}
     for table in S.MASTER_TABLES:
-        judged = judged_rows(bank, table)
+        # Judged once and materialised: both the quarantine and the clean
+        # table are read from the same rows.
+        judged = judged_rows(bank, table).checkpoint()
         write_table(judged.where(F.size("rules") > 0), table_path(quarantine, table))
         clean[table] = judged.where(F.size("rules") == 0).drop("rules")
     write_snapshot(spark, clean, snap)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
 from ..operators.posting import Posting, post_transfers, post_transfers_guarded
-from ..sources.bank import Bank, read_table
+from ..sources.bank import Bank, read_table, table_locations, table_path
 from ..sources.snapshot import is_committed, write_snapshot
 
 REJECTED = "transfer_rejected"
@@ -24,9 +24,9 @@ NEW_LEGS = "transfer_legs"
 
 
 def posting_tables(bank: Bank, posting: Posting) -> dict[str, DataFrame]:
+    """The tables a posting run writes: new balances, new legs and decisions."""
     return {
         S.ACCOUNT: posting.account,
-        S.TXN: bank.txn.unionByName(posting.legs),
         NEW_LEGS: posting.legs,
         REJECTED: posting.rejected,
         OUTCOMES: posting.outcomes,
@@ -39,11 +39,26 @@ def run_posting(
     out_path: str,
     guarded: bool,
     posted_at="2026-01-01 00:00:00",
+    source_path: str | None = None,
 ) -> str:
-    """Post the bank's transfer requests into a new snapshot at ``out_path``."""
+    """Post the bank's transfer requests into a new snapshot at ``out_path``.
+
+    With ``source_path`` (the folder the bank was loaded from), the new
+    snapshot's ledger is the source ledger's files plus the new legs, and
+    the unchanged tables point at their source files; nothing is copied.
+    Without it, the ledger is written out whole.
+    """
     if not is_committed(spark, out_path):
         posting = (post_transfers_guarded if guarded else post_transfers)(bank, posted_at)
-        write_snapshot(spark, posting_tables(bank, posting), out_path)
+        tables = posting_tables(bank, posting)
+        if source_path is None:
+            tables[S.TXN] = bank.txn.unionByName(posting.legs)
+            write_snapshot(spark, tables, out_path)
+        else:
+            src = table_locations(spark, source_path)
+            refs = {t: locs for t, locs in src.items() if t not in (S.ACCOUNT,)}
+            refs[S.TXN] = src[S.TXN] + [table_path(out_path, NEW_LEGS)]
+            write_snapshot(spark, tables, out_path, refs)
     return out_path
 
 

@@ -24,6 +24,8 @@ BALANCE_ADJUSTMENT = "balance_adjustment"
 FRAUD_REVIEW = "fraud_review"
 
 MASTER_TABLES = (PRODUCT, REGION, BRANCH, STAFF, ACCOUNT, TXN)
+# Tables of a fixed, small size at every data size (the planner broadcasts them).
+FIXED_TABLES = (PRODUCT, REGION, BRANCH)
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -72,18 +72,45 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(S.SCHEMAS[table]).parquet(table_path(path, table))
 
 
+MANIFEST = "_manifest"
+
+
+def table_locations(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Where each table of a snapshot folder lives.
+
+    A snapshot written with a manifest lists one or more locations per table
+    (an appended-to ledger keeps its earlier files where they are); a plain
+    folder holds ``<table>.parquet`` per table.
+    """
+    manifest = os.path.join(path, MANIFEST)
+    listed: dict[str, list[str]] = {}
+    if "://" in path or os.path.isdir(manifest):
+        try:
+            for row in spark.read.json(manifest).collect():
+                listed.setdefault(row["table_name"], []).append(row["location"])
+        except Exception:
+            listed = {}
+    for table in TABLE_NAMES.values():
+        if table not in listed and os.path.exists(table_path(path, table)):
+            listed[table] = [table_path(path, table)]
+    return listed
+
+
 def load_bank(spark: SparkSession, path: str, optional: bool = True) -> Bank:
     """Scan the bank tables under ``path`` with their declared schemas.
 
     The six master tables are required. The request, adjustment and review
     tables are loaded when present (``optional=True``) and left as None
-    otherwise.
+    otherwise. A table with several locations is read as their union.
     """
+    where = table_locations(spark, path)
     kwargs: dict[str, DataFrame | None] = {}
     for attr, table in TABLE_NAMES.items():
+        locations = where.get(table) or [table_path(path, table)]
         required = table in S.MASTER_TABLES
-        if required or not optional or os.path.exists(table_path(path, table)):
-            kwargs[attr] = read_table(spark, path, table)
+        if required or not optional or table in where:
+            reader = spark.read.schema(S.SCHEMAS[table])
+            kwargs[attr] = reader.parquet(*locations)
         else:
             kwargs[attr] = None
     return Bank(**kwargs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +56,25 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_snapshot(
-    spark: SparkSession, tables: Mapping[str, DataFrame], path: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    path: str,
+    references: Mapping[str, Sequence[str]] | None = None,
 ) -> str:
-    """Write several tables as one snapshot: tables first, manifest last."""
+    """Write several tables as one snapshot: tables first, manifest last.
+
+    ``references`` adds locations of existing, unchanged files to a table of
+    the snapshot (e.g. the input ledger, to which a posting only appends new
+    legs), so an append never copies what it appends to. A table is the
+    union of all its locations.
+    """
+    rows = []
     for name, df in tables.items():
         write_table(df, table_path(path, name))
-    manifest = spark.createDataFrame([(name,) for name in tables], "table_name string")
+        rows.append((name, table_path(path, name)))
+    for name, locations in (references or {}).items():
+        rows += [(name, loc) for loc in locations]
+    manifest = spark.createDataFrame(rows, "table_name string, location string")
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, MANIFEST))
     return path
 
@@ -102,7 +115,10 @@ def cluster_ledger_files(spark: SparkSession, ledger_df: DataFrame, branch_df: D
     """Write the ledger by (txn_type | acid, dot) and the branches by rid under ``path``."""
     cluster_table(ledger_df, table_path(path, S.TXN), ("acid", "dot"), ("txn_type",))
     cluster_table(branch_df, table_path(path, S.BRANCH), ("rid",), files=1)
-    manifest = spark.createDataFrame([(S.TXN,), (S.BRANCH,)], "table_name string")
+    manifest = spark.createDataFrame(
+        [(S.TXN, table_path(path, S.TXN)), (S.BRANCH, table_path(path, S.BRANCH))],
+        "table_name string, location string",
+    )
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, MANIFEST))
     return path
 
@@ -113,5 +129,3 @@ def read_clustered_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.SCHEMAS[S.TXN]).parquet(table_path(path, S.TXN)).select(*cols)
 
 
-def manifest_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(os.path.join(path, MANIFEST)).select(F.col("table_name"))
