@@ -1,0 +1,281 @@
+"""Golden results on the sample database, before and after the demo transfer."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerwise import schema as S
+from ledgerwise.operators import fraud, lookups, posting, reports
+
+from .fixtures import ACCOUNTS, BRANCHES, TXNS, d, edge_bank, request, seed_bank, ts
+
+
+def rows(df, *cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+@pytest.fixture(scope="module")
+def seed(spark):
+    return seed_bank(spark)
+
+
+@pytest.fixture(scope="module")
+def seed_posted(spark):
+    """The sample database after moving 5000 from 101 to 102 without the guard."""
+    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, 5000)])
+    p = posting.post_transfers(bank, posted_at="2025-06-01 12:00:00")
+    return bank.with_tables(account=p.account, txn=bank.txn.unionByName(p.legs))
+
+
+def test_accounts_per_branch(seed):
+    got = dict(rows(reports.accounts_per_branch(seed), "branch_name", "total_accounts"))
+    assert got == {
+        "Goa": 1, "Hyd": 1, "Delhi": 1, "Mumbai": 1, "Nagpur": 1,
+        "Raipur": 0, "Kolkata": 0, "Chennai": 0, "Trichy": 0,
+    }
+
+
+def test_balance_per_product(seed):
+    got = dict(rows(reports.balance_per_product(seed), "product_name", "total_product_balance"))
+    assert got == {"Savings Bank": d(13000), "Loan Account": d(4000), "Fixed Deposit": d(9000)}
+
+
+def test_top_branches_breaks_ties_by_name(seed, seed_posted):
+    got = [tuple(r) for r in reports.top_branches_by_volume(seed).collect()]
+    assert got == [("Delhi", d(6000)), ("Goa", d(6000)), ("Hyd", d(500))]
+    got = [tuple(r) for r in reports.top_branches_by_volume(seed_posted).collect()]
+    assert got == [("Goa", d(16000)), ("Delhi", d(6000)), ("Hyd", d(500))]
+
+
+def test_deposits_by_region_uses_transaction_branch(seed):
+    got = dict(rows(reports.deposits_by_region(seed), "region_name", "total_deposits"))
+    assert got == {"West": d(6000), "North": d(4000)}
+
+
+def test_running_balance_cheques_add_nothing(seed):
+    got = rows(reports.running_balance(seed), "tno", "running_balance")
+    assert got == [(1, d(1000)), (2, d(4000)), (3, d(2000)), (4, d(6000)), (5, d(0))]
+
+
+def test_branch_performance_both_modes(seed):
+    for fanout in (False, True):
+        got = {
+            r["branch_name"]: (r["total_transactions"], r["total_volume"], r["active_customers"])
+            for r in reports.branch_performance(seed, fanout).collect()
+        }
+        assert got["Goa"] == (2, d(6000), 1)
+        assert got["Delhi"] == (2, d(6000), 1)
+        assert got["Hyd"] == (1, d(500), 1)
+        assert got["Mumbai"] == (0, None, 1)
+        assert got["Trichy"] == (0, None, 0)
+
+
+def test_branch_ranking_null_volumes_tie_last(seed, seed_posted):
+    got = dict(rows(reports.branch_ranking(seed), "branch_name", "performance_rank"))
+    assert (got["Goa"], got["Delhi"], got["Hyd"]) == (1, 1, 3)
+    assert {got[b] for b in ("Mumbai", "Nagpur", "Raipur", "Kolkata", "Chennai", "Trichy")} == {4}
+    got = dict(rows(reports.branch_ranking(seed_posted), "branch_name", "performance_rank"))
+    assert (got["Goa"], got["Delhi"], got["Hyd"]) == (1, 2, 3)
+
+
+def test_branch_report(seed):
+    cols = (
+        "total_accounts", "active_accounts", "total_txn_volume",
+        "total_txn_count", "total_deposits", "total_withdrawals",
+    )
+    got = {r["branch_name"]: tuple(r[c] for c in cols) for r in reports.branch_report(seed).collect()}
+    assert got["Goa"] == (1, 1, d(6000), 2, d(6000), d(0))
+    assert got["Delhi"] == (1, 1, d(6000), 2, d(4000), d(2000))
+    assert got["Hyd"] == (1, 1, d(500), 1, d(0), d(0))
+    assert got["Mumbai"] == (1, 0, None, 0, d(0), d(0))
+    assert got["Trichy"] == (0, 0, None, 0, d(0), d(0))
+    fan = {r["branch_name"]: r["active_accounts"] for r in reports.branch_report(seed, True).collect()}
+    assert (fan["Goa"], fan["Delhi"]) == (2, 2)
+
+
+def test_empty_screens_on_seed(seed):
+    assert reports.accounts_above_branch_avg(seed).count() == 0
+    assert reports.frequent_customers(seed).count() == 0
+    assert fraud.branch_daily_spikes(seed).count() == 0
+    assert fraud.high_frequency_accounts(seed).count() == 0
+    assert fraud.large_withdrawals(seed).count() == 0  # 2000 is not above 2000
+    flags = fraud.txn_spike_flags(seed).collect()
+    assert {r["security_status"] for r in flags} == {S.SPIKE_NORMAL}
+    assert sorted({(r["acid"], r["avg_account_txn"]) for r in flags}) == [
+        (101, 3000.0), (102, 3000.0), (103, 500.0)
+    ]
+
+
+def test_after_demo_transfer(seed_posted):
+    bal = dict(rows(seed_posted.account.select("acid", "cbalance"), "acid", "cbalance"))
+    assert (bal[101], bal[102]) == (d(-4000), d(7000))
+    assert rows(fraud.high_frequency_accounts(seed_posted), "acid", "txn_count") == [(101, 3), (102, 3)]
+    assert rows(fraud.large_withdrawals(seed_posted), "name", "txn_amount", "branch_name") == [
+        ("Amit Patel", d(5000), "Goa")
+    ]
+    rep = {r["branch_name"]: r for r in reports.branch_report(seed_posted).collect()}
+    goa = rep["Goa"]
+    assert (goa["total_txn_volume"], goa["total_txn_count"]) == (d(16000), 4)
+    assert (goa["total_deposits"], goa["total_withdrawals"]) == (d(11000), d(5000))
+    fan = {r["branch_name"]: r["active_accounts"] for r in reports.branch_report(seed_posted, True).collect()}
+    assert (fan["Goa"], fan["Delhi"]) == (4, 2)
+    legs = rows(seed_posted.txn.where(F.col("tno") > 5), "tno", "acid", "txn_type", "brid")
+    assert legs == [(6, 101, "CW", "BR1"), (7, 102, "CD", "BR1")]
+
+
+# --- the edge fixture -------------------------------------------------------------
+
+
+@pytest.fixture(scope="module")
+def edge(spark):
+    return edge_bank(spark)
+
+
+def test_edge_reports(edge):
+    got = dict(rows(reports.balance_per_product(edge), "product_name", "total_product_balance"))
+    assert got == {
+        "Savings Bank": d(22000), "Loan Account": d(4000),
+        "Fixed Deposit": d(9000), "Recurring Deposit": None,
+    }
+    assert rows(reports.accounts_above_branch_avg(edge), "acid", "cbalance", "brid") == [
+        (106, d(9000), "BR1")
+    ]
+    got = dict(rows(reports.deposits_by_region(edge), "region_name", "total_deposits"))
+    assert got == {"West": d(6000), "North": d(4000), "East": d(700)}
+    assert rows(reports.frequent_customers(edge), "acid", "transaction_count") == [(101, 4), (102, 4)]
+
+
+def test_edge_running_balance_ties_share_the_total(edge):
+    got = rows(reports.running_balance(edge).where("acid = 101"), "tno", "running_balance")
+    assert got == [(1, d(1000)), (4, d(5800)), (6, d(5800)), (7, d(-24200))]
+
+
+def test_edge_top_txn_keeps_ties(edge):
+    got = rows(reports.top_txn_per_branch(edge), "branch_name", "tno", "max_txn_amount")
+    assert got == [
+        ("Delhi", 2, d(4000)), ("Goa", 7, d(30000)), ("Hyd", 5, d(500)),
+        ("Raipur", 9, d(700)), ("Raipur", 10, d(700)),
+    ]
+
+
+def test_edge_branch_views(edge):
+    perf = {r["branch_name"]: tuple(r)[2:] for r in reports.branch_performance(edge).collect()}
+    fan = {r["branch_name"]: tuple(r)[2:] for r in reports.branch_performance(edge, True).collect()}
+    assert perf["Goa"] == (5, d(36300), 3) and fan["Goa"] == (15, d(108900), 3)
+    assert perf["Raipur"] == fan["Raipur"] == (2, d(1400), 0)
+    cols = (
+        "total_accounts", "active_accounts", "total_txn_volume",
+        "total_txn_count", "total_deposits", "total_withdrawals",
+    )
+    rep = {r["branch_name"]: tuple(r[c] for c in cols) for r in reports.branch_report(edge).collect()}
+    frep = {r["branch_name"]: tuple(r[c] for c in cols) for r in reports.branch_report(edge, True).collect()}
+    assert rep["Goa"] == (3, 2, d(36300), 5, d(6000), d(30200))
+    assert frep["Goa"] == (3, 10, d(108900), 15, d(18000), d(90600))
+
+
+def test_edge_lookups(edge):
+    got = rows(lookups.account_history_between(edge, 101, "2019-01-01", "2019-12-31"), "tno")
+    assert got == [(1,), (4,), (6,)]  # a date-only end bound is midnight
+    assert rows(lookups.customer_names_at_branch(edge, "br1 "), "name") == [("Amit Patel",)]
+    assert rows(lookups.accounts_used_at_branch(edge, "BR1"), "acid", "name") == [
+        (101, "Amit Patel"), (106, "Amit Patel")
+    ]
+    assert rows(lookups.accounts_by_address(edge, "%Mumbai%"), "name") == [
+        ("Ahmed Patel",), ("Amit Patel",)
+    ]
+
+
+def test_edge_screens(edge):
+    assert rows(fraud.large_withdrawals(edge), "name", "txn_amount", "branch_name") == [
+        ("Amit Patel", d(30000), "Goa")
+    ]
+    spikes = fraud.branch_daily_spikes(edge).collect()
+    assert [(r["branch_name"], str(r["txn_date"]), r["daily_total"], r["avg_daily_total"]) for r in spikes] == [
+        ("Goa", "2019-12-31", d(30000), 12100.0)
+    ]
+    flagged = {
+        r["tno"]: r["avg_account_txn"]
+        for r in fraud.txn_spike_flags(edge).collect()
+        if r["security_status"] == S.SPIKE_FLAG
+    }
+    assert flagged == {7: 9050.0, 2: 1850.0}
+
+
+def test_namesake_branches_merge_by_name_only_where_grouped_by_name(spark):
+    branches = [("BR1", "Goa", "Goa", 4), ("BRX", "Goa", "Old Goa", 4)] + [
+        b for b in BRANCHES if b[0] != "BR1"
+    ]
+    txns = TXNS + [
+        (6, ts("2019-03-01"), 102, "BRX", "CD", None, None, d(100), 1)
+    ]
+    bank = seed_bank(spark, branch=branches, txn=txns)
+    names = rows(reports.accounts_per_branch(bank), "branch_name")
+    assert names.count(("Goa",)) == 1
+    rep = {r["branch_name"]: r["total_txn_volume"] for r in reports.branch_report(bank).collect()}
+    assert rep["Goa"] == d(6100)
+    perf = rows(reports.branch_performance(bank).where("branch_name = 'Goa'"), "brid", "total_volume")
+    assert perf == [("BR1", d(6000)), ("BRX", d(100))]
+
+
+# --- guarded posting on the sample database --------------------------------------
+
+
+def test_guarded_transfers_follow_request_order(spark):
+    reqs = [
+        request(1, 101, 102, 5000),
+        request(2, 101, 102, 1000),
+        request(3, 102, 103, 3000),
+        request(4, 103, 999, 10),
+        request(5, 104, 105, 100),
+        request(6, 101, 101, 1),
+        request(7, 103, 101, None),
+    ]
+    bank = seed_bank(spark, transfer_request=reqs)
+    p = posting.post_transfers_guarded(bank, posted_at="2025-06-01 12:00:00")
+    out = dict(rows(p.outcomes, "request_id", "reason"))
+    assert out == {
+        1: "insufficient_funds", 2: None, 3: None, 4: "unknown_to_account",
+        5: None, 6: "insufficient_funds", 7: "null_amount",
+    }
+    bal = dict(rows(p.account, "acid", "cbalance"))
+    assert [bal[a] for a in (101, 102, 103, 104, 105)] == [d(0), d(0), d(7000), d(8900), d(10100)]
+    assert sum(bal.values()) == d(26000)
+    assert rows(p.legs, "tno", "acid", "txn_type") == [
+        (6, 101, "CW"), (7, 102, "CD"), (8, 102, "CW"), (9, 103, "CD"), (10, 104, "CW"), (11, 105, "CD")
+    ]
+
+
+def test_guard_refuses_a_credit_that_leaves_the_account_negative(spark, seed_posted):
+    bank = seed_posted.with_tables(
+        transfer_request=spark.createDataFrame([request(2, 105, 101, 100)], S.SCHEMAS[S.TRANSFER_REQUEST])
+    )
+    out = rows(posting.guarded_decisions(bank), "request_id", "reason")
+    assert out == [(2, "insufficient_funds")]
+
+
+def test_guarded_adjustment_refuses_an_overdraft(spark):
+    bank = seed_bank(spark, balance_adjustment=[(1, 101, d(-10000)), (2, 101, d(-1000))])
+    balances, rejected = posting.adjust_balances_guarded(bank)
+    assert dict(rows(balances, "acid", "cbalance"))[101] == d(0)
+    assert rows(rejected, "seq", "reason") == [(1, "insufficient_funds")]
+
+
+def test_negative_balance_violations_report_and_raise(spark):
+    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, 5000)])
+    got = posting.negative_balance_violations(bank).collect()
+    assert [(r["acid"], r["old_cbalance"], r["new_cbalance"], r["sqlstate"]) for r in got] == [
+        (101, d(1000), d(-4000), "45000")
+    ]
+    with pytest.raises(Exception, match="Insufficient Funds"):
+        posting.negative_balance_violations(bank, on_violation="raise").collect()
+
+
+def test_overflowing_balance_fails_the_batch(spark):
+    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, Decimal("9999999999.99"))])
+    big = [a if a[0] != 102 else a[:6] + (d("9999999999.00"),) + a[7:] for a in ACCOUNTS]
+    bank = bank.with_tables(account=spark.createDataFrame(big, S.SCHEMAS[S.ACCOUNT]))
+    with pytest.raises(Exception):
+        posting.post_transfers(bank).account.collect()
