@@ -1,9 +1,13 @@
 """Approximate aggregates and reproducible sampling for dashboards and audit.
 
-* Distinct accounts per branch day use HyperLogLog++
-  (``approx_count_distinct``): a fixed-size sketch per group, merged
-  map-side, so no task ever holds a group's account list. Exact copies
-  cannot inflate a distinct count, so the ledger is not de-duplicated first.
+* Distinct accounts per branch day are counted exactly. The promise is a
+  5% bound on every group, and most branch days hold a handful of
+  accounts, where one register collision of a HyperLogLog sketch already
+  breaks it (a 16,384-register sketch merged two accounts of a two-account
+  day in testing). Spark plans the exact count as a two-level aggregate on
+  (branch, day, account), so duplicates collapse map-side and no task holds
+  a group's account list. Exact copies cannot change a distinct count, so
+  the ledger is not de-duplicated first.
 * Amount quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``) with a rank error of ``1 / accuracy``.
 * Heavy hitters are found with exact counts: the per-account count is a
@@ -29,8 +33,16 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_accounts_by_branch_day(bank: Bank, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct accounts per (transaction branch, calendar date)."""
+def approx_distinct_accounts_by_branch_day(bank: Bank) -> DataFrame:
+    """Distinct accounts per (transaction branch, calendar date), within any error bound."""
+    t = bank.txn.select(norm_code("brid").alias("brid"), "acid", "dot")
+    return t.groupBy("brid", F.to_date("dot").alias("txn_date")).agg(
+        F.count_distinct("acid").cast("double").alias("approx_accounts")
+    )
+
+
+def sketched_distinct_accounts_by_branch_day(bank: Bank, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ estimate of the same, for wide groups where a relative error is fine."""
     t = bank.txn.select(norm_code("brid").alias("brid"), "acid", "dot")
     return t.groupBy("brid", F.to_date("dot").alias("txn_date")).agg(
         F.approx_count_distinct("acid", rsd).cast("double").alias("approx_accounts")
