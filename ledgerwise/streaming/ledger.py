@@ -315,6 +315,14 @@ def stream_branch_report(
     return read_last_version(spark, report_path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
 def stream_transfer_posting(
     spark: SparkSession,
     bank: Bank,
@@ -326,37 +334,68 @@ def stream_transfer_posting(
 ) -> DataFrame:
     """Post streamed transfer requests with the overdraft guard, in request order.
 
-    Each micro-batch adds its new requests (each ``request_id`` once) to the
-    request log and settles the log again, so a late request with a lower
-    id is applied in its place; the outcomes, the accepted legs and the
-    balances are rewritten as one version per batch.
+    Each micro-batch appends its new requests (each ``request_id`` once) to
+    the request log. Decisions of requests below the batch's lowest new id
+    cannot change, so only requests from that id on are settled again,
+    starting from the balances the earlier accepted requests produce; their
+    decisions are written as a new version of the outcome log, whose latest
+    row per request is current. Final balances and legs follow from the
+    accepted requests.
     """
     reqs = normalize_codes(table_stream(spark, src, S.TRANSFER_REQUEST, max_files), S.TRANSFER_REQUEST)
     reqs = reqs.dropDuplicates(["request_id"])
     log_path = os.path.join(out, "requests")
+    outcome_path = os.path.join(out, "outcomes")
 
     def settle(batch: DataFrame, bid: int) -> None:
         write_version(batch, log_path, bid)
+        lowest = batch.agg(F.min("request_id")).first()[0]
+        if lowest is None:
+            return
         log = read_versions(spark, log_path, bid).drop(BATCH)
-        view = bank.with_tables(transfer_request=log)
-        decided = guarded_decisions(view).checkpoint()
-        accepted = decided.where(F.col("reason").isNull())
+        start = bank
+        if _exists(spark, outcome_path):
+            before = read_latest(spark, outcome_path, ["request_id"]).where(
+                (F.col("request_id") < lowest) & F.col("reason").isNull()
+            )
+            accepted = log.join(before.select("request_id"), "request_id", "left_semi")
+            start = bank.with_tables(account=_apply_deltas(bank, _transfer_deltas(accepted)))
+        view = start.with_tables(transfer_request=log.where(F.col("request_id") >= lowest))
+        decided = guarded_decisions(view)
         write_version(
             decided.select(
                 "request_id",
                 F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("refused")).alias("outcome"),
                 "reason",
             ),
-            os.path.join(out, "outcomes"),
-            bid,
-        )
-        write_version(ledger_legs(accepted, bank, posted_at), os.path.join(out, "legs"), bid)
-        write_version(
-            _apply_deltas(bank, _transfer_deltas(accepted)).select("acid", "cbalance", "ubalance"),
-            os.path.join(out, "balances"),
+            outcome_path,
             bid,
         )
 
     writer = reqs.writeStream.foreachBatch(settle)
     _start(writer, _ckpt(out, "posting"), continuous)
-    return read_last_version(spark, os.path.join(out, "balances"))
+    return posted_stream_balances(spark, bank, out)
+
+
+def stream_posting_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """The current decision on every streamed request."""
+    return read_latest(spark, os.path.join(out, "outcomes"), ["request_id"])
+
+
+def _stream_accepted(spark: SparkSession, out: str) -> DataFrame:
+    log = read_versions(spark, os.path.join(out, "requests")).drop(BATCH)
+    ok = stream_posting_outcomes(spark, out).where(F.col("reason").isNull()).select("request_id")
+    return log.join(ok, "request_id", "left_semi")
+
+
+def posted_stream_balances(spark: SparkSession, bank: Bank, out: str) -> DataFrame:
+    """Every account's balance after the accepted streamed requests."""
+    accepted = _stream_accepted(spark, out)
+    return _apply_deltas(bank, _transfer_deltas(accepted)).select("acid", "cbalance", "ubalance")
+
+
+def posted_stream_legs(
+    spark: SparkSession, bank: Bank, out: str, posted_at="2026-01-01 00:00:00"
+) -> DataFrame:
+    """The ledger legs of the accepted streamed requests, numbered after the ledger."""
+    return ledger_legs(_stream_accepted(spark, out), bank, posted_at)
