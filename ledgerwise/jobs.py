@@ -136,6 +136,10 @@ def balance_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return reports.balance_reconciliation(load_bank(spark, path))
 
 
+def cross_branch_activity(spark: SparkSession, path: str) -> DataFrame:
+    return reports.cross_branch_activity(load_bank(spark, path))
+
+
 # --- fraud screens ------------------------------------------------------------
 
 
@@ -165,6 +169,14 @@ def account_risk_profile(spark: SparkSession, path: str) -> DataFrame:
     return fraud.account_risk_profile(load_bank(spark, path))
 
 
+def cheque_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.cheque_anomalies(load_bank(spark, path))
+
+
+def txn_before_opening(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.txn_before_opening(load_bank(spark, path))
+
+
 def branch_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return scorecard.write_branch_scorecard(
         spark, load_bank(spark, path), work_dir(spark, "branch_scorecard")

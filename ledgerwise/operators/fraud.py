@@ -185,3 +185,42 @@ def account_risk_profile(bank: Bank) -> DataFrame:
             (n > 2).alias("high_frequency"),
         )
     )
+
+
+def cheque_anomalies(bank: Bank) -> DataFrame:
+    """Ledger rows whose cheque details disagree with their type, one row per anomaly.
+
+    'missing_cheque': a cheque row without a cheque number or date;
+    'unexpected_cheque': a cash row carrying cheque details;
+    'post_dated_cheque': a cheque dated after the transaction.
+    A row-level screen: no shuffle beyond the ledger's de-duplication.
+    """
+    t = ledger(bank)
+    typ, no, when = F.col("txn_type"), F.col("chq_no"), F.col("chq_date")
+    is_cheque = typ == "COD"
+    found = F.filter(
+        F.array(
+            F.when(is_cheque & (no.isNull() | when.isNull()), F.lit("missing_cheque")),
+            F.when(~is_cheque & (no.isNotNull() | when.isNotNull()), F.lit("unexpected_cheque")),
+            F.when(is_cheque & (when > F.col("dot")), F.lit("post_dated_cheque")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return t.select(
+        "tno", "acid", "brid", "txn_type", "dot", "chq_no", "chq_date", "txn_amount",
+        F.explode(found).alias("anomaly"),
+    )
+
+
+def txn_before_opening(bank: Bank) -> DataFrame:
+    """Ledger rows dated before their account's opening, with the gap in days."""
+    t = ledger(bank).select("tno", "acid", "brid", "dot", "txn_type", "txn_amount")
+    opened = accounts(bank).select("acid", "doo")
+    return (
+        join_unique(t, opened, "acid", "inner")
+        .where(F.col("dot") < F.col("doo"))
+        .select(
+            "tno", "acid", "brid", "dot", "doo", "txn_type", "txn_amount",
+            F.datediff(F.to_date("doo"), F.to_date("dot")).alias("days_before_opening"),
+        )
+    )

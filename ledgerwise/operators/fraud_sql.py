@@ -86,3 +86,23 @@ SELECT p.brid, p.branch_name, r.region_name, p.total_accounts, p.active_accounts
          AS spike_days
 FROM perf p LEFT JOIN bank_region r ON r.rid = p.rid
 """
+
+CHEQUE_ANOMALIES_SQL = f"""
+WITH {CLEAN_VIEWS}
+SELECT tno, acid, brid, txn_type, dot, chq_no, chq_date, txn_amount, 'missing_cheque' AS anomaly
+FROM ledger WHERE txn_type = 'COD' AND (chq_no IS NULL OR chq_date IS NULL)
+UNION ALL
+SELECT tno, acid, brid, txn_type, dot, chq_no, chq_date, txn_amount, 'unexpected_cheque'
+FROM ledger WHERE txn_type <> 'COD' AND (chq_no IS NOT NULL OR chq_date IS NOT NULL)
+UNION ALL
+SELECT tno, acid, brid, txn_type, dot, chq_no, chq_date, txn_amount, 'post_dated_cheque'
+FROM ledger WHERE txn_type = 'COD' AND chq_date > dot
+"""
+
+TXN_BEFORE_OPENING_SQL = f"""
+WITH {CLEAN_VIEWS}
+SELECT t.tno, t.acid, t.brid, t.dot, a.doo, t.txn_type, t.txn_amount,
+       datediff('day', CAST(t.dot AS DATE), CAST(a.doo AS DATE)) AS days_before_opening
+FROM ledger t JOIN account a ON a.acid = t.acid
+WHERE t.dot < a.doo
+"""

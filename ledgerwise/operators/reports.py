@@ -438,3 +438,29 @@ def balance_reconciliation(bank: Bank) -> DataFrame:
         ln.alias("ledger_net"),
         dec(F.col("cbalance") - ln, 23).alias("difference"),
     )
+
+
+def cross_branch_activity(bank: Bank) -> DataFrame:
+    """Per account: how much of its activity happens away from its home branch.
+
+    Rows are matched to the home branch through the skew-safe join, then
+    reduced per account with partial aggregates; the distinct count of
+    branches used is a two-level aggregate on (account, branch).
+    """
+    home = accounts(bank).select("acid", F.col("brid").alias("home_brid"))
+    t = join_unique(ledger(bank).select("acid", "brid"), home, "acid", "inner")
+    per = t.groupBy("acid").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count(F.when(F.col("brid") != F.col("home_brid"), F.lit(1))).alias("away_count"),
+        F.count_distinct("brid").alias("branches_used"),
+    )
+    n = F.coalesce(F.col("txn_count"), F.lit(0)).cast("bigint")
+    away = F.coalesce(F.col("away_count"), F.lit(0)).cast("bigint")
+    return home.join(per, "acid", "left").select(
+        "acid",
+        "home_brid",
+        n.alias("txn_count"),
+        away.alias("away_count"),
+        F.when(n > 0, away.cast("double") / n).alias("away_share"),
+        F.coalesce(F.col("branches_used"), F.lit(0)).cast("bigint").alias("branches_used"),
+    )

@@ -39,6 +39,7 @@ def oracle_queries() -> dict[str, str]:
         "staff_txn_summary": reports_sql.STAFF_TXN_SUMMARY_SQL,
         "idle_accounts": reports_sql.IDLE_ACCOUNTS_SQL,
         "balance_reconciliation": reports_sql.BALANCE_RECONCILIATION_SQL,
+        "cross_branch_activity": reports_sql.CROSS_BRANCH_ACTIVITY_SQL,
         "high_frequency_accounts": fraud_sql.HIGH_FREQUENCY_ACCOUNTS_SQL,
         "large_withdrawals": fraud_sql.LARGE_WITHDRAWALS_SQL,
         "branch_daily_spikes": fraud_sql.BRANCH_DAILY_SPIKES_SQL,
@@ -46,6 +47,8 @@ def oracle_queries() -> dict[str, str]:
         "fraud_screen_alerts": fraud_sql.FRAUD_SCREEN_ALERTS_SQL,
         "account_risk_profile": fraud_sql.ACCOUNT_RISK_PROFILE_SQL,
         "branch_scorecard": fraud_sql.BRANCH_SCORECARD_SQL,
+        "cheque_anomalies": fraud_sql.CHEQUE_ANOMALIES_SQL,
+        "txn_before_opening": fraud_sql.TXN_BEFORE_OPENING_SQL,
         "txn_ledger": lookups_sql.TXN_LEDGER_SQL,
         "cluster_ledger": lookups_sql.TXN_LEDGER_SQL,
         "account_history_since": lookups_sql.ACCOUNT_HISTORY_SINCE_SQL,

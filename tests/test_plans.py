@@ -40,6 +40,9 @@ LEDGER_JOBS = {
     "account_risk_profile": fraud.account_risk_profile,
     "customer_segments": reports.customer_segments,
     "accounts_above_branch_avg": reports.accounts_above_branch_avg,
+    "cross_branch_activity": reports.cross_branch_activity,
+    "cheque_anomalies": fraud.cheque_anomalies,
+    "txn_before_opening": fraud.txn_before_opening,
 }
 
 
