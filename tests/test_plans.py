@@ -81,3 +81,20 @@ def test_fanout_report_never_joins_accounts_with_transactions(bank):
     p = plan(reports.branch_report(bank, fanout=True))
     # Both sides are aggregated per branch before any join.
     assert p.count("HashAggregate") >= 4
+
+
+def test_clustered_ledger_prunes_by_type_and_account(spark, bank):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ledgerwise.sources.bank import branches
+    from ledgerwise.sources.snapshot import cluster_ledger_files, read_clustered_ledger
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/clustered"
+    cluster_ledger_files(spark, lookups.txn_ledger(bank), branches(bank), out)
+    ledger = read_clustered_ledger(spark, out)
+    p = plan(ledger.where((F.col("txn_type") == "CD") & (F.col("acid") == 299999000017)))
+    assert "PartitionFilters: [isnotnull(txn_type" in p and "(txn_type#" in p
+    assert "EqualTo(acid,299999000017)" in p
+    assert ledger.count() == lookups.txn_ledger(bank).count()
