@@ -60,7 +60,10 @@ def bank_snapshot_ingest(spark: SparkSession, bank: Bank, out_path: str) -> Data
         judged = judged_rows(bank, table).checkpoint()
         write_table(judged.where(F.size("rules") > 0), table_path(quarantine, table))
         clean[table] = judged.where(F.size("rules") == 0).drop("rules")
-    write_snapshot(spark, clean, snap)
+    # The clean ledger holds each tno once and is clustered by account and
+    # time, so analyses over the snapshot skip de-duplication and lookups
+    # skip files.
+    write_snapshot(spark, clean, snap, unique=[S.TXN], sort_by={S.TXN: ("acid", "dot")})
 
     counts = []
     for table in S.MASTER_TABLES:

@@ -58,7 +58,10 @@ def run_posting(
             src = table_locations(spark, source_path)
             refs = {t: locs for t, locs in src.items() if t not in (S.ACCOUNT,)}
             refs[S.TXN] = src[S.TXN] + [table_path(out_path, NEW_LEGS)]
-            write_snapshot(spark, tables, out_path, refs)
+            # New legs are numbered above the ledger's largest tno, so a
+            # unique ledger stays unique.
+            unique = [S.TXN] if bank.ledger_unique else []
+            write_snapshot(spark, tables, out_path, refs, unique=unique)
     return out_path
 
 

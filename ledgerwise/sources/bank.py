@@ -32,6 +32,8 @@ class Bank:
     transfer_request: DataFrame | None = None
     balance_adjustment: DataFrame | None = None
     fraud_review: DataFrame | None = None
+    # True when the stored ledger already holds each tno once (a cleaned snapshot).
+    ledger_unique: bool = False
 
     def with_tables(self, **tables: DataFrame) -> "Bank":
         """A new Bank with some tables replaced (a new snapshot, not an update)."""
@@ -41,6 +43,8 @@ class Bank:
         """Stored table name -> DataFrame for every table that is present."""
         out = {}
         for f in fields(self):
+            if f.name not in TABLE_NAMES:
+                continue
             df = getattr(self, f.name)
             if df is not None:
                 out[TABLE_NAMES[f.name]] = df
@@ -75,6 +79,21 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 MANIFEST = "_manifest"
 
 
+def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
+    """(table, location, unique) rows of a snapshot's manifest; empty when there is none.
+
+    ``unique`` marks a ledger location whose rows hold each key once.
+    """
+    manifest = os.path.join(path, MANIFEST)
+    if "://" not in path and not os.path.isdir(manifest):
+        return []
+    try:
+        rows = spark.read.json(manifest).collect()
+    except Exception:
+        return []
+    return [(r["table_name"], r["location"], bool(r.asDict().get("unique") or False)) for r in rows]
+
+
 def table_locations(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Where each table of a snapshot folder lives.
 
@@ -82,29 +101,34 @@ def table_locations(spark: SparkSession, path: str) -> dict[str, list[str]]:
     (an appended-to ledger keeps its earlier files where they are); a plain
     folder holds ``<table>.parquet`` per table.
     """
-    manifest = os.path.join(path, MANIFEST)
     listed: dict[str, list[str]] = {}
-    if "://" in path or os.path.isdir(manifest):
-        try:
-            for row in spark.read.json(manifest).collect():
-                listed.setdefault(row["table_name"], []).append(row["location"])
-        except Exception:
-            listed = {}
+    for table, location, _ in read_manifest(spark, path):
+        listed.setdefault(table, []).append(location)
     for table in TABLE_NAMES.values():
         if table not in listed and os.path.exists(table_path(path, table)):
             listed[table] = [table_path(path, table)]
     return listed
 
 
+def unique_tables(spark: SparkSession, path: str) -> set[str]:
+    """Tables of a snapshot whose every location is marked unique in the manifest."""
+    marks: dict[str, bool] = {}
+    for table, _, unique in read_manifest(spark, path):
+        marks[table] = marks.get(table, True) and unique
+    return {t for t, u in marks.items() if u}
+
+
 def load_bank(spark: SparkSession, path: str, optional: bool = True) -> Bank:
     """Scan the bank tables under ``path`` with their declared schemas.
 
     The six master tables are required. The request, adjustment and review
     tables are loaded when present (``optional=True``) and left as None
-    otherwise. A table with several locations is read as their union.
+    otherwise. A table with several locations is read as their union. A
+    cleaned snapshot's ledger is marked unique, so analyses skip its
+    de-duplication shuffle.
     """
     where = table_locations(spark, path)
-    kwargs: dict[str, DataFrame | None] = {}
+    kwargs: dict = {}
     for attr, table in TABLE_NAMES.items():
         locations = where.get(table) or [table_path(path, table)]
         required = table in S.MASTER_TABLES
@@ -113,6 +137,7 @@ def load_bank(spark: SparkSession, path: str, optional: bool = True) -> Bank:
             kwargs[attr] = reader.parquet(*locations)
         else:
             kwargs[attr] = None
+    kwargs["ledger_unique"] = S.TXN in unique_tables(spark, path)
     return Bank(**kwargs)
 
 
@@ -155,7 +180,8 @@ def ledger(bank: Bank, where: Column | None = None) -> DataFrame:
     a bare column reach the Parquet scan.
     """
     t = bank.txn if where is None else bank.txn.where(where)
-    return normalize_codes(t, S.TXN).dropDuplicates(["tno"])
+    t = normalize_codes(t, S.TXN)
+    return t if bank.ledger_unique else t.dropDuplicates(["tno"])
 
 
 def transfer_requests(bank: Bank) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "ledgerwise", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one table as Parquet, replacing an earlier attempt at the same path."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    sort_by: tuple[str, ...] = (),
+) -> None:
+    """Write one table as Parquet, replacing an earlier attempt at the same path.
+
+    With ``sort_by``, rows are range-partitioned and sorted on those columns,
+    so each file covers one key range and its statistics let lookups skip it.
+    """
+    if sort_by:
+        df = df.repartitionByRange(*sort_by).sortWithinPartitions(*partition_by, *sort_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -60,21 +71,26 @@ def write_snapshot(
     tables: Mapping[str, DataFrame],
     path: str,
     references: Mapping[str, Sequence[str]] | None = None,
+    unique: Iterable[str] = (),
+    sort_by: Mapping[str, tuple[str, ...]] | None = None,
 ) -> str:
     """Write several tables as one snapshot: tables first, manifest last.
 
     ``references`` adds locations of existing, unchanged files to a table of
     the snapshot (e.g. the input ledger, to which a posting only appends new
     legs), so an append never copies what it appends to. A table is the
-    union of all its locations.
+    union of all its locations. Tables named in ``unique`` are marked as
+    holding each key once; ``sort_by`` clusters a table's files on columns.
     """
+    unique = set(unique)
+    sort_by = sort_by or {}
     rows = []
     for name, df in tables.items():
-        write_table(df, table_path(path, name))
-        rows.append((name, table_path(path, name)))
+        write_table(df, table_path(path, name), sort_by=sort_by.get(name, ()))
+        rows.append((name, table_path(path, name), name in unique))
     for name, locations in (references or {}).items():
-        rows += [(name, loc) for loc in locations]
-    manifest = spark.createDataFrame(rows, "table_name string, location string")
+        rows += [(name, loc, name in unique) for loc in locations]
+    manifest = spark.createDataFrame(rows, "table_name string, location string, unique boolean")
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, MANIFEST))
     return path
 
@@ -116,8 +132,8 @@ def cluster_ledger_files(spark: SparkSession, ledger_df: DataFrame, branch_df: D
     cluster_table(ledger_df, table_path(path, S.TXN), ("acid", "dot"), ("txn_type",))
     cluster_table(branch_df, table_path(path, S.BRANCH), ("rid",), files=1)
     manifest = spark.createDataFrame(
-        [(S.TXN, table_path(path, S.TXN)), (S.BRANCH, table_path(path, S.BRANCH))],
-        "table_name string, location string",
+        [(S.TXN, table_path(path, S.TXN), True), (S.BRANCH, table_path(path, S.BRANCH), False)],
+        "table_name string, location string, unique boolean",
     )
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, MANIFEST))
     return path

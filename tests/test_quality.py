@@ -57,3 +57,37 @@ def test_ingest_counts_add_up_and_rerun_is_stable(spark, sf001):
     snap = load_bank(spark, f"{out}/snapshot")
     assert snap.txn.count() == first["bank_txn"][1]
     assert snap.account.count() == first["bank_account"][1]
+
+
+def test_cleaned_snapshot_skips_the_ledger_deduplication(spark, sf0001):
+    import contextlib
+    import io
+
+    from ledgerwise.operators import reports
+    from ledgerwise.plans import posting as posting_plan
+
+    bank = load_bank(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest.bank_snapshot_ingest(spark, bank, out).collect()
+    snap = load_bank(spark, f"{out}/snapshot")
+    assert snap.ledger_unique and not bank.ledger_unique
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        reports.top_branches_by_volume(snap).explain(mode="formatted")
+    assert "hashpartitioning(tno" not in buf.getvalue()
+
+    # The same rows through the de-duplicating path give the same answers.
+    plain = snap.with_tables(ledger_unique=False)
+    for report in (reports.running_balance, reports.branch_report):
+        assert sorted(map(tuple, report(snap).collect())) == sorted(map(tuple, report(plain).collect()))
+
+    # A posting on a cleaned snapshot appends legs and keeps the ledger unique.
+    # The snapshot holds only the master tables, so the requests come from the
+    # delivered folder.
+    posted = f"{out}/posted"
+    with_requests = snap.with_tables(transfer_request=bank.transfer_request)
+    posting_plan.run_posting(spark, with_requests, posted, guarded=False, source_path=f"{out}/snapshot")
+    after = load_bank(spark, posted)
+    assert after.ledger_unique
+    assert after.txn.count() == snap.txn.count() + posting_plan.posted_legs(spark, posted).count()
