@@ -140,6 +140,10 @@ def cross_branch_activity(spark: SparkSession, path: str) -> DataFrame:
     return reports.cross_branch_activity(load_bank(spark, path))
 
 
+def account_statement_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.account_statement_by_month(load_bank(spark, path))
+
+
 # --- fraud screens ------------------------------------------------------------
 
 
@@ -177,6 +181,10 @@ def txn_before_opening(spark: SparkSession, path: str) -> DataFrame:
     return fraud.txn_before_opening(load_bank(spark, path))
 
 
+def review_backlog(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.review_backlog(load_bank(spark, path))
+
+
 def branch_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return scorecard.write_branch_scorecard(
         spark, load_bank(spark, path), work_dir(spark, "branch_scorecard")

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from .. import schema as S
 from ..functions.codes import dec, money, ratio
 from ..functions.skew import group_totals, join_unique
-from ..sources.bank import Bank, accounts, branches, ledger
+from ..functions.codes import ts_literal
+from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger, staff
 
 
 def high_frequency_accounts(bank: Bank, more_than: int = 2) -> DataFrame:
@@ -224,3 +225,61 @@ def txn_before_opening(bank: Bank) -> DataFrame:
             F.datediff(F.to_date("doo"), F.to_date("dot")).alias("days_before_opening"),
         )
     )
+
+
+# Age bands of open reviews: (largest age in days, label), then the band past the last.
+REVIEW_AGE_BANDS = ((7, "0-7"), (30, "8-30"), (90, "31-90"))
+REVIEW_AGE_OLDEST = "91+"
+
+
+def review_backlog(bank: Bank, as_of=None) -> DataFrame:
+    """Fraud reviews still open (no verdict yet) per analyst and age band.
+
+    A review's age is the number of calendar days from ``reviewed_at`` to
+    ``as_of``, by default the newest ``reviewed_at`` in the review table.
+    Open reviews pick up their transaction's amount with a join on ``tno``
+    (unique on both sides, so no key is hot), are reduced per (analyst,
+    band) with a partial aggregate, and only the reduced rows meet the staff
+    table for the analyst's name. ``open_amount`` is NULL when no reviewed
+    transaction is in the ledger.
+    """
+    reviews = fraud_reviews(bank)
+    if as_of is None:
+        # A scalar subquery: the planner computes it, nothing reaches the driver.
+        as_of_col = reviews.agg(F.max("reviewed_at")).scalar()
+    else:
+        as_of_col = ts_literal(as_of)
+    open_reviews = reviews.where(F.col("is_fraud").isNull()).select(
+        "tno", "analyst_id", "reviewed_at"
+    )
+    amounts = ledger(bank).select("tno", "txn_amount")
+    age = F.col("age_days")
+    band = F.when(age.isNull(), F.lit(None).cast(T.StringType()))
+    for upto, label in REVIEW_AGE_BANDS:
+        band = band.when(age <= upto, F.lit(label))
+    band = band.otherwise(F.lit(REVIEW_AGE_OLDEST))
+    per = (
+        open_reviews.withColumn(
+            "age_days", F.datediff(F.to_date(as_of_col), F.to_date("reviewed_at"))
+        )
+        .join(amounts, "tno", "left")
+        .groupBy("analyst_id", band.alias("age_band"))
+        .agg(
+            F.count(F.lit(1)).alias("open_reviews"),
+            dec(F.sum("txn_amount"), 22).alias("open_amount"),
+            F.min("reviewed_at").alias("oldest_reviewed_at"),
+            F.max("age_days").alias("max_age_days"),
+        )
+    )
+    names = staff(bank).select(
+        F.col("user_id").alias("analyst_id"), F.col("user_name").alias("analyst_name")
+    )
+    return per.join(names, "analyst_id", "left").select(
+        "analyst_id",
+        "analyst_name",
+        "age_band",
+        "open_reviews",
+        "open_amount",
+        "oldest_reviewed_at",
+        "max_age_days",
+    )

@@ -106,3 +106,26 @@ SELECT t.tno, t.acid, t.brid, t.dot, a.doo, t.txn_type, t.txn_amount,
 FROM ledger t JOIN account a ON a.acid = t.acid
 WHERE t.dot < a.doo
 """
+
+REVIEW_BACKLOG_SQL = f"""
+WITH {CLEAN_VIEWS},
+newest AS (SELECT MAX(reviewed_at) AS as_of FROM fraud_review),
+pending AS (
+  SELECT r.tno, r.analyst_id, r.reviewed_at,
+         date_diff('day', CAST(r.reviewed_at AS DATE), CAST(newest.as_of AS DATE)) AS age_days
+  FROM fraud_review r, newest
+  WHERE r.is_fraud IS NULL),
+banded AS (
+  SELECT o.*, (SELECT t.txn_amount FROM ledger t WHERE t.tno = o.tno) AS txn_amount,
+         CASE WHEN age_days IS NULL THEN NULL
+              WHEN age_days <= 7 THEN '0-7' WHEN age_days <= 30 THEN '8-30'
+              WHEN age_days <= 90 THEN '31-90' ELSE '91+' END AS age_band
+  FROM pending o),
+per AS (
+  SELECT analyst_id, age_band, COUNT(*) AS open_reviews, SUM(txn_amount) AS open_amount,
+         MIN(reviewed_at) AS oldest_reviewed_at, MAX(age_days) AS max_age_days
+  FROM banded GROUP BY analyst_id, age_band)
+SELECT p.analyst_id, s.user_name AS analyst_name, p.age_band, p.open_reviews, p.open_amount,
+       p.oldest_reviewed_at, p.max_age_days
+FROM per p LEFT JOIN staff s ON s.user_id = p.analyst_id
+"""

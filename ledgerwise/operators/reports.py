@@ -464,3 +464,35 @@ def cross_branch_activity(bank: Bank) -> DataFrame:
         F.when(n > 0, away.cast("double") / n).alias("away_share"),
         F.coalesce(F.col("branches_used"), F.lit(0)).cast("bigint").alias("branches_used"),
     )
+
+
+def account_statement_by_month(bank: Bank) -> DataFrame:
+    """Per account and calendar month with activity: flows and month-end balance.
+
+    ``closing_balance`` is the running net cash flow (deposits minus
+    withdrawals; cheques move nothing) through the end of the month, the
+    ledger-implied balance a monthly statement prints. The ledger is first
+    reduced to one row per (account, month) by a partial aggregate, so the
+    running-sum window sorts one row per account-month and the settlement
+    account's rows never meet in one task. Rows without a date belong to no
+    month and are left out.
+    """
+    t = ledger(bank, where=F.col("dot").isNotNull()).select("acid", "dot", "txn_type", "txn_amount")
+    monthly = t.groupBy("acid", F.trunc(F.to_date("dot"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum(F.when(F.col("txn_type") == "CD", F.col("txn_amount"))).alias("credits"),
+        F.sum(F.when(F.col("txn_type") == "CW", F.col("txn_amount"))).alias("debits"),
+        F.sum(signed_amount()).alias("net"),
+    )
+    upto = Window.partitionBy("acid").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.select(
+        "acid",
+        "month",
+        "txn_count",
+        dec(F.coalesce(F.col("credits"), F.lit(0)), 22).alias("credits"),
+        dec(F.coalesce(F.col("debits"), F.lit(0)), 22).alias("debits"),
+        dec("net", 22).alias("net"),
+        dec(F.sum("net").over(upto), 22).alias("closing_balance"),
+    )

@@ -40,6 +40,7 @@ def oracle_queries() -> dict[str, str]:
         "idle_accounts": reports_sql.IDLE_ACCOUNTS_SQL,
         "balance_reconciliation": reports_sql.BALANCE_RECONCILIATION_SQL,
         "cross_branch_activity": reports_sql.CROSS_BRANCH_ACTIVITY_SQL,
+        "account_statement_by_month": reports_sql.ACCOUNT_STATEMENT_BY_MONTH_SQL,
         "high_frequency_accounts": fraud_sql.HIGH_FREQUENCY_ACCOUNTS_SQL,
         "large_withdrawals": fraud_sql.LARGE_WITHDRAWALS_SQL,
         "branch_daily_spikes": fraud_sql.BRANCH_DAILY_SPIKES_SQL,
@@ -49,6 +50,7 @@ def oracle_queries() -> dict[str, str]:
         "branch_scorecard": fraud_sql.BRANCH_SCORECARD_SQL,
         "cheque_anomalies": fraud_sql.CHEQUE_ANOMALIES_SQL,
         "txn_before_opening": fraud_sql.TXN_BEFORE_OPENING_SQL,
+        "review_backlog": fraud_sql.REVIEW_BACKLOG_SQL,
         "txn_ledger": lookups_sql.TXN_LEDGER_SQL,
         "cluster_ledger": lookups_sql.TXN_LEDGER_SQL,
         "account_history_since": lookups_sql.ACCOUNT_HISTORY_SINCE_SQL,

@@ -24,6 +24,26 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
+def unbounded_single_task_gathers(p: str) -> list[str]:
+    """Plan nodes that move rows into one partition, other than a global aggregate.
+
+    A global aggregate (such as a scalar ``max`` subquery) gathers one
+    partial result per partition, a single column per aggregate: bounded by
+    the partition count. Any other single-partition exchange gathers rows.
+    """
+    bad = []
+    for node in p.split("\n\n"):
+        if "SinglePartition" not in node:
+            continue
+        inputs = [line for line in node.splitlines() if line.startswith("Input [")]
+        partial_buffer = inputs and all(
+            line.startswith("Input [1]: [") and "#" in line and "," not in line for line in inputs
+        )
+        if not partial_buffer:
+            bad.append(node)
+    return bad
+
+
 @pytest.fixture(scope="module")
 def bank(spark, sf0001):
     return load_bank(spark, sf0001)
@@ -43,6 +63,8 @@ LEDGER_JOBS = {
     "cross_branch_activity": reports.cross_branch_activity,
     "cheque_anomalies": fraud.cheque_anomalies,
     "txn_before_opening": fraud.txn_before_opening,
+    "account_statement_by_month": reports.account_statement_by_month,
+    "review_backlog": fraud.review_backlog,
 }
 
 
@@ -51,7 +73,7 @@ def test_no_cartesian_python_or_single_task_window(bank, name):
     p = plan(LEDGER_JOBS[name](bank))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in p, f"{name} plans {bad}"
-    assert "SinglePartition" not in p, f"{name} gathers rows into one task"
+    assert not unbounded_single_task_gathers(p), f"{name} gathers rows into one task"
 
 
 def test_lookup_filters_reach_the_scan(bank):
@@ -98,3 +120,15 @@ def test_clustered_ledger_prunes_by_type_and_account(spark, bank):
     assert "PartitionFilters: [isnotnull(txn_type" in p and "(txn_type#" in p
     assert "EqualTo(acid,299999000017)" in p
     assert ledger.count() == lookups.txn_ledger(bank).count()
+
+
+def test_single_task_check_catches_an_unpartitioned_window(bank):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    whole = bank.txn.select("tno", "txn_amount").withColumn(
+        "rank", F.row_number().over(Window.orderBy("txn_amount"))
+    )
+    assert unbounded_single_task_gathers(plan(whole))
+    newest = bank.txn.select("tno").withColumn("newest", bank.txn.agg(F.max("dot")).scalar())
+    assert not unbounded_single_task_gathers(plan(newest))
