@@ -6,7 +6,8 @@ micro-batches. Every job:
 
 * drops re-delivered copies with the state store (``dropDuplicates`` on
   the row's key, kept for the life of the stream, since a copy may come
-  arbitrarily late), so a copy never counts twice;
+  arbitrarily late), so a copy never counts twice; the state lives in
+  RocksDB on the executors' disks unless the session picks a provider;
 * keeps its progress in a checkpoint folder, so a restart after a stop
   resumes from the last committed micro-batch without losing or repeating
   rows;
@@ -96,7 +97,28 @@ def read_last_version(spark: SparkSession, path: str) -> DataFrame:
     return df.where(F.col(BATCH) == last).drop(BATCH)
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the session already chose a provider.
+
+    The de-duplication state holds every key the stream has seen, which at
+    ledger scale does not fit in executor memory (the default provider's
+    home). RocksDB keeps it on the executors' disks, and changelog
+    checkpointing uploads only each batch's changes to the checkpoint
+    folder. A restarted stream keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_KEY, None) is None:
+            spark.conf.set(CHANGELOG_KEY, "true")
+
+
 def _start(writer, checkpoint: str, continuous: bool) -> StreamingQuery:
+    use_disk_state_store(SparkSession.active())
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime="30 seconds") if continuous else w.trigger(availableNow=True)
     q = w.start()

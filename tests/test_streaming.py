@@ -66,6 +66,15 @@ def test_ingest_keeps_every_tno_once(spark, feeds, bank):
     assert_same_rows(got.collect(), lookups.txn_ledger(bank).collect(), "ingest")
 
 
+def test_dedup_state_lives_in_rocksdb_changelogs(spark, feeds):
+    out = out_dir()
+    stream.stream_ledger_ingest(spark, os.path.join(feeds, "ledger"), out, max_files=1)
+    assert spark.conf.get(stream.STATE_PROVIDER_KEY) == stream.ROCKSDB_PROVIDER
+    state = os.path.join(out, "_checkpoints", "ingest", "state")
+    found = [f for _, _, names in os.walk(state) for f in names if f.endswith(".changelog")]
+    assert found, "no RocksDB changelog files in the stream's checkpoint"
+
+
 def test_ingest_resumes_after_a_stop(spark, feeds, bank):
     src = os.path.join(out_dir(), "feed")
     files = sorted(os.listdir(os.path.join(feeds, "ledger")))
