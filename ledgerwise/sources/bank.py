@@ -35,8 +35,14 @@ class Bank:
     # True when the stored ledger already holds each tno once (a cleaned snapshot).
     ledger_unique: bool = False
 
-    def with_tables(self, **tables: DataFrame) -> "Bank":
-        """A new Bank with some tables replaced (a new snapshot, not an update)."""
+    def with_tables(self, **tables) -> "Bank":
+        """A new Bank with some tables replaced (a new snapshot, not an update).
+
+        A replaced ledger is not assumed to hold each tno once unless
+        ``ledger_unique=True`` is passed with it.
+        """
+        if "txn" in tables and "ledger_unique" not in tables:
+            tables["ledger_unique"] = False
         return replace(self, **tables)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -77,6 +77,8 @@ def test_cleaned_snapshot_skips_the_ledger_deduplication(spark, sf0001):
         reports.top_branches_by_volume(snap).explain(mode="formatted")
     assert "hashpartitioning(tno" not in buf.getvalue()
 
+    assert not snap.with_tables(txn=snap.txn.unionByName(snap.txn)).ledger_unique
+
     # The same rows through the de-duplicating path give the same answers.
     plain = snap.with_tables(ledger_unique=False)
     for report in (reports.running_balance, reports.branch_report):
