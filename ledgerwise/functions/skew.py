@@ -140,6 +140,36 @@ def group_totals(
     )
 
 
+def previous_time(
+    rows: DataFrame,
+    key: str | Iterable[str],
+    ts: str,
+    name: str,
+    chunk_hours: int = CHUNK_HOURS,
+) -> DataFrame:
+    """Append ``name``: the latest ``ts`` of the same key strictly before this row's.
+
+    Equivalent to a ``lag`` over the key's distinct times, without sending a
+    hot key to one task. The distinct (key, time) pairs get their previous
+    time inside their (key, chunk); the first time of a chunk takes the
+    latest time of the key's earlier chunks, from a window over the small
+    per-chunk table. Rows with equal times share the same previous time.
+    Rows with a NULL key or time get NULL.
+    """
+    keys = _keys(key)
+    r = rows.withColumn(_CHUNK, time_chunk(ts, chunk_hours))
+    times = r.where(F.col(ts).isNotNull()).select(*keys, _CHUNK, ts).distinct()
+    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(ts)
+    times = times.withColumn("_prev_in", F.lag(ts).over(in_chunk))
+    chunk_last = times.groupBy(*keys, _CHUNK).agg(F.max(ts).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(_CHUNK)
+    chunk_last = chunk_last.select(*keys, _CHUNK, F.lag("_last").over(earlier).alias("_prev_chunk"))
+    prev = times.join(chunk_last, [*keys, _CHUNK], "inner").select(
+        *keys, _CHUNK, ts, F.coalesce("_prev_in", "_prev_chunk").alias(name)
+    )
+    return r.join(prev, [*keys, _CHUNK, ts], "left").select(*rows.columns, name)
+
+
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Keys holding more than ``hot_rows`` rows: at most ``count / hot_rows`` keys."""
     return (

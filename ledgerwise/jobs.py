@@ -185,6 +185,10 @@ def review_backlog(spark: SparkSession, path: str) -> DataFrame:
     return fraud.review_backlog(load_bank(spark, path))
 
 
+def dormant_reactivations(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.dormant_reactivations(load_bank(spark, path))
+
+
 def branch_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return scorecard.write_branch_scorecard(
         spark, load_bank(spark, path), work_dir(spark, "branch_scorecard")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.codes import dec, money, ratio
-from ..functions.skew import group_totals, join_unique
+from ..functions.skew import group_totals, join_unique, previous_time
 from ..functions.codes import ts_literal
 from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger, staff
 
@@ -283,3 +283,27 @@ def review_backlog(bank: Bank, as_of=None) -> DataFrame:
         "oldest_reviewed_at",
         "max_age_days",
     )
+
+
+def dormant_reactivations(bank: Bank, idle_days: int = 365) -> DataFrame:
+    """Ledger rows that end a quiet spell of at least ``idle_days`` on their account.
+
+    ``previous_dot`` is the account's latest transaction time strictly
+    before the row's; ``idle_days`` counts calendar days between the two.
+    A long-dormant account that suddenly moves money is a classic takeover
+    signal. The previous time comes from the chunked lag of
+    ``functions.skew``, so the settlement account is never gathered into one
+    task. Rows without an account or a date are not screened.
+    """
+    t = ledger(bank, where=F.col("acid").isNotNull() & F.col("dot").isNotNull()).select(
+        "tno", "acid", "brid", "dot", "txn_type", "txn_amount"
+    )
+    gap = F.datediff(F.to_date("dot"), F.to_date("previous_dot"))
+    return (
+        previous_time(t, "acid", "dot", "previous_dot")
+        .where(gap >= idle_days)
+        .select(
+            "tno", "acid", "brid", "dot", "txn_type", "txn_amount", "previous_dot",
+            gap.alias("idle_days"),
+        )
+    )

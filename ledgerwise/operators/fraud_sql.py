@@ -129,3 +129,15 @@ SELECT p.analyst_id, s.user_name AS analyst_name, p.age_band, p.open_reviews, p.
        p.oldest_reviewed_at, p.max_age_days
 FROM per p LEFT JOIN staff s ON s.user_id = p.analyst_id
 """
+
+DORMANT_REACTIVATIONS_SQL = f"""
+WITH {CLEAN_VIEWS},
+l AS (SELECT * FROM ledger WHERE acid IS NOT NULL AND dot IS NOT NULL),
+p AS (
+  SELECT l.tno, (SELECT MAX(e.dot) FROM l e WHERE e.acid = l.acid AND e.dot < l.dot) AS previous_dot
+  FROM l)
+SELECT l.tno, l.acid, l.brid, l.dot, l.txn_type, l.txn_amount, p.previous_dot,
+       date_diff('day', CAST(p.previous_dot AS DATE), CAST(l.dot AS DATE)) AS idle_days
+FROM l JOIN p ON p.tno = l.tno
+WHERE date_diff('day', CAST(p.previous_dot AS DATE), CAST(l.dot AS DATE)) >= 365
+"""

@@ -51,6 +51,7 @@ def oracle_queries() -> dict[str, str]:
         "cheque_anomalies": fraud_sql.CHEQUE_ANOMALIES_SQL,
         "txn_before_opening": fraud_sql.TXN_BEFORE_OPENING_SQL,
         "review_backlog": fraud_sql.REVIEW_BACKLOG_SQL,
+        "dormant_reactivations": fraud_sql.DORMANT_REACTIVATIONS_SQL,
         "txn_ledger": lookups_sql.TXN_LEDGER_SQL,
         "cluster_ledger": lookups_sql.TXN_LEDGER_SQL,
         "account_history_since": lookups_sql.ACCOUNT_HISTORY_SINCE_SQL,

@@ -65,6 +65,7 @@ LEDGER_JOBS = {
     "txn_before_opening": fraud.txn_before_opening,
     "account_statement_by_month": reports.account_statement_by_month,
     "review_backlog": fraud.review_backlog,
+    "dormant_reactivations": fraud.dormant_reactivations,
 }
 
 

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.skew import group_totals, hot_keys, join_unique, running_totals
+from ledgerwise.functions.skew import (
+    group_totals,
+    hot_keys,
+    join_unique,
+    previous_time,
+    running_totals,
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +69,29 @@ def test_hot_keys_are_bounded_by_count_over_threshold(rows):
     for threshold in (10, 50, 200):
         assert hot_keys(rows, "acid", threshold).count() <= n // threshold
     assert collect(hot_keys(rows, "acid", 200), "acid") == [(1,)]
+
+
+@pytest.mark.parametrize("hours", [1, 5, 1000])
+def test_previous_time_equals_a_brute_force_lag(spark, rows, hours):
+    odd = spark.createDataFrame(
+        [
+            (9001, None, dt.datetime(2024, 1, 2), Decimal("1.00")),
+            (9002, 1, None, Decimal("2.00")),
+            (9003, 41, dt.datetime(2024, 1, 3, 23, 59, 59), Decimal("3.00")),
+            (9004, 41, dt.datetime(2024, 1, 4, 0, 0, 0), Decimal("4.00")),
+            (9005, 41, dt.datetime(2024, 1, 4, 0, 0, 0), Decimal("5.00")),
+        ],
+        rows.schema,
+    )
+    data = rows.unionByName(odd)
+    got = collect(previous_time(data, "acid", "dot", "prev", chunk_hours=hours), "tno", "prev")
+
+    local = [(r["tno"], r["acid"], r["dot"]) for r in data.collect()]
+    expected = []
+    for tno, acid, t in local:
+        earlier = [
+            u for _, a, u in local
+            if acid is not None and t is not None and a == acid and u is not None and u < t
+        ]
+        expected.append((tno, max(earlier) if earlier else None))
+    assert got == sorted(expected)
