@@ -210,6 +210,11 @@ def stream_large_withdrawal_alerts(
 # --- running values that late rows revise -------------------------------------
 
 
+# A micro-batch's accounts (one row each: id and earliest new time) are
+# broadcast up to this many; beyond it the skew-safe shuffle join runs.
+BROADCAST_ACCOUNTS = 1_000_000
+
+
 def _refresh_accounts(
     spark: SparkSession, batch: DataFrame, ledger_path: str, batch_id: int, values: dict[str, Column]
 ) -> DataFrame:
@@ -221,13 +226,24 @@ def _refresh_accounts(
     """
     write_version(batch, ledger_path, batch_id)
     led = read_versions(spark, ledger_path, batch_id).drop(BATCH)
-    starts = batch.groupBy("acid").agg(F.min("dot").alias("_from"))
-    aff = join_unique(led, starts, "acid", "inner")
+    # Read the batch back from its version folder, so the stream's plan
+    # (with its de-duplication state) runs once per micro-batch.
+    new = spark.read.schema(batch.schema).parquet(os.path.join(ledger_path, f"{BATCH}={batch_id}"))
+    starts = new.groupBy("acid").agg(F.min("dot").alias("_from")).checkpoint()
+    few = starts.count() <= BROADCAST_ACCOUNTS
+    if few:
+        aff = led.join(F.broadcast(starts), "acid", "inner")
+    else:
+        aff = join_unique(led, starts, "acid", "inner")
     before = aff.where(F.col("dot") < F.col("_from"))
     offsets = before.groupBy("acid").agg(*[F.sum(c).alias(f"_off_{n}") for n, c in values.items()])
     redo = aff.where(F.col("dot") >= F.col("_from")).drop("_from")
     run = running_totals(redo, "acid", "dot", values, with_ties=True)
-    run = join_unique(run, offsets, "acid", "left")
+    # Offsets have at most one row per account of the batch.
+    if few:
+        run = run.join(F.broadcast(offsets), "acid", "left")
+    else:
+        run = join_unique(run, offsets, "acid", "left")
     for n in values:
         run = run.withColumn(n, F.coalesce(F.col(f"_off_{n}"), F.lit(0)) + F.col(n)).drop(f"_off_{n}")
     return run
