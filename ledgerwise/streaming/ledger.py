@@ -229,7 +229,8 @@ def _refresh_accounts(
     # Read the batch back from its version folder, so the stream's plan
     # (with its de-duplication state) runs once per micro-batch.
     new = spark.read.schema(batch.schema).parquet(os.path.join(ledger_path, f"{BATCH}={batch_id}"))
-    starts = new.groupBy("acid").agg(F.min("dot").alias("_from")).checkpoint()
+    # Counted, then read again by the join: both read only this batch's file.
+    starts = new.groupBy("acid").agg(F.min("dot").alias("_from"))
     few = starts.count() <= BROADCAST_ACCOUNTS
     if few:
         aff = led.join(F.broadcast(starts), "acid", "inner")
