@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.components import connected_components
+from ledgerwise.sources.files import Scratch
+from ledgerwise.sources.snapshot import work_dir
 from ledgerwise.llm.text import NOT_SPACE, blocks, mixed, words_of
 
 SHINGLE = 5
@@ -116,30 +118,30 @@ def _points(items: DataFrame) -> DataFrame:
                 )
 
     kind = items.schema["key"].dataType.simpleString()
-    return items.select("key", "text").mapInArrow(run, f"key {kind}, point long, n long, prefix array<long>").checkpoint()
+    return items.select("key", "text").mapInArrow(run, f"key {kind}, point long, n long, prefix array<long>")
 
 
 def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The exact number of ``shared`` shingles of each pair of points (a, b)."""
+    """The exact number of ``shared`` shingles of each pair of points a and b, whose sets have sizes na and nb."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 sets = []
-                for column in (2, 3):
+                for column in (4, 5):
                     own: list[np.ndarray] = []
                     for _, data, bounds in blocks(part.column(column)):
                         hashes, first = shingles(data, bounds)
                         own += [np.unique(hashes[x:y]) for x, y in zip(first[:-1], first[1:])]
                     sets.append(own)
                 shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(shared, pa.int64())], ["a", "b", "shared"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(shared, pa.int64())], ["a", "b", "na", "nb", "shared"])
 
     one = texts.select(F.col("point").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("point").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
-    return pairs.join(both.mapInArrow(run, "a long, b long, shared long"), ["a", "b"])
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "na", "nb", "text_a", "text_b")
+    return both.mapInArrow(run, "a long, b long, na long, nb long, shared long")
 
 
 def _possible(n: Column, m: Column, i: Column, j: Column) -> Column:
@@ -157,15 +159,30 @@ def groups(items: DataFrame) -> DataFrame:
 
     ``items`` has the columns key and text. Keys are unique and can be ordered.
     """
-    placed = _points(items)
-    points = placed.where("n > 0").groupBy("point").agg(
-        F.min("key").alias("first"), F.min("n").alias("n"), F.min_by("prefix", "key").alias("prefix")
-    )
-    entries = points.select("point", "n", F.posexplode("prefix").alias("i", "token"))
-    repeated = entries.groupBy("token").count().where("count > 1").select("token")
-    regions = entries.join(repeated, "token").checkpoint()
-    wanted = regions.select("point").distinct().join(points.select("point", "first"), "point")
-    texts = items.join(wanted, items["key"] == wanted["first"]).select("point", "text").checkpoint()
+    spark = items.sparkSession
+    with Scratch(spark, work_dir(spark, "similar")) as scratch:
+        return _groups(items, scratch).checkpoint()
+
+
+def _regions(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle other points of a possible length are entered under too."""
+    repeated = entries.groupBy("token").agg(F.min("point").alias("lo"), F.max("point").alias("hi")).where("lo < hi").select("token")
+    shared = entries.join(repeated, "token").distinct()
+    # Linked sets differ in size by a factor of 100 / SIMILARITY at most, so by one band.
+    banded = shared.withColumn("band", F.floor(F.log(100 / SIMILARITY, F.col("n"))))
+    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
+    counts = banded.groupBy("token", "band").count().select("token", near, "count")
+    possible = counts.groupBy("token", "band").agg(F.sum("count").alias("count")).where("count > 1").select("token", "band")
+    return banded.join(possible, ["token", "band"]).drop("band")
+
+
+def _groups(items: DataFrame, scratch: Scratch) -> DataFrame:
+    placed = scratch.store(_points(items))
+    points = placed.where("n > 0").groupBy("point").agg(F.min("key").alias("first"))
+    entries = placed.select("point", "n", F.posexplode("prefix").alias("i", "token"))
+    regions = scratch.store(_regions(entries))
+    wanted = regions.select("point").distinct().join(points, "point")
+    texts = scratch.store(items.join(wanted, items["key"] == wanted["first"]).select("point", "text"))
 
     links = None
     grouped = regions.withColumn("group", F.col("point"))
@@ -175,16 +192,14 @@ def groups(items: DataFrame) -> DataFrame:
         open_ = grouped.join(pivots.where("lo < hi").select("token", "p"), "token")
         near = open_.where((F.col("group") != F.col("p.group")) & _possible(F.col("n"), F.col("p.n"), F.col("i"), F.col("p.i")))
         pairs = near.select(F.col("point").alias("a"), F.col("p.point").alias("b"), F.col("n").alias("na"), F.col("p.n").alias("nb"))
-        measured = _distances(pairs.distinct(), texts).checkpoint()
+        measured = scratch.store(_distances(pairs.distinct(), texts))
         if turn == 0:
             away = measured.select(
                 F.col("a").alias("point"), F.col("b").alias("pivot"),
                 (1 - F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("away"),
             )
-            regions = (
-                regions.join(pivots.select("token", F.col("p.point").alias("pivot")), "token")
-                .join(away, ["point", "pivot"], "left").drop("pivot").checkpoint()
-            )
+            pivot = pivots.select("token", F.col("p.point").alias("pivot"))
+            regions = scratch.store(regions.join(pivot, "token").join(away, ["point", "pivot"], "left").drop("pivot"))
         found = measured.where(_linked()).select("a", "b")
         links = found if links is None else links.unionAll(found)
         component = connected_components(links)
@@ -193,7 +208,7 @@ def groups(items: DataFrame) -> DataFrame:
         )
 
     mixed_regions = grouped.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("token")
-    left = grouped.join(mixed_regions, "token").checkpoint()
+    left = scratch.store(grouped.join(mixed_regions, "token"))
     x, y = left.alias("x"), left.alias("y")
     window = F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= (100 - SIMILARITY) / 100 + 1e-9, F.lit(True))
     rest = x.join(y, F.col("x.token") == F.col("y.token")).where(

@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.sources.files import Scratch
+from ledgerwise.sources.snapshot import work_dir
 from ledgerwise.llm.text import Words, blocks, flat_ranges, words_of
 
 WINDOW = 13
@@ -191,7 +193,7 @@ def _stretches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc long, start long, anchor long, stretch string")
 
 
-def _index_shards(stretches: DataFrame) -> DataFrame:
+def _index_shards(stretches: DataFrame, text_bytes: int) -> DataFrame:
     """Per distinct stretch, the first document that holds each of its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +205,8 @@ def _index_shards(stretches: DataFrame) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(first))
         yield pa.RecordBatch.from_arrays([shard["name"].combine_chunks(), lists], ["name", "first"])
 
-    distinct = stretches.groupBy("name").agg(F.min("anchor").alias("anchor"), F.min("doc").alias("doc"), F.min("stretch").alias("stretch")).checkpoint()
-    size = distinct.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
-    dealt = distinct.repartition(1 + size // SHARD_BYTES, "anchor").select("name", "doc", "stretch")
+    distinct = stretches.groupBy("name").agg(F.min("anchor").alias("anchor"), F.min("doc").alias("doc"), F.min("stretch").alias("stretch"))
+    dealt = distinct.repartition(1 + text_bytes // SHARD_BYTES, "anchor").select("name", "doc", "stretch")
     return dealt.mapInArrow(run, "name long, first array<long>")
 
 
@@ -246,8 +247,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     repeated = anchors.join(counts, "anchor").groupBy("doc").agg(
         F.collect_list(F.when(~F.col("hot"), F.col("anchor"))).alias("anchors"), F.collect_list(F.when(F.col("hot"), F.col("anchor"))).alias("hot")
     )
-    stretches = _stretches(texts.join(repeated, "doc")).withColumn("name", F.xxhash64("anchor", "stretch")).checkpoint()
-    first = _index_shards(stretches)
-    found = stretches.select("name", "doc", "start").join(first, "name").select("doc", "start", F.posexplode("first").alias("i", "first"))
-    starts = found.where("first < doc").groupBy("doc").agg(F.collect_set(F.col("start") + F.col("i")).alias("starts"))
+    spark = docs.sparkSession
+    with Scratch(spark, work_dir(spark, "passages")) as scratch:
+        around = _stretches(texts.join(repeated, "doc"))
+        stretches = scratch.store(around.withColumn("name", F.xxhash64("anchor", "stretch")))
+        size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
+        first = _index_shards(stretches, size)
+        found = stretches.select("name", "doc", "start").join(first, "name")
+        windows = found.select("doc", "start", F.posexplode("first").alias("i", "first")).where("first < doc")
+        starts = windows.groupBy("doc").agg(F.collect_set(F.col("start") + F.col("i")).alias("starts")).checkpoint()
     return _cut(texts.join(starts, "doc", "left")).withColumnRenamed("doc", key)
