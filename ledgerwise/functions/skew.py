@@ -2,8 +2,9 @@
 
 The ledger is heavily skewed: the pooled settlement account alone carries a
 large share of all rows, and the head-office branch is the busiest branch.
-A plain ``Window.partitionBy('acid')`` or a sort-merge join on ``acid`` would
-send that whole account to one task. Two tools avoid it:
+A plain ``Window.partitionBy('acid')`` would send that whole account to one task.
+Joins on ``acid`` need no help: Spark's adaptive execution splits their skewed
+partitions. For windows there are
 
 * **Time chunks.** An account's rows are split into chunks of its timeline
   (``chunk_hours`` wide). Per-account running sums become a window inside
@@ -12,11 +13,6 @@ send that whole account to one task. Two tools avoid it:
   timestamps always share a chunk, so RANGE-frame ties stay exact.
   Whole-account totals attach the same way: aggregate per chunk, total per
   account over the chunk table, join back on (account, chunk).
-* **Hot-key split.** For a join of the ledger with a table holding one row
-  per key (an account's name, say), keys with more than ``hot_rows`` ledger
-  rows are split off. There are at most ``N / hot_rows`` of them, a proven
-  bound, so their dimension rows are broadcast; every other key joins with
-  a normal shuffle join, in which no partition holds a hot key.
 """
 
 from __future__ import annotations
@@ -28,8 +24,6 @@ from pyspark.sql import functions as F
 
 # Default chunk width: one hour of an account's timeline.
 CHUNK_HOURS = 1
-# A key with more ledger rows than this is joined by broadcast.
-HOT_ROWS = 1_000_000
 
 _CHUNK = "_chunk"
 
@@ -168,35 +162,3 @@ def previous_time(
         *keys, _CHUNK, ts, F.coalesce("_prev_in", "_prev_chunk").alias(name)
     )
     return r.join(prev, [*keys, _CHUNK, ts], "left").select(*rows.columns, name)
-
-
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows: at most ``count / hot_rows`` keys."""
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(key)
-    )
-
-
-def join_unique(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot_rows: int = HOT_ROWS,
-) -> DataFrame:
-    """Join a large fact table with a table that has one row per ``key``.
-
-    Keys with more than ``hot_rows`` fact rows are looked up through a
-    broadcast of their (at most ``N / hot_rows``) dimension rows; all other
-    keys use the planner's usual join, free of the hot keys' skew.
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
-    """
-    hot = F.broadcast(hot_keys(fact, key, hot_rows))
-    fact_hot = fact.join(hot, key, "left_semi")
-    fact_cold = fact.join(hot, key, "left_anti")
-    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
-    return fact_hot.join(dim_hot, key, how).unionByName(fact_cold.join(dim, key, how))

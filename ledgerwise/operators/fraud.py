@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.codes import dec, money, ratio
-from ..functions.skew import group_totals, join_unique, previous_time
+from ..functions.skew import group_totals, previous_time
 from ..functions.codes import ts_literal
 from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger, staff
 
@@ -44,7 +44,7 @@ def large_withdrawals(bank: Bank, above=2000) -> DataFrame:
         "tno", "acid", "txn_amount", "dot", "branch_name"
     )
     names = accounts(bank).select("acid", "name")
-    return join_unique(rows, names, "acid", "inner").select(
+    return rows.join(names, "acid", "inner").select(
         "tno", "name", "txn_amount", "dot", "branch_name"
     )
 
@@ -218,7 +218,7 @@ def txn_before_opening(bank: Bank) -> DataFrame:
     t = ledger(bank).select("tno", "acid", "brid", "dot", "txn_type", "txn_amount")
     opened = accounts(bank).select("acid", "doo")
     return (
-        join_unique(t, opened, "acid", "inner")
+        t.join(opened, "acid", "inner")
         .where(F.col("dot") < F.col("doo"))
         .select(
             "tno", "acid", "brid", "dot", "doo", "txn_type", "txn_amount",

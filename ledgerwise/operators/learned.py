@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import ts_literal
-from ..functions.skew import group_totals, join_unique
+from ..functions.skew import group_totals
 from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger
 
 TRAIN_BEFORE = "2025-01-01 00:00:00"
@@ -73,7 +73,7 @@ def fraud_features(bank: Bank) -> DataFrame:
     acc = accounts(bank).select(
         "acid", F.col("brid").alias("home"), "doo", "cbalance", "status", F.lit(True).alias("_known")
     )
-    t = join_unique(t, acc, "acid", "left")
+    t = t.join(acc, "acid", "left")
     b = branches(bank).select("brid", F.lit(True).alias("_branch_known"))
     t = t.join(b, "brid", "left")
     hour = F.hour("dot").cast("double")
@@ -188,7 +188,7 @@ def account_behaviour(bank: Bank) -> DataFrame:
     """Per account: balance and transaction-pattern features (idle accounts included)."""
     a = accounts(bank).select("acid", "brid", "cbalance")
     t = ledger(bank).select("acid", "brid", "txn_type", "txn_amount", "dot")
-    t = join_unique(t, a.select("acid", F.col("brid").alias("home")), "acid", "inner")
+    t = t.join(a.select("acid", F.col("brid").alias("home")), "acid", "inner")
     per = t.groupBy("acid").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum(F.abs("txn_amount")).alias("volume"),

@@ -14,31 +14,32 @@ only on earlier decisions, so the serial result is the unique fixed point of
 requests produce". ``settle_in_order`` iterates that rule with Spark: every
 round is a set-based, skew-safe running sum over all legs; the first wrong
 decision in request order is always fixed by the next round, so the loop
-ends, and a round limit turns a pathological batch into an error rather
-than an endless job. Each round's decisions are checkpointed to cut the
-lineage. Guarded adjustments use the same machinery with one leg per
-adjustment.
+ends; a caller may set a round limit that turns a pathological batch into an
+error. Each round's decisions are checkpointed to cut the lineage. Guarded
+adjustments touch one account each, so they need no rounds: every account's
+adjustments are decided in one ordered pass.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.codes import dec, ts_literal
-from ..functions.skew import join_unique, running_totals
+from ..functions.skew import running_totals
 from ..sources.bank import Bank, accounts, adjustments, branches, transfer_requests
 
 MONEY = S.MONEY
 # Chunk width of request or sequence ids for the per-account running sums.
 ID_CHUNK = 1 << 16
-# Rounds allowed before a guarded batch is declared not converging.
-MAX_ROUNDS = 200
 
 REASONS = (
     "null_amount",
@@ -74,8 +75,8 @@ def validate_requests(bank: Bank) -> DataFrame:
     """Every distinct request with ``reason``, the first rule it fails (or NULL)."""
     r = transfer_requests(bank)
     acc = accounts(bank).select("acid")
-    fr = join_unique(r, _flag(acc, "acid", "from_acid"), "from_acid", "left")
-    to = join_unique(fr, _flag(acc, "acid", "to_acid"), "to_acid", "left")
+    fr = r.join(_flag(acc, "acid", "from_acid"), "from_acid", "left")
+    to = fr.join(_flag(acc, "acid", "to_acid"), "to_acid", "left")
     st = to.join(_flag(bank.staff.select("user_id"), "user_id", "user_id"), "user_id", "left")
     br = st.join(_flag(branches(bank).select("brid"), "brid", "brid"), "brid", "left")
     reason = (
@@ -233,7 +234,7 @@ def negative_balance_violations(bank: Bank, on_violation: str = "report") -> Dat
 def settle_in_order(
     legs: DataFrame,
     start: DataFrame,
-    max_rounds: int = MAX_ROUNDS,
+    max_rounds: int | None = None,
     chunk: int = ID_CHUNK,
 ) -> DataFrame:
     """Accept or refuse requests exactly as serial, guarded application would.
@@ -244,15 +245,16 @@ def settle_in_order(
     ``start``: ``acid``, ``cbalance`` (may be NULL). A leg passes when
     ``start + accepted earlier deltas + extra + delta`` is NULL or >= 0; a
     request is accepted when all its legs pass. Returns ``request_id``,
-    ``accepted``.
+    ``accepted``. Each round settles at least the first request that is still
+    wrong, so the rounds end by themselves; ``max_rounds`` stops them earlier.
     """
-    base = join_unique(legs, start.select("acid", F.col("cbalance").alias("_start")), "acid", "left")
+    base = legs.join(start.select("acid", F.col("cbalance").alias("_start")), "acid", "left")
     base = base.select("request_id", "acid", "delta", "extra", "_start")
     base = base.checkpoint()
     requests = base.select("request_id").distinct()
     decided = requests.withColumn("accepted", F.lit(True)).checkpoint()
 
-    for _ in range(max_rounds):
+    for _ in itertools.count() if max_rounds is None else range(max_rounds):
         cur = base.join(decided, "request_id", "inner")
         acc = F.col("accepted")
         run = running_totals(
@@ -284,7 +286,7 @@ def settle_in_order(
     raise RoundLimitReached(f"guarded posting did not settle within {max_rounds} rounds")
 
 
-def guarded_decisions(bank: Bank, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def guarded_decisions(bank: Bank, max_rounds: int | None = None) -> DataFrame:
     """Every distinct request with ``reason``: NULL when accepted under the guard."""
     # Validated once and materialised: the rounds and the final join reuse it.
     v = validate_requests(bank).checkpoint()
@@ -315,7 +317,7 @@ def guarded_decisions(bank: Bank, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
 
 def post_transfers_guarded(
-    bank: Bank, posted_at="2026-01-01 00:00:00", max_rounds: int = MAX_ROUNDS
+    bank: Bank, posted_at="2026-01-01 00:00:00", max_rounds: int | None = None
 ) -> Posting:
     """Post requests with the overdraft guard, as if applied one by one in order."""
     d = guarded_decisions(bank, max_rounds)
@@ -347,33 +349,47 @@ def adjust_balances(bank: Bank) -> DataFrame:
     return a.select("acid", new.cast(MONEY).alias("cbalance"))
 
 
-def guarded_adjustment_decisions(bank: Bank, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Every adjustment with ``reason``: NULL when applied under the guard."""
+def _apply_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide adjustments that arrive ordered by account and sequence; only one balance is held."""
+    account, balance = None, None
+    for batch in batches:
+        seqs, acids, deltas, starts = (c.to_pylist() for c in batch.columns)
+        applied = []
+        for acid, delta, start in zip(acids, deltas, starts):
+            if acid != account:
+                account, balance = acid, start
+            after = None if balance is None or delta is None else balance + delta
+            applied.append(after is None or after >= 0)
+            if applied[-1]:
+                balance = after
+        yield pa.RecordBatch.from_arrays([pa.array(seqs, pa.int64()), pa.array(applied, pa.bool_())], ["seq", "applied"])
+
+
+def guarded_adjustment_decisions(bank: Bank) -> DataFrame:
+    """Every adjustment with ``reason``: NULL when applied under the guard.
+
+    Each account's adjustments are applied in one ordered pass over a sorted stream.
+    """
     adj = adjustments(bank)
-    known = bank.account.select("acid").distinct()
-    adj_known = join_unique(adj, known.withColumn("_known", F.lit(True)), "acid", "left")
-    legs = adj_known.where(F.col("_known")).select(
-        F.col("seq").alias("request_id"),
-        "acid",
-        "delta",
-        F.lit(0).cast(MONEY).alias("extra"),
+    start = bank.account.select("acid", F.col("cbalance").alias("_start"), F.lit(True).alias("_known"))
+    known = adj.join(start, "acid", "left")
+    ordered = known.where("_known").repartition("acid").sortWithinPartitions("acid", "seq")
+    decided = ordered.select(F.col("seq").cast("long"), "acid", "delta", "_start").mapInArrow(
+        _apply_in_order, "seq long, applied boolean"
     )
-    decided = settle_in_order(legs, bank.account, max_rounds)
-    return adj_known.join(
-        decided.withColumnRenamed("request_id", "seq"), "seq", "left"
-    ).select(
+    return known.join(decided, "seq", "left").select(
         "seq",
         "acid",
         "delta",
         F.when(F.col("_known").isNull(), F.lit("unknown_account"))
-        .when(~F.col("accepted"), F.lit("insufficient_funds"))
+        .when(~F.col("applied"), F.lit("insufficient_funds"))
         .alias("reason"),
     )
 
 
-def adjust_balances_guarded(bank: Bank, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def adjust_balances_guarded(bank: Bank) -> tuple[DataFrame, DataFrame]:
     """(new balances of every account, adjustments not applied with reason)."""
-    d = guarded_adjustment_decisions(bank, max_rounds)
+    d = guarded_adjustment_decisions(bank)
     applied = d.where(F.col("reason").isNull())
     per = applied.groupBy("acid").agg(
         F.sum("delta").alias("_d"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.codes import norm_code
-from ..functions.skew import join_unique
 from ..sources.bank import Bank, normalize_codes
 
 OUT = ("table_name", "rule", "column_name", "row_key")
@@ -104,7 +103,7 @@ def orphan_flags(bank: Bank, table: str, rows: DataFrame) -> DataFrame:
         joined = (
             out.join(pk, col, "left")
             if parent in S.FIXED_TABLES
-            else join_unique(out, pk, col, "left")
+            else out.join(pk, col, "left")
         )
         out = joined.withColumn(
             f"_orphan_{col}", F.col(col).isNotNull() & F.col(f"_has_{col}").isNull()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import dec, money, norm_code_value, signed_amount
-from ..functions.skew import join_unique, running_totals
+from ..functions.skew import running_totals
 from ..sources.bank import Bank, accounts, branches, ledger, products, regions
 
 
@@ -108,7 +108,7 @@ def txns_with_staff(bank: Bank) -> DataFrame:
     """Each ledger row with the name of the employee who handled it."""
     t = ledger(bank).select("tno", "dot", "txn_amount", "user_id")
     s = bank.staff.select("user_id", "user_name")
-    return join_unique(t, s, "user_id", "inner").select(
+    return t.join(s, "user_id", "inner").select(
         "tno", "dot", "txn_amount", "user_name"
     )
 
@@ -133,7 +133,7 @@ def accounts_above_branch_avg(bank: Bank) -> DataFrame:
         F.sum("cbalance").alias("_s"), F.count("cbalance").alias("_n")
     )
     return (
-        join_unique(a.where(F.col("cbalance").isNotNull()), stats, "brid", "inner")
+        a.where(F.col("cbalance").isNotNull()).join(stats, "brid", "inner")
         .where(F.col("cbalance") * F.col("_n") > F.col("_s"))
         .select("acid", "name", "cbalance", "brid")
     )
@@ -448,7 +448,7 @@ def cross_branch_activity(bank: Bank) -> DataFrame:
     branches used is a two-level aggregate on (account, branch).
     """
     home = accounts(bank).select("acid", F.col("brid").alias("home_brid"))
-    t = join_unique(ledger(bank).select("acid", "brid"), home, "acid", "inner")
+    t = ledger(bank).select("acid", "brid").join(home, "acid", "inner")
     per = t.groupBy("acid").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count(F.when(F.col("brid") != F.col("home_brid"), F.lit(1))).alias("away_count"),

@@ -46,16 +46,20 @@ def run_posting(
     With ``source_path`` (the folder the bank was loaded from), the new
     snapshot's ledger is the source ledger's files plus the new legs, and
     the unchanged tables point at their source files; nothing is copied.
-    Without it, the ledger is written out whole.
+    Without it, the ledger is written out whole. Requests that an earlier
+    posting into the source snapshot has decided are not posted again.
     """
     if not is_committed(spark, out_path):
+        src = table_locations(spark, source_path) if source_path else {}
+        if OUTCOMES in src:
+            decided = spark.read.parquet(*src[OUTCOMES]).select("request_id").distinct()
+            bank = bank.with_tables(transfer_request=bank.transfer_request.join(decided, "request_id", "left_anti").select(bank.transfer_request.columns))
         posting = (post_transfers_guarded if guarded else post_transfers)(bank, posted_at)
         tables = posting_tables(bank, posting)
         if source_path is None:
             tables[S.TXN] = bank.txn.unionByName(posting.legs)
             write_snapshot(spark, tables, out_path)
         else:
-            src = table_locations(spark, source_path)
             refs = {t: locs for t, locs in src.items() if t not in (S.ACCOUNT,)}
             refs[S.TXN] = src[S.TXN] + [table_path(out_path, NEW_LEGS)]
             # New legs are numbered above the ledger's largest tno, so a

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from .files import exists
 from ..functions.codes import norm_code
 
 
@@ -91,12 +92,9 @@ def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]
     ``unique`` marks a ledger location whose rows hold each key once.
     """
     manifest = os.path.join(path, MANIFEST)
-    if "://" not in path and not os.path.isdir(manifest):
-        return []
-    try:
-        rows = spark.read.json(manifest).collect()
-    except Exception:
+    if not exists(spark, os.path.join(manifest, "_SUCCESS")):
         return []
+    rows = spark.read.json(manifest).collect()
     return [(r["table_name"], r["location"], bool(r.asDict().get("unique") or False)) for r in rows]
 
 
@@ -111,7 +109,7 @@ def table_locations(spark: SparkSession, path: str) -> dict[str, list[str]]:
     for table, location, _ in read_manifest(spark, path):
         listed.setdefault(table, []).append(location)
     for table in TABLE_NAMES.values():
-        if table not in listed and os.path.exists(table_path(path, table)):
+        if table not in listed and exists(spark, table_path(path, table)):
             listed[table] = [table_path(path, table)]
     return listed
 

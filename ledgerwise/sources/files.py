@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    fs, located = _located(spark, path)
+    return fs.getFileStatus(located).isDirectory()
+
+
 def join_path(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([folder.rstrip("/"), *names])

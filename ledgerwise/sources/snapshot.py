@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
 from .bank import Bank, read_table, table_path
+from .files import exists
 
 MANIFEST = "_manifest"
 
@@ -58,11 +59,7 @@ def write_table(
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a snapshot folder carries its manifest (all tables written)."""
-    try:
-        spark.read.json(os.path.join(path, MANIFEST)).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return exists(spark, os.path.join(path, MANIFEST, "_SUCCESS"))
 
 
 def write_snapshot(

@@ -36,10 +36,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
 from ..functions.codes import dec, money, signed_amount
-from ..functions.skew import join_unique, running_totals
+from ..functions.skew import running_totals
 from ..operators.posting import guarded_decisions, ledger_legs, _apply_deltas, _transfer_deltas
 from ..operators.reports import branch_report
 from ..sources.bank import Bank, accounts, branches, normalize_codes
+from ..sources.files import exists, is_folder
 
 LEDGER_COLUMNS = [f.name for f in S.SCHEMAS[S.TXN].fields]
 BATCH = "batch_id"
@@ -60,9 +61,11 @@ def table_stream(
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     single = os.path.join(path, f"{table}.parquet")
-    if os.path.isfile(single):
-        return r.option("pathGlobFilter", f"{table}.parquet").parquet(path)
-    return r.parquet(single if os.path.isdir(single) else path)
+    if not exists(spark, single):
+        return r.parquet(path)
+    if is_folder(spark, single):
+        return r.parquet(single)
+    return r.option("pathGlobFilter", f"{table}.parquet").parquet(path)
 
 
 def clean_ledger_stream(
@@ -210,11 +213,6 @@ def stream_large_withdrawal_alerts(
 # --- running values that late rows revise -------------------------------------
 
 
-# A micro-batch's accounts (one row each: id and earliest new time) are
-# broadcast up to this many; beyond it the skew-safe shuffle join runs.
-BROADCAST_ACCOUNTS = 1_000_000
-
-
 def _refresh_accounts(
     spark: SparkSession, batch: DataFrame, ledger_path: str, batch_id: int, values: dict[str, Column]
 ) -> DataFrame:
@@ -229,22 +227,13 @@ def _refresh_accounts(
     # Read the batch back from its version folder, so the stream's plan
     # (with its de-duplication state) runs once per micro-batch.
     new = spark.read.schema(batch.schema).parquet(os.path.join(ledger_path, f"{BATCH}={batch_id}"))
-    # Counted, then read again by the join: both read only this batch's file.
     starts = new.groupBy("acid").agg(F.min("dot").alias("_from"))
-    few = starts.count() <= BROADCAST_ACCOUNTS
-    if few:
-        aff = led.join(F.broadcast(starts), "acid", "inner")
-    else:
-        aff = join_unique(led, starts, "acid", "inner")
+    aff = led.join(starts, "acid", "inner")
     before = aff.where(F.col("dot") < F.col("_from"))
     offsets = before.groupBy("acid").agg(*[F.sum(c).alias(f"_off_{n}") for n, c in values.items()])
     redo = aff.where(F.col("dot") >= F.col("_from")).drop("_from")
     run = running_totals(redo, "acid", "dot", values, with_ties=True)
-    # Offsets have at most one row per account of the batch.
-    if few:
-        run = run.join(F.broadcast(offsets), "acid", "left")
-    else:
-        run = join_unique(run, offsets, "acid", "left")
+    run = run.join(offsets, "acid", "left")
     for n in values:
         run = run.withColumn(n, F.coalesce(F.col(f"_off_{n}"), F.lit(0)) + F.col(n)).drop(f"_off_{n}")
     return run
@@ -354,14 +343,6 @@ def stream_branch_report(
     return read_last_version(spark, report_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def stream_transfer_posting(
     spark: SparkSession,
     bank: Bank,
@@ -393,7 +374,7 @@ def stream_transfer_posting(
             return
         log = read_versions(spark, log_path, bid).drop(BATCH)
         start = bank
-        if _exists(spark, outcome_path):
+        if exists(spark, outcome_path):
             before = read_latest(spark, outcome_path, ["request_id"]).where(
                 (F.col("request_id") < lowest) & F.col("reason").isNull()
             )

@@ -1,10 +1,9 @@
-"""Small banks built from rows, for golden and edge-case tests.
+"""Small made-up banks, for results worked out by hand.
 
-``seed_bank`` holds the four products, four regions, nine branches, six
-employees, five accounts and five transactions of the original sample
-database. ``edge_bank`` adds two accounts and five transactions that make
-every screen fire and cover timestamp ties, namesakes, NULL balances and a
-branch with no accounts.
+``seed_bank`` has four products, four regions, six branches, four employees,
+five accounts and five transactions. ``edge_bank`` adds two accounts and five
+transactions that make every screen fire and cover timestamp ties, namesakes,
+NULL balances and a branch with no accounts.
 """
 
 from __future__ import annotations
@@ -28,56 +27,41 @@ def frame(spark, table: str, rows: list[tuple]):
     return spark.createDataFrame(rows, schema=S.SCHEMAS[table])
 
 
-PRODUCTS = [
-    ("SB", "Savings Bank"),
-    ("LA", "Loan Account"),
-    ("FD", "Fixed Deposit"),
-    ("RD", "Recurring Deposit"),
-]
-REGIONS = [(1, "South"), (2, "North"), (3, "East"), (4, "West")]
+PRODUCTS = [("CA", "Current"), ("MG", "Mortgage"), ("TD", "Term Deposit"), ("YS", "Youth Savings")]
+REGIONS = [(1, "Coast"), (2, "Hills"), (3, "Plain"), (4, "Lakes")]
 BRANCHES = [
-    ("BR1", "Goa", "Goa", 4),
-    ("BR2", "Hyd", "Hyd", 1),
-    ("BR3", "Delhi", "Delhi", 2),
-    ("BR4", "Mumbai", "Mumbai", 4),
-    ("BR5", "Nagpur", "Nagpur", 4),
-    ("BR6", "Raipur", "Raipur", 3),
-    ("BR7", "Kolkata", "Kolkata", 3),
-    ("BR8", "Chennai", "Chennai", 1),
-    ("BR9", "Trichy", "Trichy", 1),
-]
-STAFF = [
-    (1, "Bhaskar Jogi", "M"),
-    (2, "Amit", "O"),
-    (3, "Hemanth", "M"),
-    (4, "John K", "C"),
-    (5, "Aman Pandey", "T"),
-    (6, "Priyanko", "C"),
+    ("H01", "Harbour", "1 Quay Street", 1),
+    ("H02", "Mill Lane", "20 Mill Lane", 2),
+    ("H03", "Old Town", "5 Castle Square", 3),
+    ("H04", "Station", "Platform 1", 1),
+    ("H05", "Airport", "Terminal B", 4),
+    ("H06", "Market", "33 Market Row", 3),
 ]
+STAFF = [(1, "Ines Falk", "M"), (2, "Tomas Reed", "O"), (3, "Lea Brandt", "T"), (4, "Omar Said", "C")]
 ACCOUNTS = [
-    (101, "Amit Patel", "USA", "BR1", "SB", ts("2018-12-23"), d(1000), d(1000), "O"),
-    (102, "Ahmed Patel", "Mumbai", "BR3", "SB", ts("2018-12-27"), d(2000), d(2000), "O"),
-    (103, "Ramesh Jogi", "Hyd", "BR2", "LA", ts("2019-01-01"), d(4000), d(2000), "O"),
-    (104, "Nita Sahu", "Pune", "BR4", "FD", ts("2019-01-11"), d(9000), d(9000), "C"),
-    (105, "Venu G", "Chennai", "BR5", "SB", ts("2019-01-15"), d(10000), d(10000), "I"),
+    (101, "Mira Holm", "12 Pier Road", "H01", "CA", ts("2023-03-01"), d(1500), d(1500), "O"),
+    (102, "Jonas Weber", "4 Hill View", "H02", "CA", ts("2023-03-05"), d(800), d(800), "O"),
+    (103, "Ada Kovacs", "9 Mill Lane", "H03", "MG", ts("2023-04-10"), d(6000), d(5500), "O"),
+    (104, "Luis Ortega", "Pier 7", "H04", "TD", ts("2023-05-02"), d(12000), d(12000), "C"),
+    (105, "Nora Lind", "Lakeside 3", "H05", "CA", ts("2023-06-20"), d(300), d(300), "I"),
 ]
 TXNS = [
-    (1, ts("2019-01-12"), 101, "BR1", "CD", None, None, d(1000), 1),
-    (2, ts("2019-01-12"), 102, "BR3", "CD", None, None, d(4000), 3),
-    (3, ts("2019-01-15"), 102, "BR3", "CW", None, None, d(2000), 4),
-    (4, ts("2019-02-01"), 101, "BR1", "CD", None, None, d(5000), 6),
-    (5, ts("2019-02-10"), 103, "BR2", "COD", 2354, ts("2019-02-07"), d(500), 4),
+    (1, ts("2023-07-03"), 101, "H01", "CD", None, None, d(900), 1),
+    (2, ts("2023-07-03"), 102, "H02", "CD", None, None, d(2500), 3),
+    (3, ts("2023-07-08"), 102, "H02", "CW", None, None, d(2000), 4),
+    (4, ts("2023-08-01"), 101, "H01", "CW", None, None, d(400), 2),
+    (5, ts("2023-08-15"), 103, "H03", "COD", 7781, ts("2023-08-11"), d(1300), 4),
 ]
 EDGE_ACCOUNTS = [
-    (106, "Amit Patel", "navi MUMBAI", "BR1", "SB", ts("2019-01-20"), d(9000), d(9000), "I"),
-    (107, "No Balance", "Goa", "BR1", "RD", ts("2019-01-20"), None, None, "O"),
+    (106, "Mira Holm", "old PIER house", "H01", "CA", ts("2023-06-21"), d(4500), d(4500), "I"),
+    (107, "Blank Balance", "Harbour", "H01", "YS", ts("2023-06-22"), None, None, "O"),
 ]
 EDGE_TXNS = [
-    (6, ts("2019-02-01 00:00:00"), 101, "BR1", "CW", None, None, d(200), 1),
-    (7, ts("2019-12-31 09:30:00"), 101, "BR1", "CW", None, None, d(30000), 1),
-    (8, ts("2019-02-01 12:00:00"), 106, "BR1", "COD", None, None, d(100), 1),
-    (9, ts("2019-03-01 00:00:00"), 102, "BR6", "CD", None, None, d(700), 1),
-    (10, ts("2019-03-02 00:00:00"), 102, "BR6", "CW", None, None, d(700), 1),
+    (6, ts("2023-08-01 00:00:00"), 101, "H01", "CW", None, None, d(100), 1),
+    (7, ts("2023-12-30 10:15:00"), 101, "H01", "CW", None, None, d(20000), 1),
+    (8, ts("2023-08-01 12:00:00"), 106, "H01", "COD", None, None, d(50), 1),
+    (9, ts("2023-09-01 00:00:00"), 102, "H06", "CD", None, None, d(350), 1),
+    (10, ts("2023-09-02 00:00:00"), 102, "H06", "CW", None, None, d(350), 1),
 ]
 
 
@@ -118,5 +102,5 @@ def edge_bank(spark, **overrides) -> Bank:
     return make_bank(spark, **kwargs)
 
 
-def request(rid: int, src: int, dst: int, amount, user=1, brid="BR1"):
+def request(rid: int, src: int, dst: int, amount, user=1, brid="H01"):
     return (rid, ts("2025-06-01 12:00:00"), src, dst, d(amount), user, brid)

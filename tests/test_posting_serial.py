@@ -112,4 +112,4 @@ def test_adjustments_null_delta_makes_balance_null(spark):
     assert {r["acid"]: r["cbalance"] for r in balances.collect()}[101] is None
     assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(3, "unknown_account")]
     plain = {r["acid"]: r["cbalance"] for r in posting.adjust_balances(bank).collect()}
-    assert plain[101] is None and plain[102] == Decimal("2000.00")
+    assert plain[101] is None and plain[102] == Decimal("800.00")

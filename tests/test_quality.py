@@ -22,13 +22,13 @@ def test_clean_sample_has_no_violations(spark):
 def test_each_planted_violation_is_reported(spark):
     accounts = ACCOUNTS + [
         # A repeated key, an orphan branch, a NULL name, an unknown status and a 41-character name.
-        (105, "Venu Copy", "Chennai", "BR5", "SB", ts("2019-01-15"), d(1), d(1), "I"),
-        (108, "Orphan", "X", "BRZ", "SB", ts("2019-01-15"), d(1), d(1), "O"),
-        (109, None, "X", "BR1", "SB", ts("2019-01-15"), d(1), d(1), "O"),
-        (110, "Odd Status", "X", "BR1", "SB", ts("2019-01-15"), d(1), d(1), "x"),
-        (111, "N" * 41, "X", "BR1", "SB", ts("2019-01-15"), d(1), d(1), " o "),
+        (105, "Second Copy", "Lakeside 3", "H05", "CA", ts("2023-06-20"), d(1), d(1), "I"),
+        (108, "Orphan", "X", "HZZ", "CA", ts("2023-06-20"), d(1), d(1), "O"),
+        (109, None, "X", "H01", "CA", ts("2023-06-20"), d(1), d(1), "O"),
+        (110, "Odd Status", "X", "H01", "CA", ts("2023-06-20"), d(1), d(1), "x"),
+        (111, "N" * 41, "X", "H01", "CA", ts("2023-06-20"), d(1), d(1), " o "),
     ]
-    branches = BRANCHES + [("BR0", "No Region", "Nowhere", None)]
+    branches = BRANCHES + [("H00", "No Region", "Nowhere", None)]
     txns = TXNS + [TXNS[0]]  # delivered twice
     bank = seed_bank(spark, account=accounts, branch=branches, txn=txns)
     assert found(quality.check_primary_keys(bank)) == [

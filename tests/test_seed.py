@@ -1,7 +1,8 @@
-"""Golden results on the sample database, before and after the demo transfer."""
+"""Results worked out by hand on a small made-up bank, before and after one transfer."""
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerwise import schema as S
 from ledgerwise.operators import fraud, lookups, posting, reports
+from ledgerwise.plans.posting import run_posting
+from ledgerwise.sources.bank import load_bank
+from ledgerwise.sources.snapshot import save_bank, work_dir
 
 from .fixtures import ACCOUNTS, BRANCHES, TXNS, d, edge_bank, request, seed_bank, ts
 
@@ -24,8 +28,8 @@ def seed(spark):
 
 @pytest.fixture(scope="module")
 def seed_posted(spark):
-    """The sample database after moving 5000 from 101 to 102 without the guard."""
-    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, 5000)])
+    """The bank after moving 2600 from 101 to 102 without the guard."""
+    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, 2600)])
     p = posting.post_transfers(bank, posted_at="2025-06-01 12:00:00")
     return bank.with_tables(account=p.account, txn=bank.txn.unionByName(p.legs))
 
@@ -33,31 +37,30 @@ def seed_posted(spark):
 def test_accounts_per_branch(seed):
     got = dict(rows(reports.accounts_per_branch(seed), "branch_name", "total_accounts"))
     assert got == {
-        "Goa": 1, "Hyd": 1, "Delhi": 1, "Mumbai": 1, "Nagpur": 1,
-        "Raipur": 0, "Kolkata": 0, "Chennai": 0, "Trichy": 0,
+        "Harbour": 1, "Mill Lane": 1, "Old Town": 1, "Station": 1, "Airport": 1, "Market": 0,
     }
 
 
 def test_balance_per_product(seed):
     got = dict(rows(reports.balance_per_product(seed), "product_name", "total_product_balance"))
-    assert got == {"Savings Bank": d(13000), "Loan Account": d(4000), "Fixed Deposit": d(9000)}
+    assert got == {"Current": d(2600), "Mortgage": d(6000), "Term Deposit": d(12000)}
 
 
 def test_top_branches_breaks_ties_by_name(seed, seed_posted):
     got = [tuple(r) for r in reports.top_branches_by_volume(seed).collect()]
-    assert got == [("Delhi", d(6000)), ("Goa", d(6000)), ("Hyd", d(500))]
+    assert got == [("Mill Lane", d(4500)), ("Harbour", d(1300)), ("Old Town", d(1300))]
     got = [tuple(r) for r in reports.top_branches_by_volume(seed_posted).collect()]
-    assert got == [("Goa", d(16000)), ("Delhi", d(6000)), ("Hyd", d(500))]
+    assert got == [("Harbour", d(6500)), ("Mill Lane", d(4500)), ("Old Town", d(1300))]
 
 
 def test_deposits_by_region_uses_transaction_branch(seed):
     got = dict(rows(reports.deposits_by_region(seed), "region_name", "total_deposits"))
-    assert got == {"West": d(6000), "North": d(4000)}
+    assert got == {"Coast": d(900), "Hills": d(2500)}
 
 
 def test_running_balance_cheques_add_nothing(seed):
     got = rows(reports.running_balance(seed), "tno", "running_balance")
-    assert got == [(1, d(1000)), (2, d(4000)), (3, d(2000)), (4, d(6000)), (5, d(0))]
+    assert got == [(1, d(900)), (2, d(2500)), (3, d(500)), (4, d(500)), (5, d(0))]
 
 
 def test_branch_performance_both_modes(seed):
@@ -66,19 +69,19 @@ def test_branch_performance_both_modes(seed):
             r["branch_name"]: (r["total_transactions"], r["total_volume"], r["active_customers"])
             for r in reports.branch_performance(seed, fanout).collect()
         }
-        assert got["Goa"] == (2, d(6000), 1)
-        assert got["Delhi"] == (2, d(6000), 1)
-        assert got["Hyd"] == (1, d(500), 1)
-        assert got["Mumbai"] == (0, None, 1)
-        assert got["Trichy"] == (0, None, 0)
+        assert got["Harbour"] == (2, d(1300), 1)
+        assert got["Mill Lane"] == (2, d(4500), 1)
+        assert got["Old Town"] == (1, d(1300), 1)
+        assert got["Station"] == (0, None, 1)
+        assert got["Market"] == (0, None, 0)
 
 
 def test_branch_ranking_null_volumes_tie_last(seed, seed_posted):
     got = dict(rows(reports.branch_ranking(seed), "branch_name", "performance_rank"))
-    assert (got["Goa"], got["Delhi"], got["Hyd"]) == (1, 1, 3)
-    assert {got[b] for b in ("Mumbai", "Nagpur", "Raipur", "Kolkata", "Chennai", "Trichy")} == {4}
+    assert (got["Mill Lane"], got["Harbour"], got["Old Town"]) == (1, 2, 2)
+    assert {got[b] for b in ("Station", "Airport", "Market")} == {4}
     got = dict(rows(reports.branch_ranking(seed_posted), "branch_name", "performance_rank"))
-    assert (got["Goa"], got["Delhi"], got["Hyd"]) == (1, 2, 3)
+    assert (got["Harbour"], got["Mill Lane"], got["Old Town"]) == (1, 2, 3)
 
 
 def test_branch_report(seed):
@@ -87,13 +90,13 @@ def test_branch_report(seed):
         "total_txn_count", "total_deposits", "total_withdrawals",
     )
     got = {r["branch_name"]: tuple(r[c] for c in cols) for r in reports.branch_report(seed).collect()}
-    assert got["Goa"] == (1, 1, d(6000), 2, d(6000), d(0))
-    assert got["Delhi"] == (1, 1, d(6000), 2, d(4000), d(2000))
-    assert got["Hyd"] == (1, 1, d(500), 1, d(0), d(0))
-    assert got["Mumbai"] == (1, 0, None, 0, d(0), d(0))
-    assert got["Trichy"] == (0, 0, None, 0, d(0), d(0))
+    assert got["Harbour"] == (1, 1, d(1300), 2, d(900), d(400))
+    assert got["Mill Lane"] == (1, 1, d(4500), 2, d(2500), d(2000))
+    assert got["Old Town"] == (1, 1, d(1300), 1, d(0), d(0))
+    assert got["Station"] == (1, 0, None, 0, d(0), d(0))
+    assert got["Market"] == (0, 0, None, 0, d(0), d(0))
     fan = {r["branch_name"]: r["active_accounts"] for r in reports.branch_report(seed, True).collect()}
-    assert (fan["Goa"], fan["Delhi"]) == (2, 2)
+    assert (fan["Harbour"], fan["Mill Lane"]) == (2, 2)
 
 
 def test_empty_screens_on_seed(seed):
@@ -105,25 +108,25 @@ def test_empty_screens_on_seed(seed):
     flags = fraud.txn_spike_flags(seed).collect()
     assert {r["security_status"] for r in flags} == {S.SPIKE_NORMAL}
     assert sorted({(r["acid"], r["avg_account_txn"]) for r in flags}) == [
-        (101, 3000.0), (102, 3000.0), (103, 500.0)
+        (101, 650.0), (102, 2250.0), (103, 1300.0)
     ]
 
 
 def test_after_demo_transfer(seed_posted):
     bal = dict(rows(seed_posted.account.select("acid", "cbalance"), "acid", "cbalance"))
-    assert (bal[101], bal[102]) == (d(-4000), d(7000))
+    assert (bal[101], bal[102]) == (d(-1100), d(3400))
     assert rows(fraud.high_frequency_accounts(seed_posted), "acid", "txn_count") == [(101, 3), (102, 3)]
     assert rows(fraud.large_withdrawals(seed_posted), "name", "txn_amount", "branch_name") == [
-        ("Amit Patel", d(5000), "Goa")
+        ("Mira Holm", d(2600), "Harbour")
     ]
     rep = {r["branch_name"]: r for r in reports.branch_report(seed_posted).collect()}
-    goa = rep["Goa"]
-    assert (goa["total_txn_volume"], goa["total_txn_count"]) == (d(16000), 4)
-    assert (goa["total_deposits"], goa["total_withdrawals"]) == (d(11000), d(5000))
+    harbour = rep["Harbour"]
+    assert (harbour["total_txn_volume"], harbour["total_txn_count"]) == (d(6500), 4)
+    assert (harbour["total_deposits"], harbour["total_withdrawals"]) == (d(3500), d(3000))
     fan = {r["branch_name"]: r["active_accounts"] for r in reports.branch_report(seed_posted, True).collect()}
-    assert (fan["Goa"], fan["Delhi"]) == (4, 2)
+    assert (fan["Harbour"], fan["Mill Lane"]) == (4, 2)
     legs = rows(seed_posted.txn.where(F.col("tno") > 5), "tno", "acid", "txn_type", "brid")
-    assert legs == [(6, 101, "CW", "BR1"), (7, 102, "CD", "BR1")]
+    assert legs == [(6, 101, "CW", "H01"), (7, 102, "CD", "H01")]
 
 
 # --- the edge fixture -------------------------------------------------------------
@@ -137,99 +140,98 @@ def edge(spark):
 def test_edge_reports(edge):
     got = dict(rows(reports.balance_per_product(edge), "product_name", "total_product_balance"))
     assert got == {
-        "Savings Bank": d(22000), "Loan Account": d(4000),
-        "Fixed Deposit": d(9000), "Recurring Deposit": None,
+        "Current": d(7100), "Mortgage": d(6000), "Term Deposit": d(12000), "Youth Savings": None,
     }
     assert rows(reports.accounts_above_branch_avg(edge), "acid", "cbalance", "brid") == [
-        (106, d(9000), "BR1")
+        (106, d(4500), "H01")
     ]
     got = dict(rows(reports.deposits_by_region(edge), "region_name", "total_deposits"))
-    assert got == {"West": d(6000), "North": d(4000), "East": d(700)}
+    assert got == {"Coast": d(900), "Hills": d(2500), "Plain": d(350)}
     assert rows(reports.frequent_customers(edge), "acid", "transaction_count") == [(101, 4), (102, 4)]
 
 
 def test_edge_running_balance_ties_share_the_total(edge):
     got = rows(reports.running_balance(edge).where("acid = 101"), "tno", "running_balance")
-    assert got == [(1, d(1000)), (4, d(5800)), (6, d(5800)), (7, d(-24200))]
+    assert got == [(1, d(900)), (4, d(400)), (6, d(400)), (7, d(-19600))]
 
 
 def test_edge_top_txn_keeps_ties(edge):
     got = rows(reports.top_txn_per_branch(edge), "branch_name", "tno", "max_txn_amount")
     assert got == [
-        ("Delhi", 2, d(4000)), ("Goa", 7, d(30000)), ("Hyd", 5, d(500)),
-        ("Raipur", 9, d(700)), ("Raipur", 10, d(700)),
+        ("Harbour", 7, d(20000)), ("Market", 9, d(350)), ("Market", 10, d(350)),
+        ("Mill Lane", 2, d(2500)), ("Old Town", 5, d(1300)),
     ]
 
 
 def test_edge_branch_views(edge):
     perf = {r["branch_name"]: tuple(r)[2:] for r in reports.branch_performance(edge).collect()}
     fan = {r["branch_name"]: tuple(r)[2:] for r in reports.branch_performance(edge, True).collect()}
-    assert perf["Goa"] == (5, d(36300), 3) and fan["Goa"] == (15, d(108900), 3)
-    assert perf["Raipur"] == fan["Raipur"] == (2, d(1400), 0)
+    assert perf["Harbour"] == (5, d(21450), 3) and fan["Harbour"] == (15, d(64350), 3)
+    assert perf["Market"] == fan["Market"] == (2, d(700), 0)
     cols = (
         "total_accounts", "active_accounts", "total_txn_volume",
         "total_txn_count", "total_deposits", "total_withdrawals",
     )
     rep = {r["branch_name"]: tuple(r[c] for c in cols) for r in reports.branch_report(edge).collect()}
     frep = {r["branch_name"]: tuple(r[c] for c in cols) for r in reports.branch_report(edge, True).collect()}
-    assert rep["Goa"] == (3, 2, d(36300), 5, d(6000), d(30200))
-    assert frep["Goa"] == (3, 10, d(108900), 15, d(18000), d(90600))
+    assert rep["Harbour"] == (3, 2, d(21450), 5, d(900), d(20500))
+    assert frep["Harbour"] == (3, 10, d(64350), 15, d(2700), d(61500))
 
 
 def test_edge_lookups(edge):
-    got = rows(lookups.account_history_between(edge, 101, "2019-01-01", "2019-12-31"), "tno")
+    got = rows(lookups.account_history_between(edge, 101, "2023-07-01", "2023-12-30"), "tno")
     assert got == [(1,), (4,), (6,)]  # a date-only end bound is midnight
-    assert rows(lookups.customer_names_at_branch(edge, "br1 "), "name") == [("Amit Patel",)]
-    assert rows(lookups.accounts_used_at_branch(edge, "BR1"), "acid", "name") == [
-        (101, "Amit Patel"), (106, "Amit Patel")
+    assert rows(lookups.customer_names_at_branch(edge, "h01 "), "name") == [("Mira Holm",)]
+    assert rows(lookups.accounts_used_at_branch(edge, "H01"), "acid", "name") == [
+        (101, "Mira Holm"), (106, "Mira Holm")
     ]
-    assert rows(lookups.accounts_by_address(edge, "%Mumbai%"), "name") == [
-        ("Ahmed Patel",), ("Amit Patel",)
+    assert rows(lookups.accounts_by_address(edge, "%Pier%"), "name") == [
+        ("Luis Ortega",), ("Mira Holm",), ("Mira Holm",)
     ]
 
 
 def test_edge_screens(edge):
     assert rows(fraud.large_withdrawals(edge), "name", "txn_amount", "branch_name") == [
-        ("Amit Patel", d(30000), "Goa")
+        ("Mira Holm", d(20000), "Harbour")
     ]
     spikes = fraud.branch_daily_spikes(edge).collect()
     assert [(r["branch_name"], str(r["txn_date"]), r["daily_total"], r["avg_daily_total"]) for r in spikes] == [
-        ("Goa", "2019-12-31", d(30000), 12100.0)
+        ("Harbour", "2023-12-30", d(20000), 7150.0)
     ]
     flagged = {
         r["tno"]: r["avg_account_txn"]
         for r in fraud.txn_spike_flags(edge).collect()
         if r["security_status"] == S.SPIKE_FLAG
     }
-    assert flagged == {7: 9050.0, 2: 1850.0}
+    assert flagged == {7: 5350.0}
 
 
 def test_namesake_branches_merge_by_name_only_where_grouped_by_name(spark):
-    branches = [("BR1", "Goa", "Goa", 4), ("BRX", "Goa", "Old Goa", 4)] + [
-        b for b in BRANCHES if b[0] != "BR1"
+    branches = [("H01", "Harbour", "1 Quay Street", 1), ("H0X", "Harbour", "2 Quay Street", 1)] + [
+        b for b in BRANCHES if b[0] != "H01"
     ]
     txns = TXNS + [
-        (6, ts("2019-03-01"), 102, "BRX", "CD", None, None, d(100), 1)
+        (6, ts("2023-09-01"), 102, "H0X", "CD", None, None, d(100), 1)
     ]
     bank = seed_bank(spark, branch=branches, txn=txns)
     names = rows(reports.accounts_per_branch(bank), "branch_name")
-    assert names.count(("Goa",)) == 1
+    assert names.count(("Harbour",)) == 1
     rep = {r["branch_name"]: r["total_txn_volume"] for r in reports.branch_report(bank).collect()}
-    assert rep["Goa"] == d(6100)
-    perf = rows(reports.branch_performance(bank).where("branch_name = 'Goa'"), "brid", "total_volume")
-    assert perf == [("BR1", d(6000)), ("BRX", d(100))]
+    assert rep["Harbour"] == d(1400)
+    perf = rows(reports.branch_performance(bank).where("branch_name = 'Harbour'"), "brid", "total_volume")
+    assert perf == [("H01", d(1300)), ("H0X", d(100))]
 
 
-# --- guarded posting on the sample database --------------------------------------
+# --- guarded posting on the small bank -------------------------------------------
 
 
 def test_guarded_transfers_follow_request_order(spark):
     reqs = [
-        request(1, 101, 102, 5000),
-        request(2, 101, 102, 1000),
-        request(3, 102, 103, 3000),
+        request(1, 101, 102, 2600),
+        request(2, 101, 102, 1500),
+        request(3, 102, 103, 2000),
         request(4, 103, 999, 10),
-        request(5, 104, 105, 100),
+        request(5, 104, 105, 50),
         request(6, 101, 101, 1),
         request(7, 103, 101, None),
     ]
@@ -241,8 +243,8 @@ def test_guarded_transfers_follow_request_order(spark):
         5: None, 6: "insufficient_funds", 7: "null_amount",
     }
     bal = dict(rows(p.account, "acid", "cbalance"))
-    assert [bal[a] for a in (101, 102, 103, 104, 105)] == [d(0), d(0), d(7000), d(8900), d(10100)]
-    assert sum(bal.values()) == d(26000)
+    assert [bal[a] for a in (101, 102, 103, 104, 105)] == [d(0), d(300), d(8000), d(11950), d(350)]
+    assert sum(bal.values()) == d(20600)
     assert rows(p.legs, "tno", "acid", "txn_type") == [
         (6, 101, "CW"), (7, 102, "CD"), (8, 102, "CW"), (9, 103, "CD"), (10, 104, "CW"), (11, 105, "CD")
     ]
@@ -257,17 +259,17 @@ def test_guard_refuses_a_credit_that_leaves_the_account_negative(spark, seed_pos
 
 
 def test_guarded_adjustment_refuses_an_overdraft(spark):
-    bank = seed_bank(spark, balance_adjustment=[(1, 101, d(-10000)), (2, 101, d(-1000))])
+    bank = seed_bank(spark, balance_adjustment=[(1, 101, d(-2000)), (2, 101, d(-1500))])
     balances, rejected = posting.adjust_balances_guarded(bank)
     assert dict(rows(balances, "acid", "cbalance"))[101] == d(0)
     assert rows(rejected, "seq", "reason") == [(1, "insufficient_funds")]
 
 
 def test_negative_balance_violations_report_and_raise(spark):
-    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, 5000)])
+    bank = seed_bank(spark, transfer_request=[request(1, 101, 102, 2600)])
     got = posting.negative_balance_violations(bank).collect()
     assert [(r["acid"], r["old_cbalance"], r["new_cbalance"], r["sqlstate"]) for r in got] == [
-        (101, d(1000), d(-4000), "45000")
+        (101, d(1500), d(-1100), "45000")
     ]
     with pytest.raises(Exception, match="Insufficient Funds"):
         posting.negative_balance_violations(bank, on_violation="raise").collect()
@@ -279,3 +281,28 @@ def test_overflowing_balance_fails_the_batch(spark):
     bank = bank.with_tables(account=spark.createDataFrame(big, S.SCHEMAS[S.ACCOUNT]))
     with pytest.raises(Exception):
         posting.post_transfers(bank).account.collect()
+
+
+def test_long_runs_of_adjustments_on_one_account_match_a_serial_model(spark):
+    rnd = random.Random(3)
+    deltas = [d(rnd.randint(-900, 880)) for _ in range(5000)]
+    bank = seed_bank(spark, balance_adjustment=[(i, 101, x) for i, x in enumerate(deltas)])
+    balance, refused = d(1500), []
+    for i, x in enumerate(deltas):
+        if balance + x >= 0:
+            balance += x
+        else:
+            refused.append((i, "insufficient_funds"))
+    balances, rejected = posting.adjust_balances_guarded(bank)
+    assert dict(rows(balances, "acid", "cbalance"))[101] == balance
+    assert rows(rejected, "seq", "reason") == refused
+
+
+def test_posting_a_posted_snapshot_again_adds_nothing(spark):
+    source, first, second = (work_dir(spark, "posted") for _ in range(3))
+    save_bank(spark, seed_bank(spark, transfer_request=[request(1, 101, 102, 100)]), source)
+    run_posting(spark, load_bank(spark, source), first, True, source_path=source)
+    run_posting(spark, load_bank(spark, first), second, True, source_path=first)
+    assert [load_bank(spark, p).txn.count() for p in (source, first, second)] == [5, 7, 7]
+    # A URI names the same snapshot.
+    assert load_bank(spark, f"file://{first}").transfer_request.count() == 1

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.skew import (
     group_totals,
-    hot_keys,
-    join_unique,
     previous_time,
     running_totals,
 )
@@ -54,23 +52,6 @@ def test_group_totals_equal_a_whole_partition_window(rows):
     assert collect(got, "tno", "s") == collect(expected, "tno", "s")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("hot_rows", [0, 20, 10**9])
-def test_join_unique_equals_a_plain_join(spark, rows, how, hot_rows):
-    dim = spark.createDataFrame([(a, f"name{a}") for a in range(1, 30)], "acid long, name string")
-    expected = rows.join(dim, "acid", how)
-    got = join_unique(rows, dim, "acid", how, hot_rows=hot_rows)
-    cols = expected.columns
-    assert collect(got.select(*cols), *cols) == collect(expected, *cols)
-
-
-def test_hot_keys_are_bounded_by_count_over_threshold(rows):
-    n = rows.count()
-    for threshold in (10, 50, 200):
-        assert hot_keys(rows, "acid", threshold).count() <= n // threshold
-    assert collect(hot_keys(rows, "acid", 200), "acid") == [(1,)]
-
-
 @pytest.mark.parametrize("hours", [1, 5, 1000])
 def test_previous_time_equals_a_brute_force_lag(spark, rows, hours):
     odd = spark.createDataFrame(

@@ -96,17 +96,14 @@ def test_running_balance_revises_rows_after_a_late_one(spark, feeds, bank):
     assert_same_rows(got.collect(), reports.running_balance(bank).collect(), "running")
 
 
-def test_running_balance_over_the_shuffle_path_and_an_all_copies_file(
-    spark, feeds, bank, monkeypatch
-):
-    monkeypatch.setattr(stream, "BROADCAST_ACCOUNTS", 0)
+def test_running_balance_with_an_all_copies_file(spark, feeds, bank):
     src = os.path.join(out_dir(), "feed")
     files = sorted(os.listdir(os.path.join(feeds, "ledger")))
     tables = [pq.read_table(os.path.join(feeds, "ledger", f)) for f in files]
     # The last file re-delivers rows already seen, so its batch is empty after de-duplication.
     _write_feed(src, tables + [tables[0].slice(0, 10)])
     got = stream.stream_running_balance(spark, src, out_dir(), max_files=1)
-    assert_same_rows(got.collect(), reports.running_balance(bank).collect(), "running, shuffle path")
+    assert_same_rows(got.collect(), reports.running_balance(bank).collect(), "running, all copies")
 
 
 def test_daily_totals_and_counts(spark, feeds, bank):
