@@ -95,7 +95,16 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("draw")
     )
-    drawn = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
+    texts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(texts)
+    if not languages:
+        return None
+    if len(languages) > MOST_LANGUAGES:
+        raise ValueError(f"{len(languages)} languages; a mask holds {MOST_LANGUAGES}")
+    # Draw about twice the sample where the texts are read, so that no more is shuffled.
+    share = F.element_at(F.create_map(*[F.lit(x) for k, n in texts.items() for x in (k, 2.0 * SAMPLE_TEXTS / n)]), F.col("lang"))
+    near = rows.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
+    drawn = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     drawn = drawn.where(F.col("n") <= SAMPLE_TEXTS)
 
     low = np.uint64((1 << 24) - 1)
@@ -124,12 +133,6 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     )
     frequent = counted.withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     model = frequent.where(F.col("r") <= MODEL_NGRAMS).select("lang", "gram").toPandas()
-    texts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(texts)
-    if not languages:
-        return None
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a mask holds {MOST_LANGUAGES}")
     slots = np.zeros(max(1024, SLOTS_PER_NGRAM * len(model)), np.uint64)
     bits = np.uint64(1) << model["lang"].map(languages.index).to_numpy().astype(np.uint64)
     for place in _places(model["gram"].to_numpy().astype(np.int64).view(np.uint64), len(slots)):
