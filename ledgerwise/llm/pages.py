@@ -242,7 +242,10 @@ def fit(pages: list[str]) -> ContentModel:
 def sample_labelled(pages: DataFrame, column: str = "html", key: str = "page_id") -> list[str]:
     """Up to SAMPLE_PAGES pages whose markup names the article, drawn by a hash of their key."""
     named = pages.where(F.col(column).rlike("(?i)<(article|main)[ >]"))
-    drawn = named.select(F.col(column).alias("html"), F.xxhash64(key).alias("draw")).orderBy("draw").limit(SAMPLE_PAGES)
+    # Every task would send its own SAMPLE_PAGES pages to be merged; draw about twice the sample overall instead.
+    share = 2_000_000 * SAMPLE_PAGES / max(1, named.count())
+    draws = named.select(F.col(column).alias("html"), F.xxhash64(key).alias("draw"))
+    drawn = draws.where(F.pmod("draw", F.lit(1_000_000)) < share).orderBy("draw").limit(SAMPLE_PAGES)
     return [r.html for r in drawn.collect()]
 
 
