@@ -164,10 +164,11 @@ def groups(items: DataFrame) -> DataFrame:
         return _groups(items, scratch).checkpoint()
 
 
-def _regions(entries: DataFrame) -> DataFrame:
+def _regions(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The entries whose shingle other points of a possible length are entered under too."""
     repeated = entries.groupBy("token").agg(F.min("point").alias("lo"), F.max("point").alias("hi")).where("lo < hi").select("token")
-    shared = entries.join(repeated, "token").distinct()
+    # Few entries are left, so they are stored: both uses below would shuffle all entries again.
+    shared = scratch.store(entries.join(repeated, "token").distinct())
     # Linked sets differ in size by a factor of 100 / SIMILARITY at most, so by one band.
     banded = shared.withColumn("band", F.floor(F.log(100 / SIMILARITY, F.col("n"))))
     near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
@@ -180,7 +181,7 @@ def _groups(items: DataFrame, scratch: Scratch) -> DataFrame:
     placed = scratch.store(_points(items))
     points = placed.where("n > 0").groupBy("point").agg(F.min("key").alias("first"))
     entries = placed.select("point", "n", F.posexplode("prefix").alias("i", "token"))
-    regions = scratch.store(_regions(entries))
+    regions = scratch.store(_regions(entries, scratch))
     wanted = regions.select("point").distinct().join(points, "point")
     texts = scratch.store(items.join(wanted, items["key"] == wanted["first"]).select("point", "text"))
 
