@@ -13,8 +13,8 @@ finds every link that matters for the groups without comparing all pairs:
    listed.
 3. The remaining pairs of a region are compared directly, but only between different groups
    and inside the windows that the triangle inequality leaves: linked points differ by at
-   most ``1 - SIMILARITY`` in their distance to the pivot. Length and position of the shared
-   shingle rule out most of the rest.
+   most ``1 - SIMILARITY`` in their distance to the pivot. Length, position and number of the
+   shingles that both are entered under rule out most of the rest before texts are sent.
 
 Only shingles more frequent than one in ``COMMON`` are known as common, so at most that many
 reach the tasks; among the others, rarity is by hash. Any order gives the same links.
@@ -144,10 +144,23 @@ def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long, na long, nb long, shared long")
 
 
+def _like_sizes(n: Column, m: Column) -> Column:
+    return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+
+
+def _entered_together(n: Column, m: Column, entered: Column) -> Column:
+    """Whether sets of sizes n and m can be linked if both are entered under that many shingles.
+
+    Of the set whose entries end first in the order of rarity, only the rest can be shared beyond them.
+    """
+    beyond = F.ceil(SIMILARITY * F.greatest(n, m) / 100) - 1
+    return (100 + SIMILARITY) * (entered + beyond) >= SIMILARITY * (n + m)
+
+
 def _possible(n: Column, m: Column, i: Column, j: Column) -> Column:
     """Whether sets of sizes n and m can be linked if their first common shingle is at i and j."""
     needed = SIMILARITY * (n + m)
-    return (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & ((100 + SIMILARITY) * F.least(n - i, m - j) >= needed)
+    return _like_sizes(n, m) & ((100 + SIMILARITY) * F.least(n - i, m - j) >= needed)
 
 
 def _linked() -> Column:
@@ -213,10 +226,14 @@ def _groups(items: DataFrame, scratch: Scratch) -> DataFrame:
     x, y = left.alias("x"), left.alias("y")
     window = F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= (100 - SIMILARITY) / 100 + 1e-9, F.lit(True))
     rest = x.join(y, F.col("x.token") == F.col("y.token")).where(
-        (F.col("x.point") < F.col("y.point")) & (F.col("x.group") != F.col("y.group")) & window
-        & _possible(F.col("x.n"), F.col("y.n"), F.col("x.i"), F.col("y.i"))
+        (F.col("x.point") < F.col("y.point")) & (F.col("x.group") != F.col("y.group")) & window & _like_sizes(F.col("x.n"), F.col("y.n"))
+    )
+    rest = (
+        rest.groupBy(F.col("x.point").alias("a"), F.col("y.point").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
+        .agg(F.min("x.i").alias("i"), F.min("y.i").alias("j"), F.count(F.lit(1)).alias("entered"))
+        .where(_possible(F.col("na"), F.col("nb"), F.col("i"), F.col("j")) & _entered_together(F.col("na"), F.col("nb"), F.col("entered")))
+        .select("a", "b", "na", "nb")
     )
-    rest = rest.select(F.col("x.point").alias("a"), F.col("y.point").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).distinct()
     links = links.unionAll(_distances(rest, texts).where(_linked()).select("a", "b"))
 
     component = connected_components(links)
