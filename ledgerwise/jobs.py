@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schema as S
-from .operators import approx, fraud, learned, lookups, posting, quality, reports
-from .plans import ingest, scorecard, views
+from .operators import accuracy, approx, cohorts, fraud, learned, lookups, networks, posting, quality, reports
+from .plans import close, ingest, scorecard, views
 from .plans import posting as posting_plan
 from .streaming import ledger as stream
 from .sources.bank import load_bank, branches
@@ -144,6 +144,10 @@ def account_statement_by_month(spark: SparkSession, path: str) -> DataFrame:
     return reports.account_statement_by_month(load_bank(spark, path))
 
 
+def account_activity_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return cohorts.account_activity_cohorts(load_bank(spark, path))
+
+
 # --- fraud screens ------------------------------------------------------------
 
 
@@ -189,6 +193,14 @@ def dormant_reactivations(spark: SparkSession, path: str) -> DataFrame:
     return fraud.dormant_reactivations(load_bank(spark, path))
 
 
+def fraud_screen_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    return accuracy.fraud_screen_accuracy(load_bank(spark, path))
+
+
+def linked_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return networks.linked_accounts(load_bank(spark, path))
+
+
 def branch_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return scorecard.write_branch_scorecard(
         spark, load_bank(spark, path), work_dir(spark, "branch_scorecard")
@@ -352,6 +364,10 @@ def rejected_adjustments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(table_path(out, "adjustment_rejected"))
 
 
+def day_end_close(spark: SparkSession, path: str) -> DataFrame:
+    return close.branch_day_report(spark, close.close_day(spark, path, work_dir(spark, "day_end"), POSTED_AT))
+
+
 def negative_balance_violations(spark: SparkSession, path: str) -> DataFrame:
     return posting.negative_balance_violations(load_bank(spark, path))
 

@@ -9,7 +9,7 @@ property and model tests instead.
 
 from __future__ import annotations
 
-from .operators import fraud_sql, lookups_sql, posting_sql, quality_sql, reports_sql
+from .operators import accuracy, cohorts, fraud_sql, lookups_sql, posting_sql, quality_sql, reports_sql
 
 
 def oracle_queries() -> dict[str, str]:
@@ -41,6 +41,8 @@ def oracle_queries() -> dict[str, str]:
         "balance_reconciliation": reports_sql.BALANCE_RECONCILIATION_SQL,
         "cross_branch_activity": reports_sql.CROSS_BRANCH_ACTIVITY_SQL,
         "account_statement_by_month": reports_sql.ACCOUNT_STATEMENT_BY_MONTH_SQL,
+        "account_activity_cohorts": cohorts.ACCOUNT_ACTIVITY_COHORTS_SQL,
+        "fraud_screen_accuracy": accuracy.FRAUD_SCREEN_ACCURACY_SQL,
         "high_frequency_accounts": fraud_sql.HIGH_FREQUENCY_ACCOUNTS_SQL,
         "large_withdrawals": fraud_sql.LARGE_WITHDRAWALS_SQL,
         "branch_daily_spikes": fraud_sql.BRANCH_DAILY_SPIKES_SQL,
