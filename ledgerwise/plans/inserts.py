@@ -79,8 +79,8 @@ def append_txns(spark: SparkSession, bank: Bank, batch: DataFrame, order: str, o
     columns = S.SCHEMAS[S.TXN].names
     rows = _typed(batch.drop("tno").withColumn("_order", F.col(order)), S.TXN, ("_order",))
     judged = _judged(bank, S.TXN, rows, []).select(*columns, "_order", "rules").checkpoint()
-    last = bank.txn.agg(F.coalesce(F.max("tno"), F.lit(0))).scalar()
-    good = assign_ids(judged.where(F.size("rules") == 0), "_order").withColumn("tno", last + F.col("k"))
+    last = bank.txn.agg(F.max("tno")).first()[0] or 0
+    good = assign_ids(judged.where(F.size("rules") == 0), "_order").withColumn("tno", F.lit(last) + F.col("k"))
     tables = bank.tables() | {
         S.TXN: ledger(bank).select(columns).unionByName(good.select(columns)),
         refused_name(S.TXN): judged.where(F.size("rules") > 0).drop("tno").withColumnRenamed("_order", "batch_row"),
