@@ -43,15 +43,22 @@ class FMIndex:
     """A text of word codes that is searched backwards. Code 0 separates stretches."""
 
     def __init__(self, codes: np.ndarray, depth: int):
-        """``depth``: the longest pattern searched; suffixes are sorted by that many words."""
-        rank, reach = codes.astype(np.int64), 1
-        while reach <= depth:
+        """``depth``: the words of a pattern, two or more; suffixes are sorted by at least that many."""
+        rank, half = codes.astype(np.int64), 1
+        while True:
             ahead = np.zeros(len(rank), np.int64)
-            ahead[:-reach] = rank[reach:]
-            rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + ahead, return_inverse=True)[1]
-            reach *= 2
-        self.suffixes = np.argsort(rank, kind="stable")
-        self.size = len(codes)
+            ahead[:-half] = rank[half:]
+            pair = rank * (int(rank.max(initial=0)) + 1) + ahead
+            if 2 * half >= depth:
+                break
+            rank, half = np.unique(pair, return_inverse=True)[1], 2 * half
+        self.depth = depth
+        self.suffixes = np.argsort(pair)
+        # Rows whose first depth - 1 words are equal: where they open and close.
+        begins = np.stack((rank[self.suffixes], rank[np.minimum(self.suffixes + depth - 1 - half, len(rank) - 1)]))
+        opens = np.flatnonzero(np.append(True, (begins[:, 1:] != begins[:, :-1]).any(axis=0)))
+        many = np.diff(np.append(opens, len(codes)))
+        self.opens, self.closes = np.repeat(opens, many), np.repeat(opens + many, many)
         symbols = int(codes.max(initial=0)) + 1
         self.before = np.append(0, np.cumsum(np.bincount(codes, minlength=symbols)))
         last = codes[self.suffixes - 1]
@@ -79,25 +86,33 @@ class FMIndex:
         ones = counts[word] + np.bitwise_count(packed[word] & mask)
         return np.where((symbol >> bit) & 1 == 1, zeros + ones, at - ones)
 
-    def extend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Move interval borders to the patterns with ``symbol`` put in front."""
-        down = at
+    def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The intervals of the patterns with ``symbol`` put in front."""
         for level in self.levels:
-            down = self._down(level, symbol, down)
-        return self.before[symbol] + down - self.first[symbol]
+            low, high = self._down(level, symbol, low), self._down(level, symbol, high)
+        shift = self.before[symbol] - self.first[symbol]
+        return low + shift, high + shift
 
-    def search(self, codes: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of suffixes that begin with each pattern codes[start:start + length].
+    def search(self, codes: np.ndarray, place: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The interval of suffixes that begin with each window of the stretches at ``place``, end to end.
 
-        The patterns must occur. One that has a single occurrence left is not followed further.
+        A stretch's last window is searched word by word. Each one before it drops its last word
+        from that interval and puts one word in front. The windows must occur in the index.
         """
-        low, high = np.zeros(len(start), np.int64), np.full(len(start), self.size)
-        follow = np.arange(len(start))
-        for i in reversed(range(length)):
-            symbol = codes[start[follow] + i]
-            low[follow] = self.extend(symbol, low[follow])
-            high[follow] = self.extend(symbol, high[follow])
-            follow = follow[high[follow] - low[follow] > 1]
+        begin = np.cumsum(windows) - windows
+        low, high = np.zeros((2, int(windows.sum())), np.int64)
+        some = np.flatnonzero(windows)
+        begin, at = begin[some], place[some] + windows[some] - 1
+        slot = begin + windows[some] - 1
+        last = codes[at + self.depth - 1]
+        lo, hi = self.before[last], self.before[last + 1]
+        for i in reversed(range(self.depth - 1)):
+            lo, hi = self.extend(codes[at + i], lo, hi)
+        while len(slot):
+            low[slot], high[slot] = lo, hi
+            more = slot > begin
+            begin, slot, at = begin[more], slot[more] - 1, at[more] - 1
+            lo, hi = self.extend(codes[at], self.opens[lo[more]], self.closes[hi[more] - 1])
         return low, high
 
 
@@ -117,8 +132,7 @@ def first_documents(stretches: pa.Array, docs: np.ndarray) -> tuple[np.ndarray,
     owner = np.repeat(docs, n + 1)
     index = FMIndex(codes, WINDOW)
     windows = np.maximum(n - WINDOW + 1, 0)
-    start = flat_ranges(place, windows)
-    low, high = index.search(codes, start, WINDOW)
+    low, high = index.search(codes, place, windows)
     out = np.repeat(docs, windows)
     shared = np.flatnonzero(high - low > 1)
     if len(shared):
