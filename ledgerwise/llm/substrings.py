@@ -148,7 +148,7 @@ def first_documents(stretches: pa.Array, docs: np.ndarray) -> tuple[np.ndarray,
 def _anchored(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: the anchor's hash, the first window and the number of windows."""
     phrase, at = w.windows(PHRASE)
-    _, start = w.windows(WINDOW)
+    start = w.starts(WINDOW)
     if not len(start):
         return np.zeros(0, np.uint64), start, start
     by_word = np.full(len(w.hashes), np.iinfo(np.uint64).max, np.uint64)

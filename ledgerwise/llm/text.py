@@ -66,16 +66,21 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def starts(self, n: int) -> np.ndarray:
+        """The positions where the n-word windows inside one text start."""
+        last = np.repeat(self.first[1:], np.diff(self.first))
+        return np.flatnonzero(np.arange(len(self.hashes)) + n <= last)
+
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all n-word windows inside one text, and the positions where they start."""
-        if len(self.hashes) < n:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        starts = self.starts(n)
+        if not len(starts):
+            return np.zeros(0, np.uint64), starts
         size = len(self.hashes) - n + 1
         out = np.zeros(size, np.uint64)
         for i in range(n):
-            out = out * np.uint64(_BASE) + self.hashes[i : i + size]
-        last = np.repeat(self.first[1:], np.diff(self.first))
-        starts = np.flatnonzero(np.arange(size) + n <= last[:size])
+            out *= np.uint64(_BASE)
+            out += self.hashes[i : i + size]
         return mixed(out[starts]), starts
 
 
