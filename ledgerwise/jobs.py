@@ -295,18 +295,20 @@ def publish_bank_views(spark: SparkSession, path: str) -> DataFrame:
 
 
 # --- posting ------------------------------------------------------------------
+# A run writes a snapshot into a fresh folder of spark.checkpoint.dir, or into
+# ``out``: a finished run found there is read, not posted again.
 
 
-def _posted(spark: SparkSession, path: str, guarded: bool) -> str:
+def _posted(spark: SparkSession, path: str, guarded: bool, out: str | None) -> str:
     bank = load_bank(spark, path)
     name = "guarded_posting" if guarded else "posting"
     return posting_plan.run_posting(
-        spark, bank, work_dir(spark, name), guarded, POSTED_AT, source_path=path
+        spark, bank, out or work_dir(spark, name), guarded, POSTED_AT, source_path=path
     )
 
 
-def post_transfers(spark: SparkSession, path: str) -> DataFrame:
-    out = _posted(spark, path, guarded=False)
+def post_transfers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = _posted(spark, path, guarded=False, out=out)
     return posting_plan.posted_accounts(spark, out).select("acid", "cbalance", "ubalance")
 
 
@@ -318,18 +320,18 @@ def rejected_transfers(spark: SparkSession, path: str) -> DataFrame:
     return posting.rejected_transfers(load_bank(spark, path))
 
 
-def post_transfers_guarded(spark: SparkSession, path: str) -> DataFrame:
-    out = _posted(spark, path, guarded=True)
+def post_transfers_guarded(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = _posted(spark, path, guarded=True, out=out)
     return posting_plan.posted_accounts(spark, out).select("acid", "cbalance", "ubalance")
 
 
-def post_transfers_guarded_ledger(spark: SparkSession, path: str) -> DataFrame:
-    out = _posted(spark, path, guarded=True)
+def post_transfers_guarded_ledger(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = _posted(spark, path, guarded=True, out=out)
     return posting_plan.posted_legs(spark, out)
 
 
-def guarded_transfer_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    out = _posted(spark, path, guarded=True)
+def guarded_transfer_outcomes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = _posted(spark, path, guarded=True, out=out)
     return posting_plan.posted_outcomes(spark, out)
 
 
@@ -417,42 +419,43 @@ def customer_segments_learned(spark: SparkSession, path: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------
 # Each stream reads the stored table as its feed and runs until it has caught
-# up; its sinks and checkpoint live in a fresh folder of spark.checkpoint.dir.
+# up; its sinks and checkpoint live in a fresh folder of spark.checkpoint.dir,
+# or in ``out``, where a stopped stream goes on from what it has done.
 
 
-def stream_ledger_ingest(spark: SparkSession, path: str) -> DataFrame:
-    return stream.stream_ledger_ingest(spark, path, work_dir(spark, "stream_ingest"))
+def stream_ledger_ingest(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return stream.stream_ledger_ingest(spark, path, out or work_dir(spark, "stream_ingest"))
 
 
-def stream_running_balance(spark: SparkSession, path: str) -> DataFrame:
-    return stream.stream_running_balance(spark, path, work_dir(spark, "stream_running"))
+def stream_running_balance(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return stream.stream_running_balance(spark, path, out or work_dir(spark, "stream_running"))
 
 
-def stream_branch_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    return stream.stream_branch_daily_totals(spark, path, work_dir(spark, "stream_days"))
+def stream_branch_daily_totals(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return stream.stream_branch_daily_totals(spark, path, out or work_dir(spark, "stream_days"))
 
 
-def stream_large_withdrawal_alerts(spark: SparkSession, path: str) -> DataFrame:
+def stream_large_withdrawal_alerts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return stream.stream_large_withdrawal_alerts(
-        spark, load_bank(spark, path), path, work_dir(spark, "stream_alerts")
+        spark, load_bank(spark, path), path, out or work_dir(spark, "stream_alerts")
     )
 
 
-def stream_account_txn_counts(spark: SparkSession, path: str) -> DataFrame:
-    return stream.stream_account_txn_counts(spark, path, work_dir(spark, "stream_counts"))
+def stream_account_txn_counts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return stream.stream_account_txn_counts(spark, path, out or work_dir(spark, "stream_counts"))
 
 
-def stream_transfer_posting(spark: SparkSession, path: str) -> DataFrame:
+def stream_transfer_posting(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return stream.stream_transfer_posting(
-        spark, load_bank(spark, path), path, work_dir(spark, "stream_posting"), POSTED_AT
+        spark, load_bank(spark, path), path, out or work_dir(spark, "stream_posting"), POSTED_AT
     )
 
 
-def stream_spike_flags(spark: SparkSession, path: str) -> DataFrame:
-    return stream.stream_spike_flags(spark, path, work_dir(spark, "stream_flags"))
+def stream_spike_flags(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return stream.stream_spike_flags(spark, path, out or work_dir(spark, "stream_flags"))
 
 
-def stream_branch_report(spark: SparkSession, path: str) -> DataFrame:
+def stream_branch_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return stream.stream_branch_report(
-        spark, load_bank(spark, path), path, work_dir(spark, "stream_report")
+        spark, load_bank(spark, path), path, out or work_dir(spark, "stream_report")
     )
