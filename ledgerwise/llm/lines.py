@@ -5,8 +5,8 @@ rare shingles first, with prefix, length and position filters and an exact check
 Jaccard similarity. Of each group of similar lines the first in the corpus stays, by
 document key and line number, and the later ones go.
 
-Defined results: lines with fewer than ``MIN_WORDS`` words (headings, list items, blank
-lines) are never removed; a NULL text stays NULL; a document without a key keeps all its
+Defined results: a line of fewer than five words matches only the same words, in any case;
+blank lines are never removed; a NULL text stays NULL; a document without a key keeps all its
 lines; repeated rows with one key lose the same lines; an empty table gives an empty result.
 """
 
@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.similar import groups
 
-MIN_WORDS = 5
-_LONG_ENOUGH = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){%d}[^\x20\x09-\x0D]" % (MIN_WORDS - 1)
+_HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def later_matches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document with such lines, the numbers (from 0) of the ``lines`` that repeat an earlier one."""
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
-    long = lines.where(F.col("text").rlike(_LONG_ENOUGH)).select(F.struct("doc", "line").alias("key"), "text")
-    later = groups(long).where("key <> group")
+    worded = lines.where(F.col("text").rlike(_HAS_WORD)).select(F.struct("doc", "line").alias("key"), "text")
+    later = groups(worded).where("key <> group")
     return later.groupBy(F.col("key.doc").alias("doc")).agg(F.collect_set("key.line").alias("lines"))
 
 

@@ -103,7 +103,7 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, none):
 def test_later_matching_lines_go(docs, texts):
     sets = {
         (i, n): shingle_set(line)
-        for i, t in texts.items() for n, line in enumerate((t or "").split("\n")) if len(WORD.findall(line)) >= lines.MIN_WORDS
+        for i, t in texts.items() for n, line in enumerate((t or "").split("\n"))
     }
     later = {k for k, g in linked_groups(sets).items() if k != g}
     want = {
@@ -112,6 +112,13 @@ def test_later_matching_lines_go(docs, texts):
     assert by_id(lines.remove_later_matches(docs), "text") == {i: (t,) for i, t in want.items()}
 
 
+def test_short_lines_go_when_repeated(spark):
+    # Made up for this test.
+    rows = [(1, "News\nAll rights reserved.\n\nOne line."), (2, "all  rights reserved.\n\nAll rights\nNews"), (3, "News")]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_id(lines.remove_later_matches(data), "text", "removed_lines") == {1: (rows[0][1], 0), 2: ("\nAll rights", 2), 3: ("", 1)}
+
+
 @pytest.mark.parametrize("hot", [1, 5000])
 def test_passages_of_earlier_documents_go(docs, texts, monkeypatch, hot):
     monkeypatch.setattr(substrings, "HOT", hot)
