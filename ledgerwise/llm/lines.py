@@ -2,8 +2,8 @@
 
 Lines are compared as sets of five-word shingles by the similarity join of ``similar``:
 rare shingles first, with prefix, length and position filters and an exact check of the
-Jaccard similarity. Of each group of similar lines the first in the corpus stays, by
-document key and line number, and the later ones go.
+Jaccard similarity. A line goes if a line before it in the corpus, by document key and line
+number, is that similar to it, whether or not the earlier one stays.
 
 Defined results: a line of fewer than five words matches only the same words, in any case;
 blank lines are never removed; a NULL text stays NULL; a document without a key keeps all its
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.similar import groups
+from ledgerwise.llm.similar import repeats
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -24,8 +24,7 @@ def later_matches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     """Per document with such lines, the numbers (from 0) of the ``lines`` that repeat an earlier one."""
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
     worded = lines.where(F.col("text").rlike(_HAS_WORD)).select(F.struct("doc", "line").alias("key"), "text")
-    later = groups(worded).where("key <> group")
-    return later.groupBy(F.col("key.doc").alias("doc")).agg(F.collect_set("key.line").alias("lines"))
+    return repeats(worded).groupBy(F.col("key.doc").alias("doc")).agg(F.collect_set("key.line").alias("lines"))
 
 
 def remove_later_matches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -16,6 +16,10 @@ finds every link that matters for the groups without comparing all pairs:
    most ``1 - SIMILARITY`` in their distance to the pivot. Length, position and number of the
    shingles that both are entered under rule out most of the rest before texts are sent.
 
+``repeats`` asks less: which texts are linked to an earlier one. It uses the same regions, but
+compares their points with the most copied ones first. Only points without an earlier link by
+then are compared with all earlier points of their regions.
+
 Only shingles more frequent than one in ``COMMON`` are known as common, so at most that many
 reach the tasks; among the others, rarity is by hash. Any order gives the same links.
 
@@ -29,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.components import connected_components
@@ -42,6 +46,8 @@ SHINGLE = 5
 SIMILARITY = 80
 COMMON = 1 << 20
 PIVOT_ROUNDS = 3
+#: Points of each region that all later ones are compared with first.
+LEADS = 4
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,6 +183,13 @@ def groups(items: DataFrame) -> DataFrame:
         return _groups(items, scratch).checkpoint()
 
 
+def repeats(items: DataFrame) -> DataFrame:
+    """The ``key`` of each item that is linked to an item with a smaller key; ``items`` as for ``groups``."""
+    spark = items.sparkSession
+    with Scratch(spark, work_dir(spark, "similar")) as scratch:
+        return _repeats(items, scratch).checkpoint()
+
+
 def _regions(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The entries whose shingle other points of a possible length are entered under too."""
     repeated = entries.groupBy("token").agg(F.min("point").alias("lo"), F.max("point").alias("hi")).where("lo < hi").select("token")
@@ -190,14 +203,47 @@ def _regions(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return banded.join(possible, ["token", "band"]).drop("band")
 
 
-def _groups(items: DataFrame, scratch: Scratch) -> DataFrame:
+def _placed(items: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The items' points, each point's first key and number of copies, the regions, and the texts of their points."""
     placed = scratch.store(_points(items))
-    points = placed.where("n > 0").groupBy("point").agg(F.min("key").alias("first"))
+    points = placed.where("n > 0").groupBy("point").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
     entries = placed.select("point", "n", F.posexplode("prefix").alias("i", "token"))
     regions = scratch.store(_regions(entries, scratch))
     wanted = regions.select("point").distinct().join(points, "point")
-    texts = scratch.store(items.join(wanted, items["key"] == wanted["first"]).select("point", "text"))
+    texts = scratch.store(items.join(wanted, items["key"] == wanted["first"]).select("point", "first", "copies", "text"))
+    return placed, points, regions, texts
+
+
+def _repeats(items: DataFrame, scratch: Scratch) -> DataFrame:
+    placed, points, regions, texts = _placed(items, scratch)
+    regions = scratch.store(regions.join(texts.select("point", "first", "copies").distinct(), "point"))
+    order = Window.partitionBy("token").orderBy(F.desc("copies"), "first")
+    leads = regions.withColumn("lead", F.row_number().over(order)).where(F.col("lead") <= LEADS)
+    x, y = regions.alias("x"), leads.alias("y")
+    later = (F.col("x.token") == F.col("y.token")) & (F.col("x.first") > F.col("y.first"))
+    ends = [F.col("x.point").alias("a"), F.col("y.point").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")]
+    near = x.join(y, later).where(_possible(F.col("x.n"), F.col("y.n"), F.col("x.i"), F.col("y.i"))).select(*ends)
+    measured = scratch.store(_distances(near.distinct(), texts))
+    linked = measured.where(_linked()).select(F.col("a").alias("point")).distinct()
+
+    # In smaller regions all points are leads, so all pairs have been compared.
+    wide = regions.groupBy("token").count().where(F.col("count") > LEADS).select("token")
+    left = regions.join(wide, "token", "left_semi").select("point").distinct().join(linked, "point", "left_anti")
+    x, y = regions.join(left, "point", "left_semi").alias("x"), regions.alias("y")
+    rest = (
+        x.join(y, later).where(_like_sizes(F.col("x.n"), F.col("y.n"))).groupBy(*ends)
+        .agg(F.min("x.i").alias("i"), F.min("y.i").alias("j"), F.count(F.lit(1)).alias("entered"))
+        .where(_possible(F.col("na"), F.col("nb"), F.col("i"), F.col("j")) & _entered_together(F.col("na"), F.col("nb"), F.col("entered")))
+        .join(measured, ["a", "b"], "left_anti").select("a", "b", "na", "nb")
+    )
+    linked = linked.unionAll(_distances(rest, texts).where(_linked()).select("a")).distinct().withColumn("linked", F.lit(True))
 
+    found = points.join(linked, "point", "left").where("copies > 1 or linked")
+    return placed.join(found, "point").where("linked or key > first").select("key")
+
+
+def _groups(items: DataFrame, scratch: Scratch) -> DataFrame:
+    placed, points, regions, texts = _placed(items, scratch)
     links = None
     grouped = regions.withColumn("group", F.col("point"))
     for turn in range(PIVOT_ROUNDS):

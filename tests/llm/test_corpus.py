@@ -100,18 +100,36 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, none):
     assert similar.groups(none.select(F.col("doc_id").alias("key"), "text")).count() == 0
 
 
-def test_later_matching_lines_go(docs, texts):
+def linked_to_earlier(sets: dict) -> set:
+    """The keys whose set is linked to that of a smaller key, by comparing all pairs."""
+    keys = sorted(k for k in sets if sets[k])
+    return {a for i, a in enumerate(keys) if any(100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for b in keys[:i])}
+
+
+@pytest.mark.parametrize("leads", [1, 4])
+def test_later_matching_lines_go(docs, texts, monkeypatch, leads):
+    monkeypatch.setattr(similar, "LEADS", leads)
     sets = {
         (i, n): shingle_set(line)
         for i, t in texts.items() for n, line in enumerate((t or "").split("\n"))
     }
-    later = {k for k, g in linked_groups(sets).items() if k != g}
+    later = linked_to_earlier(sets)
     want = {
         i: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in later) for i, t in texts.items()
     }
     assert by_id(lines.remove_later_matches(docs), "text") == {i: (t,) for i, t in want.items()}
 
 
+def test_lines_stay_if_only_a_later_one_is_similar(spark):
+    word = [f"w{i}" for i in range(40)]
+    # The first two are unlike, but the third is similar to both; then a chain whose ends are unlike.
+    rows = [(1, word[:9]), (2, word[1:10]), (3, word[:10]), *[(i, word[20 - i : 40 - i]) for i in (4, 8, 6, 5, 7, 12)]]
+    data = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    later = linked_to_earlier({i: shingle_set(" ".join(w)) for i, w in rows})
+    assert 2 not in later and 3 in later
+    assert {i for i, (n,) in by_id(lines.remove_later_matches(data), "removed_lines").items() if n} == later
+
+
 def test_short_lines_go_when_repeated(spark):
     # Made up for this test.
     rows = [(1, "News\nAll rights reserved.\n\nOne line."), (2, "all  rights reserved.\n\nAll rights\nNews"), (3, "News")]
