@@ -35,7 +35,9 @@ SAMPLE_PAGES = 1000
 
 #: Elements whose text is never shown as prose.
 HIDDEN = frozenset("head script style noscript template svg iframe object select button textarea canvas".split())
-_RAW = frozenset("script style noscript template svg iframe textarea title".split())
+#: Elements that are skipped. Those of the first kind hold markup, the others end at the next closing tag of theirs, whatever is before it.
+_SKIPPED = frozenset(["svg", "template"])
+_RAW = {t: re.compile(rf"</{t}(?:[\s/][^>]*)?>", re.I) for t in "script style noscript iframe textarea title".split()}
 
 #: Elements that continue the text around them.
 INLINE = frozenset(
@@ -114,10 +116,18 @@ def parse(page: str) -> Tree:
         run.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
-        tag = m[2]
+    at = 0
+    while at < len(page):
+        m = _TOKEN.match(page, at)
+        at = m.end()
+        tag = (m[2] or "").lower()
+        if tag in _RAW:
+            if not m[1] and not m[3].endswith("/"):
+                end = _RAW[tag].search(page, at)
+                at = end.end() if end else len(page)
+            continue
         if skip_to:
-            if tag and m[1] and tag.lower() == skip_to:
+            if m[1] and tag == skip_to:
                 skip_to = None
             continue
         if not tag:
@@ -127,8 +137,7 @@ def parse(page: str) -> Tree:
                 if in_link:
                     linked += len(token)
             continue
-        tag = tag.lower()
-        if tag in _RAW:
+        if tag in _SKIPPED:
             skip_to = None if m[1] or m[3].endswith("/") else tag
         elif tag in INLINE:
             if tag == "a":

@@ -226,3 +226,18 @@ def test_the_article_is_found_without_boilerplate(spark):
         assert model.extract(page) == "A & B\nFirst text goes on\nOk."
     table = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "<nav>x</nav>")], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in pages.extract(table, learned).collect()} == {1: learned.extract(page), 2: "", 3: ""}
+
+
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        "<script>for(i=0;i<n;i++)s+=i;</script>",
+        "<SCRIPT>if(a<b)c='</p>'</Script >",
+        "<style>/* <b */</style>",
+        "<template><script>i<n</script><!-- </template> --></template>",
+        "<svg><title>a<b</title></svg>",
+    ],
+)
+def test_text_after_scripts_is_kept(hidden):
+    assert [t for t in pages.parse(f"<p>One</p>{hidden}<p>Two</p>").text if t] == ["One", "Two"]
+    assert [t for t in pages.parse(f"<p>One</p>{hidden[:-3]}").text if t] == ["One"]
