@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerwise.llm import decontaminate, language, lines, pages, pieces, quality, shards, similar, substrings, tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +107,13 @@ def linked_to_earlier(sets: dict) -> set:
     return {a for i, a in enumerate(keys) if any(100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for b in keys[:i])}
 
 
+def test_a_repeated_row_stays_once(spark):
+    # Made up for this test.
+    rows = [(1, "one two three"), (1, "one two three"), (2, "four"), (3, "four"), (None, "five"), (None, "five")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, "five"), (0, "five"), (1, "one two three"), (2, "four")]
+
+
 @pytest.mark.parametrize("leads", [1, 4])
 def test_later_matching_lines_go(docs, texts, monkeypatch, leads):
     monkeypatch.setattr(similar, "LEADS", leads)
