@@ -1,7 +1,7 @@
 """Language identification with n-gram filters that hold a bit per language.
 
-The model is one bit-sliced Bloom filter: each slot is a 64-bit mask with a bit per
-language, and the AND of an n-gram's slots is the set of all languages that contain it. A
+The model is one bit-sliced Bloom filter: each slot is a mask with a bit per language, in as
+many 64-bit words as the languages need, and the AND of an n-gram's slots is the set of all languages that contain it. A
 text is decided by counting, per language, the n-grams whose mask has its bit, less those
 that the filter's false positives would explain.
 
@@ -33,7 +33,7 @@ SAMPLE_TEXTS = 1500
 MODEL_NGRAMS = 60_000
 SLOTS_PER_NGRAM = 8
 HASHES = 3
-MOST_LANGUAGES = 64
+WORD_BITS = 64
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, bool)
@@ -55,7 +55,7 @@ def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class LanguageFilter:
-    """The fitted filter: languages by bit, the slots, and each language's false-positive rate."""
+    """The fitted filter: languages by bit, the slots (a row per word of their masks), and each language's false-positive rate."""
 
     languages: list[str]
     slots: np.ndarray
@@ -63,10 +63,10 @@ class LanguageFilter:
     default: int
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
-        """Per n-gram, the bits of all languages that contain it."""
+        """Per n-gram, the bits of all languages that contain it, with a row per word of the masks."""
         out = None
-        for place in _places(grams, len(self.slots)):
-            out = self.slots[place] if out is None else out & self.slots[place]
+        for place in _places(grams, self.slots.shape[1]):
+            out = self.slots[:, place] if out is None else out & self.slots[:, place]
         return out
 
     def predict(self, data: np.ndarray, bounds: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -77,13 +77,19 @@ class LanguageFilter:
         masks = self.masks(grams)
         hits = np.zeros((len(self.languages), n))
         for i, rate in enumerate(self.false_rate):
-            found = np.bincount(doc[(masks >> np.uint64(i)) & np.uint64(1) == 1], minlength=n)
+            found = np.bincount(doc[_has(masks, i)], minlength=n)
             hits[i] = np.maximum(found - rate * total, 0) / max(1 - rate, 1e-9)
         best = np.where(hits.max(axis=0) > 0, hits.argmax(axis=0), self.default)
         score = np.minimum(hits[best, np.arange(n)] / np.maximum(total, 1), 1.0)
         return [self.languages[b] for b in best], score
 
 
+def _has(masks: np.ndarray, language: int) -> np.ndarray:
+    """Which masks have the language's bit."""
+    word, bit = divmod(language, WORD_BITS)
+    return (masks[word] >> np.uint64(bit)) & np.uint64(1) == 1
+
+
 def _places(grams: np.ndarray, slots: int) -> Iterator[np.ndarray]:
     h = mixed(grams + np.uint64(1))
     for i in range(HASHES):
@@ -99,8 +105,6 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     languages = sorted(texts)
     if not languages:
         return None
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a mask holds {MOST_LANGUAGES}")
     # Draw about twice the sample where the texts are read, so that no more is shuffled.
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in texts.items() for x in (k, 2.0 * SAMPLE_TEXTS / n)]), F.col("lang"))
     near = rows.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
@@ -133,11 +137,13 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     )
     frequent = counted.withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     model = frequent.where(F.col("r") <= MODEL_NGRAMS).select("lang", "gram").toPandas()
-    slots = np.zeros(max(1024, SLOTS_PER_NGRAM * len(model)), np.uint64)
-    bits = np.uint64(1) << model["lang"].map(languages.index).to_numpy().astype(np.uint64)
-    for place in _places(model["gram"].to_numpy().astype(np.int64).view(np.uint64), len(slots)):
-        np.bitwise_or.at(slots, place, bits)
-    share = np.array([np.mean((slots >> np.uint64(i)) & np.uint64(1) == 1) for i in range(len(languages))])
+    slots = np.zeros((-(-len(languages) // WORD_BITS), max(1024, SLOTS_PER_NGRAM * len(model))), np.uint64)
+    number = {x: i for i, x in enumerate(languages)}
+    word, bit = np.divmod(model["lang"].map(number).to_numpy().astype(np.int64), WORD_BITS)
+    bits = np.uint64(1) << bit.astype(np.uint64)
+    for place in _places(model["gram"].to_numpy().astype(np.int64).view(np.uint64), slots.shape[1]):
+        np.bitwise_or.at(slots, (word, place.astype(np.int64)), bits)
+    share = np.array([np.mean(_has(slots, i)) for i in range(len(languages))])
     return LanguageFilter(languages, slots, share**HASHES, languages.index(max(languages, key=lambda x: texts[x])))
 
 

@@ -212,6 +212,15 @@ def test_languages_of_held_out_texts(spark, none):
     assert language.fit(none) is None and set(by_id(language.predict(odd, None), "lang_pred").values()) == {("und",)}
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    rnd = random.Random(3)
+    # Made-up languages, each with words of its own.
+    words = {f"l{i:03}": ["".join(rnd.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(12)] for i in range(130)}
+    rows = [(4 * i + k, " ".join(rnd.sample(w, 10)), x) for i, (x, w) in enumerate(words.items()) for k in range(4)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert by_id(language.predict(data, language.fit(data)), "lang_pred") == {i: (x,) for i, _, x in rows}
+
+
 def test_shards_hold_like_bytes_and_gapless_slots(spark, none):
     rnd = random.Random(2)
     rows = [(i, "x" * rnd.randint(0, 400) if i % 3 else "copy " * 40, rnd.choice(["en", None])) for i in range(3000)]
