@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import decontaminate, language, lines, pages, pieces, quality, shards, similar, substrings, tokens
+from ledgerwise.llm import alignment, decontaminate, language, lines, pages, pieces, quality, search, shards, similar, substrings, tokens, toxicity
+from ledgerwise.sources.snapshot import work_dir
 
 POLICY = "2025-prose"
 SHARDS = 40
@@ -105,3 +106,26 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     table = _table(spark, folder, "pages")
     found = pages.extract(table, pages.fit(pages.sample_labelled(table)))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, to carry token-level data from one to the other."""
+    aligned = alignment.align(_table(spark, folder, "documents"), alignment.read_tokenizers(), work_dir(spark, "alignment"))
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where its answers may come from."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from four fifths of the labelled documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
