@@ -1,7 +1,7 @@
 """Aligning the tokens of two tokenizers over the same texts.
 
-A is a byte-level BPE model of the ``tokenizers`` library, B a SentencePiece model with byte
-fallback. Both encode a text with a space before it. Byte offsets where a token of A and one of
+A is a byte-level BPE model, stored as the ``tokenizers`` library does, B a SentencePiece model with
+byte fallback. Both encode a text with a space before it. Byte offsets where a token of A and one of
 B both end cut the tokens into groups, and the last tokens of a group are linked.
 
 The aligner walks the two arrays of end offsets along a diagonal: while tokens match one to
@@ -11,24 +11,26 @@ and its lengths give the new shift.
 
 Neither tokenizer merges across a space that follows a visible character, so texts are cut there
 and each distinct chunk is encoded and aligned once per task. The table of chunks is emptied when
-it is full, and long chunks are never kept.
+it is full, by number or by characters.
 
 Of two linked tokens, one's bytes end with the other's. The vocabularies therefore bound the
 pairs that can ever be linked (``link_table``), and with them the corpus-wide counts that the
 driver and the tasks hold, whatever the size of the corpus.
 
-Defined results: a text has no tokens if it is NULL or empty, or if the bytes of A's or B's tokens
-are not those of the text with its space, as when it holds the white-space marker of SentencePiece.
+Defined results: a text has no tokens if it is NULL or empty, or if the bytes of its tokens are not
+those of the text with its space. A always keeps them, but B loses white-space markers in a text.
 Strings of special tokens are plain text. Repeated rows are aligned and counted one by one;
 further columns are ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +40,18 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.pieces import MARK
 from ledgerwise.llm.text import flat_ranges
 
-TABLE_CHUNKS = 400_000
-LONG_CHUNK = 200
+TABLE_CHUNKS = 250_000
+TABLE_CHARACTERS = 8_000_000
 ROWS = 256
 BYTE_MODEL_FILE = "byte_bpe_50k.json"
 
 #: Before a space whose predecessor is visible: not white space, a marker or a character of no width.
-_CUT = re.compile(f"(?<=[^\\s{MARK}\\u180e\\u200b\\ufeff])(?= )")
-_RUNS = re.compile(f"[\\s{MARK}\\u180e\\u200b\\ufeff] ")
+_MARKS = f"{MARK}\u180e\u200b\ufeff"
+_CUT = re.compile(f"(?<=[^\\s{_MARKS}])(?= )")
+_RUNS = re.compile(f"[\\s{_MARKS}] ")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
+#: How byte-level BPE cuts a text before it merges: endings, words, numbers, signs and white space.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
@@ -92,15 +97,17 @@ class TokenizerPair:
     def load(self):
         """Both tokenizers, and the bytes of each of their ids."""
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        a, b = Tokenizer.from_str(self.byte_model), sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
-        a.encode_special_tokens = True
-        byte = _byte_characters()
-        bytes_a = [b""] * a.get_vocab_size()
-        for token, i in a.get_vocab(with_added_tokens=False).items():
-            bytes_a[i] = bytes(byte[c] for c in token)
+        import tiktoken
+
+        model, byte = json.loads(self.byte_model)["model"], _byte_characters()
+        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        vocabulary = sorted(model["vocab"], key=model["vocab"].get)
+        known = vocabulary[: len(byte) + len(merged)]
+        if known[len(byte) :] != merged or any(model["vocab"][t] != i for i, t in enumerate(known)):
+            raise ValueError("the byte-level model's ids are not in the order of its merges")
+        bytes_a = [bytes(byte[c] for c in token) for token in known]
+        a = tiktoken.Encoding("A", pat_str=_WORDS, mergeable_ranks={t: i for i, t in enumerate(bytes_a)}, special_tokens={})
+        b = sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
         pieces = [b.id_to_piece(i) for i in range(len(b))]
         raw = [_BYTE_PIECE.fullmatch(p) if b.is_byte(i) else None for i, p in enumerate(pieces)]
         bytes_b = [bytes([int(r[1], 16)]) if r else p.replace(MARK, " ").encode() for r, p in zip(raw, pieces)]
@@ -139,12 +146,16 @@ class ChunkTable:
         self.capacity = capacity
         self.a, self.b, self.bytes_a, self.bytes_b = pair.load()
         self.length_a, self.length_b = (np.array([len(t) for t in x]) for x in (self.bytes_a, self.bytes_b))
+        # Each id as text, with the sign that follows it inside a group or at its end.
+        signs = ((self.bytes_a, ","), (self.bytes_a, "|"), (self.bytes_b, ","), (self.bytes_b, ";"))
+        self.text = np.array([f"{i}{sign}" for known, sign in signs for i in range(len(known))], object)
         self.marker = self.b.piece_to_id(MARK)
         self.pairs = links
         self.clear()
 
     def clear(self) -> None:
         self.row: dict[str, int] = {}
+        self.characters = 0
         self.groups: list[str] = []
         #: Per chunk: tokens of A, tokens of B, groups, and whether either tokenizer changes its bytes.
         self.sizes = np.zeros((0, 4), np.int64)
@@ -156,42 +167,59 @@ class ChunkTable:
         new = [c for c in chunks if c not in self.row]
         if not new:
             return
-        ids_a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        # End to end, chunks give the same tokens as alone, but for those that end in white space.
+        late = {c for c in new if c[-1].isspace() or c[-1] in _MARKS}
+        new = [c for c in new if c not in late] + list(late)
+        closed = len(new) - len(late)
+        flat_a = np.concatenate([self.a.encode_to_numpy(c, disallowed_special=()) for c in ("".join(new[:closed]), *new[closed:])]).astype(np.int64)
+        raw = list(map(str.encode, new))
+        n_a = np.diff(np.searchsorted(self.length_a[flat_a].cumsum(), np.cumsum(list(map(len, raw)))), prepend=-1)
         # The library puts a marker before every text; the chunk's own first space gives way to it.
         ids_b = [i or [self.marker] for i in self.b.encode([c[1:] for c in new], num_threads=1)]
-        changed = np.array([
-            any(b"".join(map(known.__getitem__, ids)) != c for ids, known in ((a, self.bytes_a), (b, self.bytes_b)))
-            for c, a, b in zip(map(str.encode, new), ids_a, ids_b)
-        ])
-        for i in np.flatnonzero(changed):
-            ids_a[i], ids_b[i] = [], []
-        flat_a, flat_b = (np.array([i for ids in x for i in ids], np.int64) for x in (ids_a, ids_b))
+        n_b = np.fromiter(map(len, ids_b), np.int64, len(new))
+        flat_b = np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
+        changed = self._changed(raw, flat_b, n_b)
+        if changed.any():
+            flat_a, flat_b = flat_a[~np.repeat(changed, n_a)], flat_b[~np.repeat(changed, n_b)]
+            n_a, n_b = np.where(changed, 0, n_a), np.where(changed, 0, n_b)
         runs = common_ends(self.length_a[flat_a].cumsum().tolist(), self.length_b[flat_b].cumsum().tolist())
         i, j, n = np.array(runs, np.int64).reshape(-1, 3).T
         end_a, end_b = flat_ranges(i, n), flat_ranges(j, n)
 
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(new)) for x in (ids_a, ids_b))
         last = np.searchsorted(end_a, n_a.cumsum())
-        sizes = np.column_stack((n_a, n_b, np.diff(last, prepend=0), changed))
         links = np.searchsorted(self.pairs, flat_a[end_a] * len(self.bytes_b) + flat_b[end_b])
-        texts_a, texts_b = list(map(str, flat_a.tolist())), list(map(str, flat_b.tolist()))
-        stops_a, stops_b = (end_a + 1).tolist(), (end_b + 1).tolist()
-        groups = [
-            ",".join(texts_a[p:q]) + "|" + ",".join(texts_b[r:s])
-            for p, q, r, s in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)
-        ]
-        ends = last.tolist()
+        texts = self._group_texts(flat_a, flat_b, end_a, end_b)
+        ends = (n_a + n_b).cumsum().tolist()
         self.row.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
-        self.groups += [";".join(groups[p:q]) for p, q in zip([0, *ends], ends)]
-        self.sizes = np.concatenate((self.sizes, sizes))
+        self.characters += sum(map(len, new))
+        self.groups += ["".join(texts[p:q]) for p, q in zip([0, *ends], ends)]
+        self.sizes = np.concatenate((self.sizes, np.column_stack((n_a, n_b, np.diff(last, prepend=0), changed))))
         self.links = np.concatenate((self.links, links.astype(np.int32)))
         self.first = np.append(self.first, self.first[-1] + last)
 
+    def _changed(self, raw: list[bytes], ids: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Which chunks' bytes are not those of their tokens of B."""
+        tokens, ends = list(map(self.bytes_b.__getitem__, ids.tolist())), n.cumsum()
+        sizes = np.diff(self.length_b[ids].cumsum()[ends - 1], prepend=0)
+        if np.array_equal(sizes, list(map(len, raw))) and b"".join(tokens) == b"".join(raw):
+            return np.zeros(len(raw), bool)
+        stops = ends.tolist()
+        return np.array([b"".join(tokens[p:q]) != c for c, p, q in zip(raw, [0, *stops], stops)])
+
+    def _group_texts(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray) -> list[str]:
+        """All tokens as text, in groups: those of A, then those of B."""
+        own_a, own_b = (np.repeat(np.arange(len(e)), np.diff(e, prepend=-1)) for e in (end_a, end_b))
+        at_a, at_b = np.arange(len(a)), np.arange(len(b))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[at_a + np.append(0, end_b + 1)[own_a]] = a + len(self.bytes_a) * (at_a == end_a[own_a])
+        order[at_b + end_a[own_b] + 1] = 2 * len(self.bytes_a) + b + len(self.bytes_b) * (at_b == end_b[own_b])
+        return self.text[order].tolist()
+
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], list[bytes]]:
         """Per text its tokens of A, tokens of B and groups, the groups as text, and its packed links."""
         split = [self._chunks(" " + t) if t else [] for t in texts]
         chunks = set().union(*split)
-        if len(self.row) + len(chunks) > self.capacity:
+        if len(self.row) + len(chunks) > self.capacity or self.characters > TABLE_CHARACTERS:
             self.clear()
         self.add(chunks)
         rows = [list(map(self.row.__getitem__, c)) for c in split]
@@ -204,10 +232,8 @@ class ChunkTable:
         n_links = np.diff(self.first)[at]
         links = self.links[flat_ranges(self.first[at], n_links)]
         ends = np.append(0, np.cumsum(n_links))[first].tolist()
-        groups = [";".join(map(self.groups.__getitem__, r)) if g else "" for r, g in zip(rows, good.tolist())]
+        groups = ["".join(map(self.groups.__getitem__, r))[:-1] if g else "" for r, g in zip(rows, good.tolist())]
         packed = [links[p:q].tobytes() if g else b"" for p, q, g in zip(ends, ends[1:], good.tolist())]
-        if any(len(c) > LONG_CHUNK for c in chunks):
-            self.clear()
         return sizes[:, :3], groups, packed
 
     @staticmethod
