@@ -11,11 +11,14 @@ above (NULL passes), checked after the debit and again after the credit,
 applied one at a time in ``request_id`` order. A request's decision depends
 only on earlier decisions, so the serial result is the unique fixed point of
 "decide every request against the balances the currently accepted earlier
-requests produce". ``settle_in_order`` iterates that rule with Spark: every
-round is a set-based, skew-safe running sum over all legs; the first wrong
-decision in request order is always fixed by the next round, so the loop
-ends; a caller may set a round limit that turns a pathological batch into an
-error. Each round's decisions are checkpointed to cut the lineage. Guarded
+requests produce". ``settle_in_order`` iterates that rule with Spark. One
+skew-safe running sum gives the balance behind every leg if all requests were
+accepted. From then on a round only revises its work list: the legs on accounts
+where the last round changed a decision, and behind that change. They get back
+what earlier refused requests would have moved. The first wrong decision in
+request order is always fixed by the next round, so the loop ends; a caller may
+set a round limit that turns a pathological batch into an error. Each round's
+refusals are checkpointed to cut the lineage. Guarded
 adjustments touch one account each, so they need no rounds: every account's
 adjustments are decided in one ordered pass.
 """
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -231,11 +234,30 @@ def negative_balance_violations(bank: Bank, on_violation: str = "report") -> Dat
 # --- guarded --------------------------------------------------------------
 
 
+def _sums_before(rows: DataFrame, chunk: int) -> DataFrame:
+    """``rows`` with the sums of ``delta`` and its NULLs over the account's earlier requests."""
+    run = running_totals(
+        rows,
+        "acid",
+        "request_id",
+        {
+            "_s": F.coalesce(F.col("delta"), F.lit(0)).cast(T.DecimalType(22, 2)),
+            "_z": F.col("delta").isNull().cast("long"),
+        },
+        with_ties=True,
+        chunk=F.floor(F.col("request_id") / F.lit(chunk)).cast("long"),
+    )
+    return run.select(
+        *rows.columns, (F.col("_s") - F.col("_s_tie")).alias("sum_before"), (F.col("_z") - F.col("_z_tie")).alias("nulls_before")
+    )
+
+
 def settle_in_order(
     legs: DataFrame,
     start: DataFrame,
     max_rounds: int | None = None,
     chunk: int = ID_CHUNK,
+    progress: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Accept or refuse requests exactly as serial, guarded application would.
 
@@ -247,43 +269,46 @@ def settle_in_order(
     request is accepted when all its legs pass. Returns ``request_id``,
     ``accepted``. Each round settles at least the first request that is still
     wrong, so the rounds end by themselves; ``max_rounds`` stops them earlier.
+    ``progress`` is told the number of requests that each round decides.
     """
-    base = legs.join(start.select("acid", F.col("cbalance").alias("_start")), "acid", "left")
-    base = base.select("request_id", "acid", "delta", "extra", "_start")
-    base = base.checkpoint()
-    requests = base.select("request_id").distinct()
-    decided = requests.withColumn("accepted", F.lit(True)).checkpoint()
-
-    for _ in itertools.count() if max_rounds is None else range(max_rounds):
-        cur = base.join(decided, "request_id", "inner")
-        acc = F.col("accepted")
-        run = running_totals(
-            cur,
-            "acid",
-            "request_id",
-            {
-                "_s": F.when(acc, F.coalesce(F.col("delta"), F.lit(0))).otherwise(F.lit(0)).cast(
-                    T.DecimalType(22, 2)
-                ),
-                "_z": F.when(acc & F.col("delta").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-            },
-            with_ties=True,
-            chunk=F.floor(F.col("request_id") / F.lit(chunk)).cast("long"),
+    opening = start.select("acid", F.col("cbalance").alias("_start"))
+    summed = _sums_before(legs.select("request_id", "acid", "delta", "extra").join(opening, "acid", "left"), chunk)
+    # The balance behind each leg if all requests were accepted; NULL where no balance is known.
+    after = F.col("_start") + F.col("sum_before") + F.col("extra") + F.col("delta")
+    base = summed.select("request_id", "acid", "delta", after.alias("after"), F.col("nulls_before").alias("nulls")).checkpoint()
+    fails = (F.col("nulls") == 0) & (F.col("after") < 0)
+
+    failed = base.where(fails).select("request_id", "acid").distinct().checkpoint()
+    changed = failed.select("request_id").distinct()
+    if progress:
+        progress(base.select("request_id").distinct().count())
+    for done in itertools.count(1):
+        if changed.isEmpty():
+            refused = failed.select("request_id", F.lit(False).alias("_kept")).distinct()
+            return base.select("request_id").distinct().join(refused, "request_id", "left").select(
+                "request_id", F.col("_kept").isNull().alias("accepted")
+            )
+        if done == max_rounds:
+            raise RoundLimitReached(f"guarded posting did not settle within {max_rounds} rounds")
+        refused = failed.select("request_id").distinct()
+        since = base.join(changed, "request_id", "left_semi").groupBy("acid").agg(F.min("request_id").alias("_since"))
+        since = since.checkpoint()
+        work = base.join(since, "acid").where(F.col("request_id") > F.col("_since")).drop("_since")
+        if progress:
+            progress(work.select("request_id").distinct().count())
+        # What refused requests would have moved is taken out of the balances behind them.
+        moved = base.join(refused, "request_id", "left_semi").join(since, "acid", "left_semi")
+        nothing = F.lit(0).cast(MONEY).alias("delta")
+        rows = work.select("request_id", "acid", nothing, "after", "nulls", F.lit(True).alias("_work")).unionByName(
+            moved.select("request_id", "acid", "delta", "after", "nulls", F.lit(False).alias("_work"))
         )
-        prior = F.coalesce(F.col("_s") - F.col("_s_tie"), F.lit(0))
-        prior_nulls = F.col("_z") - F.col("_z_tie")
-        new_balance = F.col("_start") + prior + F.col("extra") + F.col("delta")
-        ok = F.col("_start").isNull() | (prior_nulls > 0) | F.col("delta").isNull() | (new_balance >= 0)
-        nxt = (
-            run.groupBy("request_id")
-            .agg(F.bool_and(ok).alias("accepted"), F.first("accepted").alias("_prev"))
-            .checkpoint()
+        revised = _sums_before(rows, chunk).where("_work").select(
+            "request_id", "acid", (F.col("after") - F.col("sum_before")).alias("after"), (F.col("nulls") - F.col("nulls_before")).alias("nulls")
         )
-        changed = nxt.where(F.col("accepted") != F.col("_prev")).count()
-        decided = nxt.drop("_prev")
-        if changed == 0:
-            return decided
-    raise RoundLimitReached(f"guarded posting did not settle within {max_rounds} rounds")
+        settled = failed.join(since, "acid", "left").where(F.col("_since").isNull() | (F.col("request_id") <= F.col("_since")))
+        failed = settled.select("request_id", "acid").unionByName(revised.where(fails).select("request_id", "acid")).distinct().checkpoint()
+        both = refused.unionByName(failed.select("request_id").distinct())
+        changed = both.groupBy("request_id").count().where(F.col("count") == 1).select("request_id").checkpoint()
 
 
 def guarded_decisions(bank: Bank, max_rounds: int | None = None) -> DataFrame:

@@ -99,6 +99,27 @@ def test_random_batches_match_the_serial_model(spark, batch):
     assert p.legs.count() == 2 * accepted
 
 
+def test_later_rounds_decide_fewer_requests(spark):
+    # One account runs dry at request 3; the other 40 pairs of accounts are never short.
+    start = spark.createDataFrame([(a, d(10)) for a in range(82)], "acid long, cbalance decimal(12,2)")
+    moves = [(r, 0, 1, 4) for r in range(1, 8)] + [(r, 2 + r % 80, 2 + (r + 1) % 80, 1) for r in range(8, 88)]
+    rows = [(r, acid, d(sign * amount), d(0)) for r, a, b, amount in moves for acid, sign in ((a, -1), (b, 1))]
+    legs = spark.createDataFrame(rows, "request_id long, acid long, delta decimal(12,2), extra decimal(12,2)")
+    handled = []
+    got = {r["request_id"] for r in posting.settle_in_order(legs, start, progress=handled.append).collect() if not r["accepted"]}
+    _, outcome = serial({a: d(10) for a in range(82)}, [(r, a, b, d(m)) for r, a, b, m in moves])
+    assert got == {r for r, reason in outcome.items() if reason} == {3, 4, 5, 6, 7}
+    assert handled[0] == 87 and len(handled) > 1 and max(handled[1:]) <= 4
+
+
+def test_unknown_balances_stay_unknown(spark):
+    start = spark.createDataFrame([(1, None), (2, d(5)), (3, d(5))], "acid long, cbalance decimal(12,2)")
+    rows = [(1, 1, d(-9), d(0)), (2, 2, d(-9), d(0)), (3, 2, None, d(0)), (4, 2, d(-9), d(0)), (5, 3, d(-4), d(0)), (5, 2, d(4), d(0)), (6, 3, d(-4), d(0))]
+    legs = spark.createDataFrame(rows, "request_id long, acid long, delta decimal(12,2), extra decimal(12,2)")
+    got = {r["request_id"]: r["accepted"] for r in posting.settle_in_order(legs, start).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: True, 5: True, 6: False}
+
+
 def test_round_limit_raises(spark):
     reqs = [request(1, 101, 102, 5000), request(2, 101, 102, 1000)]
     bank = seed_bank(spark, transfer_request=reqs)
