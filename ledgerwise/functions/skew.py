@@ -11,6 +11,8 @@ partitions. For windows there are
   each (account, chunk) plus an offset, the total of the account's earlier
   chunks, computed over the much smaller chunk table. Rows with equal
   timestamps always share a chunk, so RANGE-frame ties stay exact.
+  ``running_totals_over_ledger`` cuts only accounts too large for one task,
+  so all others need neither chunks nor offsets.
   Whole-account totals attach the same way: aggregate per chunk, total per
   account over the chunk table, join back on (account, chunk).
 """
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 # Default chunk width: one hour of an account's timeline.
 CHUNK_HOURS = 1
+# Rows of one key that a task sorts in one piece.
+HOT_ROWS = 1_000_000
 
 _CHUNK = "_chunk"
 
@@ -102,6 +106,36 @@ def running_totals(
     return out.select(*rows.columns, *result_cols)
 
 
+def hot_key_widths(rows: DataFrame, key: str, ts: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, and the hours of their timeline that hold about so many."""
+    hour = time_chunk(ts)
+    spans = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), (F.max(hour) - F.min(hour) + 1).alias("_span"))
+    width = F.greatest(F.ceil(F.col("_span") * F.lit(hot_rows) / F.col("_n")), F.lit(1)).cast("long")
+    return spans.where(F.col("_n") > hot_rows).select(key, width.alias("_hours"))
+
+
+def running_totals_over_ledger(
+    rows: DataFrame, stored: DataFrame, key: str, ts: str, name: str, value: Column, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Append ``name``, the running sum of ``value`` per key by time, with one shuffle of ``rows``.
+
+    Rows with equal ``ts`` share the total after all of them. ``rows`` are sorted once, by key and time.
+    Keys too large for one task are cut into ranges of their timeline, and each range is raised by the
+    total of the earlier ones. ``stored`` holds the same keys and times, repeated rows allowed; it says
+    which keys those are. They are at most one per ``hot_rows`` stored rows, so they can be broadcast:
+    16 MB for a million million rows.
+    """
+    widths = F.broadcast(hot_key_widths(stored, key, ts, hot_rows))
+    placed = rows.withColumn("_v", value).join(widths, key, "left")
+    placed = placed.withColumn(_CHUNK, F.coalesce(F.floor(time_chunk(ts) / F.col("_hours")), F.lit(0)).cast("long"))
+    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.where(F.col("_hours").isNotNull()).groupBy(key, _CHUNK).agg(F.sum("_v").alias("_total"))
+    earlier = totals.select(key, _CHUNK, F.sum("_total").over(before).alias("_earlier"))
+    within = Window.partitionBy(key, _CHUNK).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.withColumn("_run", F.sum("_v").over(within)).join(earlier, [key, _CHUNK], "left")
+    return summed.select(*rows.columns, (F.coalesce("_earlier", F.lit(0)) + F.col("_run")).alias(name))
+
+
 def group_totals(
     rows: DataFrame,
     key: str | Iterable[str],

@@ -19,7 +19,8 @@ from .plans import close, ingest, scorecard, views
 from .plans import posting as posting_plan
 from .streaming import ledger as stream
 from .sources.bank import load_bank, branches
-from .sources.snapshot import cluster_ledger_files, read_clustered_ledger, work_dir, write_snapshot
+from .sources import clustered
+from .sources.snapshot import work_dir, write_snapshot
 from .sources.bank import table_path
 
 # Parameters of the lookup jobs: the settlement account and one year.
@@ -286,8 +287,8 @@ def bank_snapshot_ingest(spark: SparkSession, path: str) -> DataFrame:
 def cluster_ledger(spark: SparkSession, path: str) -> DataFrame:
     bank = load_bank(spark, path)
     out = work_dir(spark, "clustered")
-    cluster_ledger_files(spark, lookups.txn_ledger(bank), branches(bank), out)
-    return read_clustered_ledger(spark, out)
+    clustered.cluster_ledger(spark, lookups.txn_ledger(bank), branches(bank), out)
+    return clustered.read_clustered_ledger(spark, out)
 
 
 def publish_bank_views(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import dec, money, norm_code_value, signed_amount
-from ..functions.skew import running_totals
+from ..functions.skew import running_totals_over_ledger
 from ..sources.bank import Bank, accounts, branches, ledger, products, regions
 
 
@@ -170,22 +170,20 @@ def frequent_customers(bank: Bank, more_than: int = 3) -> DataFrame:
 def running_balance(bank: Bank) -> DataFrame:
     """Each ledger row with its account's running net cash flow (RANGE frame)."""
     t = ledger(bank).select("tno", "acid", "dot", "txn_type", "txn_amount")
-    out = running_totals(t, "acid", "dot", {"running_balance": signed_amount()})
+    out = running_totals_over_ledger(t, bank.txn, "acid", "dot", "running_balance", signed_amount())
     return out.select(
         "tno", "acid", "dot", "txn_type", "txn_amount", dec("running_balance", 22)
     )
 
 
 def top_txn_per_branch(bank: Bank) -> DataFrame:
-    """The largest transaction(s) of each known branch id, one row per tie."""
+    """The largest transaction(s) of each known branch id, one row per tie.
+
+    The rank filter runs before the shuffle too, where each task keeps only its own top rows.
+    """
     b = branches(bank).select("brid", "branch_name")
-    t = ledger(bank).select("tno", "brid", "txn_amount").join(b, "brid", "left_semi")
-    maxes = t.groupBy("brid").agg(F.max("txn_amount").alias("max_txn_amount"))
-    top = t.join(
-        maxes.withColumnRenamed("max_txn_amount", "txn_amount"),
-        ["brid", "txn_amount"],
-        "inner",
-    )
+    t = ledger(bank).select("tno", "brid", "txn_amount").where(F.col("txn_amount").isNotNull()).join(b, "brid", "left_semi")
+    top = t.withColumn("_rank", F.rank().over(Window.partitionBy("brid").orderBy(F.desc("txn_amount")))).where(F.col("_rank") == 1)
     return top.join(b, "brid", "inner").select(
         "brid", "branch_name", "tno", F.col("txn_amount").alias("max_txn_amount")
     )

@@ -20,6 +20,8 @@ from .bank import Bank, read_table, table_path
 from .files import exists
 
 MANIFEST = "_manifest"
+# Per row group: one in a hundred absent accounts is looked for in vain at about 800,000 accounts.
+BLOOM_BYTES = 1 << 20
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -48,10 +50,14 @@ def write_table(
 
     With ``sort_by``, rows are range-partitioned and sorted on those columns,
     so each file covers one key range and its statistics let lookups skip it.
+    Files that are not sorted by account carry a Bloom filter of their accounts
+    instead, so account lookups skip the row groups that lack the account.
     """
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*partition_by, *sort_by)
     w = df.write.mode("overwrite")
+    if "acid" in df.columns and "acid" not in sort_by[:1]:
+        w = w.option("parquet.bloom.filter.enabled#acid", "true").option("parquet.bloom.filter.max.bytes", BLOOM_BYTES)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -94,50 +100,3 @@ def write_snapshot(
 def save_bank(spark: SparkSession, bank: Bank, path: str) -> str:
     """Write all tables of a bank as one snapshot folder under ``path``."""
     return write_snapshot(spark, bank.tables(), path)
-
-
-def read_snapshot_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return read_table(spark, path, table)
-
-
-def cluster_table(
-    df: DataFrame,
-    path: str,
-    sort_by: tuple[str, ...],
-    partition_by: tuple[str, ...] = (),
-    files: int | None = None,
-) -> str:
-    """Rewrite a table so lookups on ``sort_by`` and filters on ``partition_by`` skip data.
-
-    Rows are range-partitioned on ``sort_by`` (so each file holds one
-    contiguous key range and its row-group statistics are selective),
-    sorted within files, and written under one folder per ``partition_by``
-    value. The folder must be new; the caller switches to it on success.
-    """
-    ranged = df.repartitionByRange(files, *sort_by) if files else df.repartitionByRange(*sort_by)
-    ordered = ranged.sortWithinPartitions(*partition_by, *sort_by)
-    w = ordered.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
-
-
-def cluster_ledger_files(spark: SparkSession, ledger_df: DataFrame, branch_df: DataFrame, path: str) -> str:
-    """Write the ledger by (txn_type | acid, dot) and the branches by rid under ``path``."""
-    cluster_table(ledger_df, table_path(path, S.TXN), ("acid", "dot"), ("txn_type",))
-    cluster_table(branch_df, table_path(path, S.BRANCH), ("rid",), files=1)
-    manifest = spark.createDataFrame(
-        [(S.TXN, table_path(path, S.TXN), True), (S.BRANCH, table_path(path, S.BRANCH), False)],
-        "table_name string, location string, unique boolean",
-    )
-    manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, MANIFEST))
-    return path
-
-
-def read_clustered_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clustered ledger back with its declared schema and column order."""
-    cols = [f.name for f in S.SCHEMAS[S.TXN].fields]
-    return spark.read.schema(S.SCHEMAS[S.TXN]).parquet(table_path(path, S.TXN)).select(*cols)
-
-

@@ -13,8 +13,13 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerwise import schema as S
 from ledgerwise.operators import fraud, lookups, reports
-from ledgerwise.sources.bank import load_bank
+from ledgerwise.sources import clustered
+from ledgerwise.sources.bank import branches, load_bank
+from ledgerwise.sources.snapshot import write_table
 
 
 def plan(df) -> str:
@@ -24,6 +29,19 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
+def scanned_rows(df) -> int:
+    """Rows that the file scans of a query return when it runs."""
+    df._jdf.queryExecution().executedPlan().executeCollect()
+    node, rows = df._jdf.queryExecution().executedPlan(), 0
+    todo = [node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node]
+    while todo:
+        node = todo.pop()
+        if node.nodeName().startswith("Scan"):
+            rows += node.metrics().apply("numOutputRows").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
 def unbounded_single_task_gathers(p: str) -> list[str]:
     """Plan nodes that move rows into one partition, other than a global aggregate.
 
@@ -106,26 +124,59 @@ def test_fanout_report_never_joins_accounts_with_transactions(bank):
     assert p.count("HashAggregate") >= 4
 
 
-def test_clustered_ledger_prunes_by_type_and_account(spark, bank):
-    import tempfile
-
-    from pyspark.sql import functions as F
+@pytest.fixture(scope="module")
+def clustered_path(spark, bank, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("clustered") / "ledger")
+    # The settlement account is larger than one piece here, so several tasks write its bucket.
+    return clustered.cluster_ledger(spark, lookups.txn_ledger(bank), branches(bank), out, buckets=4, hot_rows=100)
 
-    from ledgerwise.sources.bank import branches
-    from ledgerwise.sources.snapshot import cluster_ledger_files, read_clustered_ledger
 
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/clustered"
-    cluster_ledger_files(spark, lookups.txn_ledger(bank), branches(bank), out)
-    ledger = read_clustered_ledger(spark, out)
+def test_clustered_ledger_prunes_by_type_and_account(spark, bank, clustered_path):
+    ledger = clustered.read_clustered_ledger(spark, clustered_path)
     p = plan(ledger.where((F.col("txn_type") == "CD") & (F.col("acid") == 299999000017)))
     assert "PartitionFilters: [isnotnull(txn_type" in p and "(txn_type#" in p
     assert "EqualTo(acid,299999000017)" in p
-    assert ledger.count() == lookups.txn_ledger(bank).count()
+    assert sorted(ledger.collect()) == sorted(lookups.txn_ledger(bank).collect())
+
+
+def test_clustered_ledger_joins_without_a_shuffle(spark, bank, sf0001, clustered_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.sql(f"DROP TABLE {clustered._table_name(clustered_path)}")  # as in a catalog that does not know it
+    ledger = clustered.read_clustered_ledger(other, clustered_path)
+    joined = ledger.join(load_bank(other, sf0001).account.select("acid", "name"), "acid")
+    exchanges = [node for node in plan(joined).split("\n\n") if ") Exchange" in node[:20]]
+    assert len(exchanges) == 1 and "name#" in exchanges[0] and "txn_amount" not in exchanges[0]
+    assert joined.count() == lookups.txn_ledger(bank).join(bank.account, "acid").count()
+
+
+def test_account_lookups_skip_row_groups_of_an_unsorted_ledger(spark, tmp_path):
+    rows = spark.range(200_000).select(*[
+        {"tno": F.col("id"), "acid": F.xxhash64("id") % 10**12}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in S.SCHEMAS[S.TXN].fields
+    ])
+    path = str(tmp_path / "ledger")
+    write_table(rows.repartition(8), path)
+    wanted = rows.where("tno = 77").first()["acid"]
+    found = spark.read.schema(S.SCHEMAS[S.TXN]).parquet(path).where(F.col("acid") == wanted)
+    assert [r["tno"] for r in found.collect()] == [77]
+    assert scanned_rows(found) <= 60_000
+
+
+def test_running_balance_shuffles_the_ledger_once_after_deduplication(bank):
+    # Exchanges of whole rows by account; totals of accounts and chunks are aggregated before theirs.
+    nodes = [n for n in plan(reports.running_balance(bank)).split("\n\n") if ") Exchange" in n[:20] and "hashpartitioning(acid" in n]
+    assert sum("txn_amount" in n and "tno#" in n for n in nodes) == 1
+    assert all("tno#" in n or "count" in n or "sum" in n or "_total" in n for n in nodes)
+
+
+def test_top_transactions_are_ranked_before_the_shuffle(bank):
+    p = plan(reports.top_txn_per_branch(bank))
+    assert p.count("Arguments: [brid#") and "Partial" in p and p.count("WindowGroupLimit") >= 2
 
 
 def test_single_task_check_catches_an_unpartitioned_window(bank):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     whole = bank.txn.select("tno", "txn_amount").withColumn(
         "rank", F.row_number().over(Window.orderBy("txn_amount"))

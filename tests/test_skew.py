@@ -14,6 +14,7 @@ from ledgerwise.functions.skew import (
     group_totals,
     previous_time,
     running_totals,
+    running_totals_over_ledger,
 )
 
 
@@ -46,6 +47,14 @@ def test_running_totals_equal_a_range_window(rows, hours):
     assert collect(got, "tno", "s", "s_tie") == collect(expected, "tno", "s", "t")
 
 
+@pytest.mark.parametrize("hot", [10, 150, 10**6])
+def test_running_totals_over_a_ledger_equal_a_range_window(rows, hot):
+    w = Window.partitionBy("acid").orderBy("dot").rangeBetween(Window.unboundedPreceding, 0)
+    expected = rows.select("tno", F.sum("amt").over(w).alias("s"))
+    got = running_totals_over_ledger(rows, rows.unionAll(rows), "acid", "dot", "s", F.col("amt"), hot)
+    assert got.columns == [*rows.columns, "s"] and collect(got, "tno", "s") == collect(expected, "tno", "s")
+
+
 def test_group_totals_equal_a_whole_partition_window(rows):
     expected = rows.select("tno", F.sum("amt").over(Window.partitionBy("acid")).alias("s"))
     got = group_totals(rows, "acid", "dot", {"s": F.col("amt")}, chunk_hours=2)
