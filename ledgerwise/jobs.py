@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from . import schema as S
 from .operators import accuracy, approx, cohorts, fraud, learned, lookups, networks, posting, quality, reports
-from .plans import close, ingest, scorecard, views
+from .plans import checks, close, ingest, scorecard, views
 from .plans import posting as posting_plan
 from .streaming import ledger as stream
 from .sources.bank import load_bank, branches
-from .sources import clustered
+from .sources import address_index, clustered
 from .sources.snapshot import work_dir, write_snapshot
 from .sources.bank import table_path
 
@@ -237,6 +237,12 @@ def accounts_by_address(spark: SparkSession, path: str) -> DataFrame:
     return lookups.accounts_by_address(load_bank(spark, path))
 
 
+def accounts_by_indexed_address(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts by address pattern through an index of address pieces, which is built first."""
+    index = address_index.build_address_index(load_bank(spark, path).account, work_dir(spark, "address_index"))
+    return address_index.accounts_by_address(spark, index)
+
+
 def account_balance(spark: SparkSession, path: str) -> DataFrame:
     return lookups.account_balance(load_bank(spark, path), LOOKUP_ACID)
 
@@ -271,11 +277,8 @@ def check_types(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_quality_violations(spark: SparkSession, path: str) -> DataFrame:
-    """All violations, written as a table next to a snapshot of the bank."""
-    bank = load_bank(spark, path)
-    out = work_dir(spark, "data_quality")
-    write_snapshot(spark, {"violations": quality.data_quality_violations(bank)}, out)
-    return spark.read.parquet(table_path(out, "violations"))
+    """All violations, as a table of a snapshot that also holds the bank's tables, which stay where they are."""
+    return spark.read.parquet(table_path(checks.write_violations(spark, path, work_dir(spark, "data_quality")), checks.VIOLATIONS))
 
 
 def bank_snapshot_ingest(spark: SparkSession, path: str) -> DataFrame:
@@ -292,7 +295,7 @@ def cluster_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_bank_views(spark: SparkSession, path: str) -> DataFrame:
-    return views.publish_bank_views(spark, load_bank(spark, path))
+    return views.publish_bank_views(spark, path, work_dir(spark, "views"))
 
 
 # --- posting ------------------------------------------------------------------

@@ -61,6 +61,7 @@ def oracle_queries() -> dict[str, str]:
         "customer_names_at_branch": lookups_sql.CUSTOMER_NAMES_AT_BRANCH_SQL,
         "accounts_used_at_branch": lookups_sql.ACCOUNTS_USED_AT_BRANCH_SQL,
         "accounts_by_address": lookups_sql.ACCOUNTS_BY_ADDRESS_SQL,
+        "accounts_by_indexed_address": lookups_sql.ACCOUNTS_BY_ADDRESS_SQL,
         "account_balance": lookups_sql.ACCOUNT_BALANCE_SQL,
         "account_statement": lookups_sql.ACCOUNT_STATEMENT_SQL,
         "check_primary_keys": quality_sql.CHECK_PRIMARY_KEYS_SQL,

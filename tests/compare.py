@@ -65,3 +65,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = ""
         assert len(ra) == len(re), f"{label}: row width {len(ra)} vs {len(re)}"
         for ca, ce in zip(ra, re):
             assert _same(ca, ce), f"{label}: row {i} differs: {ra} != {re}"
+
+
+def scanned_rows(df) -> int:
+    """Rows that the file scans of a query return when it runs."""
+    df._jdf.queryExecution().executedPlan().executeCollect()
+    node, rows = df._jdf.queryExecution().executedPlan(), 0
+    todo = [node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node]
+    while todo:
+        node = todo.pop()
+        if node.nodeName().startswith("Scan"):
+            rows += node.metrics().apply("numOutputRows").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows

@@ -21,6 +21,8 @@ from ledgerwise.sources import clustered
 from ledgerwise.sources.bank import branches, load_bank
 from ledgerwise.sources.snapshot import write_table
 
+from .compare import scanned_rows
+
 
 def plan(df) -> str:
     buf = io.StringIO()
@@ -29,19 +31,6 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-def scanned_rows(df) -> int:
-    """Rows that the file scans of a query return when it runs."""
-    df._jdf.queryExecution().executedPlan().executeCollect()
-    node, rows = df._jdf.queryExecution().executedPlan(), 0
-    todo = [node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node]
-    while todo:
-        node = todo.pop()
-        if node.nodeName().startswith("Scan"):
-            rows += node.metrics().apply("numOutputRows").value()
-        todo += [node.children().apply(i) for i in range(node.children().size())]
-    return rows
-
-
 def unbounded_single_task_gathers(p: str) -> list[str]:
     """Plan nodes that move rows into one partition, other than a global aggregate.
 

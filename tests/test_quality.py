@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from ledgerwise import schema as S
 from ledgerwise.operators import quality
 from ledgerwise.plans import ingest
+from ledgerwise.plans.checks import COUNTS, VIOLATIONS, write_violations
 from ledgerwise.sources.bank import load_bank
 
 from .fixtures import ACCOUNTS, BRANCHES, TXNS, d, seed_bank, ts
@@ -42,6 +44,30 @@ def test_each_planted_violation_is_reported(spark):
     assert quality.data_quality_violations(bank).count() == 6
 
 
+def five_checks(bank):
+    checks = (quality.check_primary_keys, quality.check_foreign_keys, quality.check_not_null, quality.check_domains, quality.check_types)
+    return sorted(str(tuple(r)) for check in checks for r in check(bank).collect())
+
+
+def test_one_pass_finds_what_the_five_checks_find(spark, sf0001, tmp_path):
+    stored = load_bank(spark, sf0001)
+    none = spark.createDataFrame([(None, "No key", "M"), (None, "No key", "M"), (None, "Other", "q"), (1, "A", "M"), (1, "B", "t "), (1, "A", "M")], S.SCHEMAS[S.STAFF])
+    bank = stored.with_tables(staff=stored.staff.unionByName(none))
+    got = quality.data_quality_violations(bank)
+    assert sorted(str(tuple(r)) for r in got.collect()) == five_checks(bank)
+    p = got._jdf.queryExecution().executedPlan().toString()
+    assert p.count("any_value(struct(tno") + p.count("any_value(named_struct(tno") <= 2  # one aggregate, before and after its shuffle
+
+    path = write_violations(spark, sf0001, str(tmp_path / "checked"))
+    written = spark.read.parquet(f"{path}/{VIOLATIONS}.parquet")
+    assert sorted(str(tuple(r)) for r in written.collect()) == five_checks(stored)
+    counts = {(r["table_name"], r["rule"]): r["n"] for r in spark.read.parquet(f"{path}/{COUNTS}.parquet").collect()}
+    assert counts[S.TXN, "rows"] == stored.txn.distinct().count()
+    by_rule = {(r["table_name"], r["rule"]): r["count"] for r in written.groupBy("table_name", "rule").count().collect()}
+    assert {k: n for k, n in counts.items() if k[1] != "rows" and n} == by_rule
+    assert load_bank(spark, path).txn.count() == stored.txn.count()  # the violations lie next to the bank's tables
+
+
 def test_ingest_counts_add_up_and_rerun_is_stable(spark, sf001):
     bank = load_bank(spark, sf001)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
