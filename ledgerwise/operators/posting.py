@@ -18,7 +18,7 @@ where the last round changed a decision, and behind that change. They get back
 what earlier refused requests would have moved. The first wrong decision in
 request order is always fixed by the next round, so the loop ends; a caller may
 set a round limit that turns a pathological batch into an error. Each round's
-refusals are checkpointed to cut the lineage. Guarded
+refusals are stored to cut the lineage. Guarded
 adjustments touch one account each, so they need no rounds: every account's
 adjustments are decided in one ordered pass.
 """
@@ -39,6 +39,8 @@ from .. import schema as S
 from ..functions.codes import dec, ts_literal
 from ..functions.skew import running_totals
 from ..sources.bank import Bank, accounts, adjustments, branches, transfer_requests
+from ..sources.files import Scratch
+from ..sources.snapshot import work_dir
 
 MONEY = S.MONEY
 # Chunk width of request or sequence ids for the per-account running sums.
@@ -271,44 +273,47 @@ def settle_in_order(
     wrong, so the rounds end by themselves; ``max_rounds`` stops them earlier.
     ``progress`` is told the number of requests that each round decides.
     """
+    spark = legs.sparkSession
+    # Stored tables have a known size, so the small ones are broadcast instead of shuffling the legs.
+    with Scratch(spark, work_dir(spark, "settle")) as scratch:
+        return _settle(legs, start, max_rounds, chunk, progress, lambda df: scratch.store(df, free=False)).checkpoint()
+
+
+def _settle(legs, start, max_rounds, chunk, progress, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     opening = start.select("acid", F.col("cbalance").alias("_start"))
     summed = _sums_before(legs.select("request_id", "acid", "delta", "extra").join(opening, "acid", "left"), chunk)
     # The balance behind each leg if all requests were accepted; NULL where no balance is known.
     after = F.col("_start") + F.col("sum_before") + F.col("extra") + F.col("delta")
-    base = summed.select("request_id", "acid", "delta", after.alias("after"), F.col("nulls_before").alias("nulls")).checkpoint()
+    base = store(summed.select("request_id", "acid", "delta", after.alias("after"), F.col("nulls_before").alias("nulls")))
     fails = (F.col("nulls") == 0) & (F.col("after") < 0)
-
-    failed = base.where(fails).select("request_id", "acid").distinct().checkpoint()
-    changed = failed.select("request_id").distinct()
+    requests = base.select("request_id").distinct()
     if progress:
-        progress(base.select("request_id").distinct().count())
+        progress(requests.count())
+
+    failed = store(base.where(fails).select("request_id", "acid").distinct())
+    refused = failed.select("request_id").distinct()
+    changed = refused
     for done in itertools.count(1):
         if changed.isEmpty():
-            refused = failed.select("request_id", F.lit(False).alias("_kept")).distinct()
-            return base.select("request_id").distinct().join(refused, "request_id", "left").select(
-                "request_id", F.col("_kept").isNull().alias("accepted")
+            return requests.join(refused.withColumn("_refused", F.lit(True)), "request_id", "left").select(
+                "request_id", F.col("_refused").isNull().alias("accepted")
             )
         if done == max_rounds:
             raise RoundLimitReached(f"guarded posting did not settle within {max_rounds} rounds")
-        refused = failed.select("request_id").distinct()
-        since = base.join(changed, "request_id", "left_semi").groupBy("acid").agg(F.min("request_id").alias("_since"))
-        since = since.checkpoint()
-        work = base.join(since, "acid").where(F.col("request_id") > F.col("_since")).drop("_since")
+        since = store(base.join(changed, "request_id", "left_semi").groupBy("acid").agg(F.min("request_id").alias("_since")))
+        near = base.join(since, "acid")
         if progress:
-            progress(work.select("request_id").distinct().count())
+            progress(near.where("request_id > _since").select("request_id").distinct().count())
         # What refused requests would have moved is taken out of the balances behind them.
-        moved = base.join(refused, "request_id", "left_semi").join(since, "acid", "left_semi")
-        nothing = F.lit(0).cast(MONEY).alias("delta")
-        rows = work.select("request_id", "acid", nothing, "after", "nulls", F.lit(True).alias("_work")).unionByName(
-            moved.select("request_id", "acid", "delta", "after", "nulls", F.lit(False).alias("_work"))
-        )
-        revised = _sums_before(rows, chunk).where("_work").select(
+        near = near.join(refused.withColumn("_refused", F.lit(True)), "request_id", "left").where("request_id > _since or _refused")
+        moved = F.when(F.col("_refused"), F.col("delta")).otherwise(F.lit(0).cast(MONEY))
+        revised = _sums_before(near.withColumn("delta", moved), chunk).where("request_id > _since").select(
             "request_id", "acid", (F.col("after") - F.col("sum_before")).alias("after"), (F.col("nulls") - F.col("nulls_before")).alias("nulls")
         )
-        settled = failed.join(since, "acid", "left").where(F.col("_since").isNull() | (F.col("request_id") <= F.col("_since")))
-        failed = settled.select("request_id", "acid").unionByName(revised.where(fails).select("request_id", "acid")).distinct().checkpoint()
-        both = refused.unionByName(failed.select("request_id").distinct())
-        changed = both.groupBy("request_id").count().where(F.col("count") == 1).select("request_id").checkpoint()
+        settled = failed.join(since, "acid", "left").where("_since is null or request_id <= _since")
+        failed = store(settled.select("request_id", "acid").unionByName(revised.where(fails).select("request_id", "acid")).distinct())
+        before, refused = refused, failed.select("request_id").distinct()
+        changed = store(before.unionByName(refused).groupBy("request_id").count().where("count = 1").select("request_id"))
 
 
 def guarded_decisions(bank: Bank, max_rounds: int | None = None) -> DataFrame:

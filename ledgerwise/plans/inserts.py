@@ -2,9 +2,10 @@
 
 A batch may hold its values as text and leave out columns, which become NULL. Rows that
 break a rule of the data-quality checks are refused and written, with the rules they break,
-next to the new table. Stored rows are kept whatever rules they break. Results depend only on
-the stored bank and the batch, and a finished snapshot is never written again, so a rerun
-after a stop adds no row twice.
+next to the new table. Stored rows are kept whatever rules they break, and stay where they are:
+the new snapshot points at the files of the old one and adds a file with the new rows. Results
+depend only on the stored bank and the batch, and a finished snapshot is never written again, so a
+rerun after a stop adds no row twice.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..operators.posting import assign_ids
 from ..operators.quality import domain_rules, not_null_rules, orphan_flags, width_rules
-from ..sources.bank import Bank, ledger, normalize_codes
+from ..sources.bank import Bank, load_bank, normalize_codes, table_locations, table_path, unique_tables
 from ..sources.snapshot import is_committed, write_snapshot
 
 
@@ -24,6 +25,19 @@ def refused_name(table: str) -> str:
     return f"{table}_refused"
 
 
+def added_name(table: str) -> str:
+    """The snapshot's table of rows that were added to ``table``."""
+    return f"{table}_added"
+
+
+def _write_added(spark: SparkSession, path: str, table: str, added: DataFrame, refused: DataFrame, out_path: str) -> str:
+    """A snapshot of the bank under ``path`` whose ``table`` also has the added rows."""
+    tables = {added_name(table): added, refused_name(table): refused}
+    kept = {name: places for name, places in table_locations(spark, path).items() if name not in tables}
+    kept[table] = kept[table] + [table_path(out_path, added_name(table))]
+    return write_snapshot(spark, tables, out_path, kept, unique=unique_tables(spark, path))
+
+
 def _typed(batch: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The batch in the table's columns and types; ``unreadable`` lists columns whose text is no value."""
     fields = S.SCHEMAS[table].fields
@@ -41,19 +55,20 @@ def _judged(bank: Bank, table: str, rows: DataFrame, more: list[tuple[str, str,
     return orphan_flags(bank, table, rows).withColumn("rules", F.concat("unreadable", broken))
 
 
-def append_rows(spark: SparkSession, bank: Bank, table: str, batch: DataFrame, out_path: str) -> str:
+def append_rows(spark: SparkSession, path: str, table: str, batch: DataFrame, out_path: str) -> str:
     """Write a snapshot whose ``table`` (any master table but the ledger) also holds the batch's good rows.
 
-    Rows whose key is stored already are refused. Exact copies within the batch count once;
-    different rows that share a new key are all refused.
+    ``path`` is the stored bank. Rows whose key is stored already are refused. Exact copies within the batch
+    count once; different rows that share a new key are all refused.
     """
     if is_committed(spark, out_path):
         return out_path
+    bank = load_bank(spark, path)
     columns, key = S.SCHEMAS[table].names, S.PRIMARY_KEYS[table]
-    stored = normalize_codes(bank.tables()[table], table).select(columns)
     rows = _typed(batch, table).dropDuplicates()
     repeated = rows.groupBy(key).count().where("count > 1").select(key, F.lit(True).alias("_repeated"))
-    known = stored.select(key).distinct().withColumn("_stored", F.lit(True))
+    stored = normalize_codes(bank.tables()[table].select(key), table)
+    known = stored.join(rows.select(key), key, "left_semi").distinct().withColumn("_stored", F.lit(True))
     keyed = rows.join(repeated, key, "left").join(known, key, "left")
     checks = [
         ("null_key", key, F.col(key).isNull()),
@@ -61,28 +76,22 @@ def append_rows(spark: SparkSession, bank: Bank, table: str, batch: DataFrame, o
         ("duplicate_key", key, F.col("_repeated").isNotNull()),
     ]
     judged = _judged(bank, table, keyed, checks).select(*columns, "rules").checkpoint()
-    tables = bank.tables() | {
-        table: stored.unionByName(judged.where(F.size("rules") == 0).drop("rules")),
-        refused_name(table): judged.where(F.size("rules") > 0),
-    }
-    return write_snapshot(spark, tables, out_path, unique=[S.TXN] if bank.ledger_unique else [])
+    return _write_added(spark, path, table, judged.where(F.size("rules") == 0).drop("rules"), judged.where(F.size("rules") > 0), out_path)
 
 
-def append_txns(spark: SparkSession, bank: Bank, batch: DataFrame, order: str, out_path: str) -> str:
+def append_txns(spark: SparkSession, path: str, batch: DataFrame, order: str, out_path: str) -> str:
     """Write a snapshot whose ledger also holds the batch's good transactions.
 
-    They are numbered on from the ledger's largest ``tno`` in the order of the batch's column
-    ``order``, which is unique. Equal rows are separate transactions.
+    They are numbered on from the largest ``tno`` of the ledger under ``path``, in the order of the batch's
+    column ``order``, which is unique. Equal rows are separate transactions.
     """
     if is_committed(spark, out_path):
         return out_path
+    bank = load_bank(spark, path)
     columns = S.SCHEMAS[S.TXN].names
     rows = _typed(batch.drop("tno").withColumn("_order", F.col(order)), S.TXN, ("_order",))
     judged = _judged(bank, S.TXN, rows, []).select(*columns, "_order", "rules").checkpoint()
     last = bank.txn.agg(F.max("tno")).first()[0] or 0
     good = assign_ids(judged.where(F.size("rules") == 0), "_order").withColumn("tno", F.lit(last) + F.col("k"))
-    tables = bank.tables() | {
-        S.TXN: ledger(bank).select(columns).unionByName(good.select(columns)),
-        refused_name(S.TXN): judged.where(F.size("rules") > 0).drop("tno").withColumnRenamed("_order", "batch_row"),
-    }
-    return write_snapshot(spark, tables, out_path, unique=[S.TXN])
+    refused = judged.where(F.size("rules") > 0).drop("tno").withColumnRenamed("_order", "batch_row")
+    return _write_added(spark, path, S.TXN, good.select(columns), refused, out_path)

@@ -42,16 +42,18 @@ class Scratch:
     def __enter__(self) -> Scratch:
         return self
 
-    def store(self, df):
+    def store(self, df, free: bool = True):
         """Write a table as compressed Parquet and return it read back, with its lineage cut.
 
         Spark deletes a finished query's shuffle files once the JVM has collected its plan as
-        garbage. That is asked for here, so that only the current step's shuffles take up disk.
+        garbage. That is asked for here, so that only the current step's shuffles take up disk,
+        unless ``free`` is False, as for steps too small to matter.
         """
         self.tables += 1
         path = join_path(self.folder, str(self.tables))
         df.write.option("compression", "zstd").parquet(path)
-        self.spark.sparkContext._jvm.System.gc()
+        if free:
+            self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *_) -> None:

@@ -1,9 +1,9 @@
-"""Small made-up banks, for results worked out by hand.
+"""One small made-up bank, built around the cases that results are worked out for by hand.
 
-``seed_bank`` has four products, four regions, six branches, four employees,
-five accounts and five transactions. ``edge_bank`` adds two accounts and five
-transactions that make every screen fire and cover timestamp ties, namesakes,
-NULL balances and a branch with no accounts.
+- Two branches share the name Dock, and one of them belongs to no region; Fort and Hill are idle.
+- Two customers share a name. One account is overdrawn, and one has no balance.
+- Account 11 has two transactions at the same moment, a cheque, and a withdrawal far above its mean.
+- Transactions 6 and 7 are equally large, and account 13 also deposits away from home.
 """
 
 from __future__ import annotations
@@ -23,84 +23,49 @@ def d(v) -> Decimal | None:
     return None if v is None else Decimal(str(v)).quantize(Decimal("0.01"))
 
 
-def frame(spark, table: str, rows: list[tuple]):
-    return spark.createDataFrame(rows, schema=S.SCHEMAS[table])
+def account(acid: int, name: str | None, brid: str, pid: str, balance, status: str, address: str = "Elm Row 1"):
+    return (acid, name, address, brid, pid, ts("2022-05-05"), d(balance), d(balance), status)
 
 
-PRODUCTS = [("CA", "Current"), ("MG", "Mortgage"), ("TD", "Term Deposit"), ("YS", "Youth Savings")]
-REGIONS = [(1, "Coast"), (2, "Hills"), (3, "Plain"), (4, "Lakes")]
-BRANCHES = [
-    ("H01", "Harbour", "1 Quay Street", 1),
-    ("H02", "Mill Lane", "20 Mill Lane", 2),
-    ("H03", "Old Town", "5 Castle Square", 3),
-    ("H04", "Station", "Platform 1", 1),
-    ("H05", "Airport", "Terminal B", 4),
-    ("H06", "Market", "33 Market Row", 3),
-]
-STAFF = [(1, "Ines Falk", "M"), (2, "Tomas Reed", "O"), (3, "Lea Brandt", "T"), (4, "Omar Said", "C")]
+def txn(tno: int, when: str, acid: int, brid: str, kind: str, amount, cheque: int | None = None):
+    return (tno, ts(when), acid, brid, kind, cheque, ts(when) if cheque else None, d(amount), 1)
+
+
+def request(rid: int, src: int, dst: int, amount, user=1, brid="P1"):
+    return (rid, ts("2025-06-01 12:00:00"), src, dst, d(amount), user, brid)
+
+
+PRODUCTS = [("SA", "Savings"), ("LN", "Loan"), ("JR", "Junior")]
+REGIONS = [(10, "North"), (20, "South"), (30, "West")]
+BRANCHES = [("P1", "Park", "Gate 1", 10), ("P2", "Dock", "Pier 8", 20), ("P3", "Fort", "Wall 3", 10), ("P4", "Dock", "Pier 9", None), ("P5", "Hill", "Top 2", 30)]
+STAFF = [(1, "Sam Poole", "T"), (2, "Uma Rao", "M")]
 ACCOUNTS = [
-    (101, "Mira Holm", "12 Pier Road", "H01", "CA", ts("2023-03-01"), d(1500), d(1500), "O"),
-    (102, "Jonas Weber", "4 Hill View", "H02", "CA", ts("2023-03-05"), d(800), d(800), "O"),
-    (103, "Ada Kovacs", "9 Mill Lane", "H03", "MG", ts("2023-04-10"), d(6000), d(5500), "O"),
-    (104, "Luis Ortega", "Pier 7", "H04", "TD", ts("2023-05-02"), d(12000), d(12000), "C"),
-    (105, "Nora Lind", "Lakeside 3", "H05", "CA", ts("2023-06-20"), d(300), d(300), "I"),
+    account(11, "Eve Stone", "P1", "SA", 1000, "O", "Old PIER house"),
+    account(12, "Eve Stone", "P1", "SA", 3000, "I"),
+    account(13, "Raj Patel", "P2", "LN", -500, "O"),
+    account(14, "Ana Cruz", "P4", "SA", 700, "O", "pier 7"),
+    account(15, "Kim Lee", "P1", "JR", None, "C"),
 ]
 TXNS = [
-    (1, ts("2023-07-03"), 101, "H01", "CD", None, None, d(900), 1),
-    (2, ts("2023-07-03"), 102, "H02", "CD", None, None, d(2500), 3),
-    (3, ts("2023-07-08"), 102, "H02", "CW", None, None, d(2000), 4),
-    (4, ts("2023-08-01"), 101, "H01", "CW", None, None, d(400), 2),
-    (5, ts("2023-08-15"), 103, "H03", "COD", 7781, ts("2023-08-11"), d(1300), 4),
+    txn(1, "2024-01-10 09:00", 11, "P1", "CD", 600),
+    txn(2, "2024-01-10 09:00", 11, "P1", "CW", 100),
+    txn(3, "2024-01-11 00:00", 11, "P1", "COD", 250, cheque=77),
+    txn(4, "2024-02-01 10:00", 11, "P1", "CW", 9000),
+    txn(5, "2024-01-10 00:00", 13, "P2", "CD", 40),
+    txn(6, "2024-01-12 00:00", 13, "P4", "CD", 40),
+    txn(7, "2024-01-12 08:30", 14, "P4", "CW", 40),
+    txn(8, "2024-01-12 00:00", 12, "P1", "CD", 50),
+    txn(9, "2024-03-05 00:00", 11, "P2", "CW", 2000),
 ]
-EDGE_ACCOUNTS = [
-    (106, "Mira Holm", "old PIER house", "H01", "CA", ts("2023-06-21"), d(4500), d(4500), "I"),
-    (107, "Blank Balance", "Harbour", "H01", "YS", ts("2023-06-22"), None, None, "O"),
-]
-EDGE_TXNS = [
-    (6, ts("2023-08-01 00:00:00"), 101, "H01", "CW", None, None, d(100), 1),
-    (7, ts("2023-12-30 10:15:00"), 101, "H01", "CW", None, None, d(20000), 1),
-    (8, ts("2023-08-01 12:00:00"), 106, "H01", "COD", None, None, d(50), 1),
-    (9, ts("2023-09-01 00:00:00"), 102, "H06", "CD", None, None, d(350), 1),
-    (10, ts("2023-09-02 00:00:00"), 102, "H06", "CW", None, None, d(350), 1),
-]
-
-
-def make_bank(
-    spark,
-    product=PRODUCTS,
-    region=REGIONS,
-    branch=BRANCHES,
-    staff=STAFF,
-    account=ACCOUNTS,
-    txn=TXNS,
-    transfer_request=None,
-    balance_adjustment=None,
-) -> Bank:
-    return Bank(
-        product=frame(spark, S.PRODUCT, product),
-        region=frame(spark, S.REGION, region),
-        branch=frame(spark, S.BRANCH, branch),
-        staff=frame(spark, S.STAFF, staff),
-        account=frame(spark, S.ACCOUNT, account),
-        txn=frame(spark, S.TXN, txn),
-        transfer_request=None
-        if transfer_request is None
-        else frame(spark, S.TRANSFER_REQUEST, transfer_request),
-        balance_adjustment=None
-        if balance_adjustment is None
-        else frame(spark, S.BALANCE_ADJUSTMENT, balance_adjustment),
-    )
-
-
-def seed_bank(spark, **overrides) -> Bank:
-    return make_bank(spark, **overrides)
-
-
-def edge_bank(spark, **overrides) -> Bank:
-    kwargs = dict(account=ACCOUNTS + EDGE_ACCOUNTS, txn=TXNS + EDGE_TXNS)
-    kwargs.update(overrides)
-    return make_bank(spark, **kwargs)
-
-
-def request(rid: int, src: int, dst: int, amount, user=1, brid="H01"):
-    return (rid, ts("2025-06-01 12:00:00"), src, dst, d(amount), user, brid)
+TABLES = {
+    "product": PRODUCTS, "region": REGIONS, "branch": BRANCHES, "staff": STAFF, "account": ACCOUNTS, "txn": TXNS,
+    "transfer_request": None, "balance_adjustment": None,
+}
+
+
+def small_bank(spark, **tables) -> Bank:
+    """The bank above, with the rows of some tables replaced or added."""
+    names = {"product": S.PRODUCT, "region": S.REGION, "branch": S.BRANCH, "staff": S.STAFF, "account": S.ACCOUNT, "txn": S.TXN,
+             "transfer_request": S.TRANSFER_REQUEST, "balance_adjustment": S.BALANCE_ADJUSTMENT}
+    rows = TABLES | tables
+    return Bank(**{k: None if rows[k] is None else spark.createDataFrame(rows[k], S.SCHEMAS[names[k]]) for k in names})

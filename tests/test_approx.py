@@ -10,7 +10,7 @@ from ledgerwise.operators import approx, lookups
 from ledgerwise.sources.bank import load_bank
 
 from .compare import duckdb_over
-from .fixtures import edge_bank
+from .fixtures import small_bank
 
 LEDGER = """
 WITH ledger AS (SELECT DISTINCT tno, dot, acid, upper(trim(brid)) AS brid, txn_amount FROM bank_txn)
@@ -87,7 +87,7 @@ def test_audit_sample_bounds_and_reproducibility(bank, duck):
 
 
 def test_distinct_ignores_copies(spark):
-    bank = edge_bank(spark)
+    bank = small_bank(spark)
     copies = bank.txn.unionByName(bank.txn)
     a = {tuple(r) for r in approx.approx_distinct_accounts_by_branch_day(bank).collect()}
     b = {tuple(r) for r in approx.approx_distinct_accounts_by_branch_day(bank.with_tables(txn=copies)).collect()}

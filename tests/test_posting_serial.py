@@ -16,7 +16,7 @@ from ledgerwise.operators import posting
 from ledgerwise.sources.bank import load_bank
 
 from .compare import assert_same_rows, duckdb_over
-from .fixtures import d, request, seed_bank
+from .fixtures import d, request, small_bank
 
 
 def serial(balances: dict, requests: list[tuple]) -> tuple[dict, dict]:
@@ -77,8 +77,8 @@ def test_guarded_outcomes_equal_the_serial_model(spark, sf001, model):
 @given(
     st.lists(
         st.tuples(
-            st.integers(101, 105),
-            st.integers(101, 105),
+            st.integers(11, 14),
+            st.integers(11, 14),
             st.integers(-3000, 12000),
         ),
         min_size=1,
@@ -87,14 +87,14 @@ def test_guarded_outcomes_equal_the_serial_model(spark, sf001, model):
 )
 def test_random_batches_match_the_serial_model(spark, batch):
     reqs = [request(i + 1, a, b, amt) for i, (a, b, amt) in enumerate(batch)]
-    bank = seed_bank(spark, transfer_request=reqs)
+    bank = small_bank(spark, transfer_request=reqs)
     start = {r["acid"]: r["cbalance"] for r in bank.account.collect()}
     bal, outcome = serial(start, [(r[0], r[2], r[3], r[4]) for r in reqs])
     p = posting.post_transfers_guarded(bank)
     assert {r["request_id"]: r["reason"] for r in p.outcomes.collect()} == outcome
     assert {r["acid"]: r["cbalance"] for r in p.account.collect()} == bal
     # Transfers move money, they never create it.
-    assert sum(v for v in bal.values()) == sum(v for v in start.values())
+    assert sum(v for v in bal.values() if v is not None) == sum(v for v in start.values() if v is not None)
     accepted = sum(1 for v in outcome.values() if v is None)
     assert p.legs.count() == 2 * accepted
 
@@ -121,16 +121,16 @@ def test_unknown_balances_stay_unknown(spark):
 
 
 def test_round_limit_raises(spark):
-    reqs = [request(1, 101, 102, 5000), request(2, 101, 102, 1000)]
-    bank = seed_bank(spark, transfer_request=reqs)
+    reqs = [request(1, 11, 12, 5000), request(2, 11, 12, 800)]
+    bank = small_bank(spark, transfer_request=reqs)
     with pytest.raises(posting.RoundLimitReached):
         posting.guarded_decisions(bank, max_rounds=1).collect()
 
 
 def test_adjustments_null_delta_makes_balance_null(spark):
-    bank = seed_bank(spark, balance_adjustment=[(1, 101, None), (2, 101, d(-5000)), (3, 999, d(1))])
+    bank = small_bank(spark, balance_adjustment=[(1, 11, None), (2, 11, d(-5000)), (3, 999, d(1))])
     balances, rejected = posting.adjust_balances_guarded(bank)
-    assert {r["acid"]: r["cbalance"] for r in balances.collect()}[101] is None
+    assert {r["acid"]: r["cbalance"] for r in balances.collect()}[11] is None
     assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(3, "unknown_account")]
     plain = {r["acid"]: r["cbalance"] for r in posting.adjust_balances(bank).collect()}
-    assert plain[101] is None and plain[102] == Decimal("800.00")
+    assert plain[11] is None and plain[12] == Decimal("3000.00")

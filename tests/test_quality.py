@@ -10,7 +10,7 @@ from ledgerwise.plans import ingest
 from ledgerwise.plans.checks import COUNTS, VIOLATIONS, write_violations
 from ledgerwise.sources.bank import load_bank
 
-from .fixtures import ACCOUNTS, BRANCHES, TXNS, d, seed_bank, ts
+from .fixtures import ACCOUNTS, BRANCHES, TXNS, account, small_bank
 
 
 def found(df):
@@ -18,29 +18,28 @@ def found(df):
 
 
 def test_clean_sample_has_no_violations(spark):
-    assert quality.data_quality_violations(seed_bank(spark)).count() == 0
+    assert quality.data_quality_violations(small_bank(spark)).count() == 0
 
 
 def test_each_planted_violation_is_reported(spark):
     accounts = ACCOUNTS + [
-        # A repeated key, an orphan branch, a NULL name, an unknown status and a 41-character name.
-        (105, "Second Copy", "Lakeside 3", "H05", "CA", ts("2023-06-20"), d(1), d(1), "I"),
-        (108, "Orphan", "X", "HZZ", "CA", ts("2023-06-20"), d(1), d(1), "O"),
-        (109, None, "X", "H01", "CA", ts("2023-06-20"), d(1), d(1), "O"),
-        (110, "Odd Status", "X", "H01", "CA", ts("2023-06-20"), d(1), d(1), "x"),
-        (111, "N" * 41, "X", "H01", "CA", ts("2023-06-20"), d(1), d(1), " o "),
+        account(14, "Same key", "P4", "SA", 1, "I"),
+        account(21, "No such branch", "PZZ", "SA", 1, "O"),
+        account(22, None, "P1", "SA", 1, "O"),
+        account(23, "No such status", "P1", "SA", 1, "x"),
+        account(24, "N" * 41, "P1", "SA", 1, " o "),
     ]
-    branches = BRANCHES + [("H00", "No Region", "Nowhere", None)]
+    branches = BRANCHES + [("P9", "No region", "Nowhere", None)]
     txns = TXNS + [TXNS[0]]  # delivered twice
-    bank = seed_bank(spark, account=accounts, branch=branches, txn=txns)
+    bank = small_bank(spark, account=accounts, branch=branches, txn=txns)
     assert found(quality.check_primary_keys(bank)) == [
-        ("bank_account", "duplicate_key", "acid", "105"),
+        ("bank_account", "duplicate_key", "acid", "14"),
         ("bank_txn", "duplicate_key", "tno", "1"),
     ]
-    assert found(quality.check_foreign_keys(bank)) == [("bank_account", "orphan", "brid", "108")]
-    assert found(quality.check_not_null(bank)) == [("bank_account", "not_null", "name", "109")]
-    assert found(quality.check_domains(bank)) == [("bank_account", "domain", "status", "110")]
-    assert found(quality.check_types(bank)) == [("bank_account", "width", "name", "111")]
+    assert found(quality.check_foreign_keys(bank)) == [("bank_account", "orphan", "brid", "21")]
+    assert found(quality.check_not_null(bank)) == [("bank_account", "not_null", "name", "22")]
+    assert found(quality.check_domains(bank)) == [("bank_account", "domain", "status", "23")]
+    assert found(quality.check_types(bank)) == [("bank_account", "width", "name", "24")]
     assert quality.data_quality_violations(bank).count() == 6
 
 

@@ -12,7 +12,7 @@ from ledgerwise.sources.bank import accounts, load_bank
 from ledgerwise.sources.snapshot import save_bank
 
 from .compare import assert_same_rows
-from .fixtures import seed_bank
+from .fixtures import small_bank
 
 
 @pytest.fixture
@@ -37,11 +37,11 @@ def test_another_session_reads_all_views(spark, sf0001, database, tmp_path):
 
 def test_publishing_again_replaces_the_views(spark, sf0001, database, tmp_path):
     publish_bank_views(spark, sf0001, str(tmp_path / "a"), database)
-    small = seed_bank(spark)
+    small = small_bank(spark)
     save_bank(spark, small, str(tmp_path / "bank"))
     counts = publish_bank_views(spark, str(tmp_path / "bank"), str(tmp_path / "b"), database)
     assert {r["view_name"]: r["row_count"] for r in counts.collect()}["txn"] == small.txn.count()
-    assert spark.newSession().sql(f"SELECT count(*) FROM {database}.branch_report").first()[0] == small.branch.count()
+    assert spark.newSession().sql(f"SELECT count(*) FROM {database}.branch_report").first()[0] == small.branch.select("branch_name").distinct().count()
 
 
 def test_ledger_view_reads_only_the_columns_asked_for(spark, sf0001, database, tmp_path):
