@@ -128,11 +128,12 @@ def assign_ids(df: DataFrame, order_col: str, out: str = "k", bucket: int = ID_C
     )
 
 
-def ledger_legs(accepted: DataFrame, bank: Bank, posted_at) -> DataFrame:
+def ledger_legs(accepted: DataFrame, bank: Bank, posted_at, posted: int = 0) -> DataFrame:
     """Two ledger rows per accepted request: a 'CW' debit, then a 'CD' credit.
 
     The k-th accepted request (by request_id) gets tno M+2k-1 and M+2k, where
     M is the ledger's largest tno, a scalar subquery over the stored ledger.
+    ``posted`` requests with lower ids, left out of ``accepted``, are numbered already.
     """
     m = bank.txn.agg(F.coalesce(F.max("tno"), F.lit(0)).alias("m")).scalar()
     k = assign_ids(accepted, "request_id", "k")
@@ -140,7 +141,7 @@ def ledger_legs(accepted: DataFrame, bank: Bank, posted_at) -> DataFrame:
 
     def leg(acid: str, txn_type: str, offset: int) -> DataFrame:
         return k.select(
-            (m + 2 * F.col("k") - offset).cast("long").alias("tno"),
+            (m + 2 * (F.col("k") + posted) - offset).cast("long").alias("tno"),
             when.cast(S.TS).alias("dot"),
             F.col(acid).alias("acid"),
             F.col("brid"),

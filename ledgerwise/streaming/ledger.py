@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,11 +39,12 @@ from ..functions.codes import dec, money, signed_amount
 from ..functions.skew import running_totals
 from ..operators.posting import guarded_decisions, ledger_legs, _apply_deltas, _transfer_deltas
 from ..operators.reports import branch_report
-from ..sources.bank import Bank, accounts, branches, normalize_codes
+from ..sources.bank import Bank, accounts, branches, ledger, normalize_codes
 from ..sources.files import exists, is_folder
 
 LEDGER_COLUMNS = [f.name for f in S.SCHEMAS[S.TXN].fields]
 BATCH = "batch_id"
+_LEGS, _REPLACES = "legs", "replaces"
 
 
 # --- sources and versioned sinks -------------------------------------------
@@ -359,13 +360,15 @@ def stream_transfer_posting(
     cannot change, so only requests from that id on are settled again,
     starting from the balances the earlier accepted requests produce; their
     decisions are written as a new version of the outcome log, whose latest
-    row per request is current. Final balances and legs follow from the
-    accepted requests.
+    row per request is current. Their ledger legs are written too, and replace
+    the legs that earlier batches numbered from there on. Final balances follow
+    from the accepted requests.
     """
     reqs = normalize_codes(table_stream(spark, src, S.TRANSFER_REQUEST, max_files), S.TRANSFER_REQUEST)
     reqs = reqs.dropDuplicates(["request_id"])
     log_path = os.path.join(out, "requests")
     outcome_path = os.path.join(out, "outcomes")
+    last = bank.txn.agg(F.max("tno")).first()[0] or 0
 
     def settle(batch: DataFrame, bid: int) -> None:
         write_version(batch, log_path, bid)
@@ -373,15 +376,19 @@ def stream_transfer_posting(
         if lowest is None:
             return
         log = read_versions(spark, log_path, bid).drop(BATCH)
-        start = bank
+        start, posted = bank, 0
         if exists(spark, outcome_path):
             before = read_latest(spark, outcome_path, ["request_id"]).where(
                 (F.col("request_id") < lowest) & F.col("reason").isNull()
             )
             accepted = log.join(before.select("request_id"), "request_id", "left_semi")
-            start = bank.with_tables(account=_apply_deltas(bank, _transfer_deltas(accepted)))
+            start, posted = bank.with_tables(account=_apply_deltas(bank, _transfer_deltas(accepted))), accepted.count()
         view = start.with_tables(transfer_request=log.where(F.col("request_id") >= lowest))
-        decided = guarded_decisions(view)
+        decided = guarded_decisions(view).checkpoint()
+        # Legs come before outcomes: a stop in between repeats the batch, which writes both again.
+        legs = ledger_legs(decided.where(F.col("reason").isNull()), bank, posted_at, posted).withColumn(_REPLACES, F.lit(False))
+        mark = spark.range(1).select(F.lit(last + 2 * posted + 1).alias("tno"), F.lit(True).alias(_REPLACES))
+        write_version(legs.unionByName(mark, allowMissingColumns=True), os.path.join(out, _LEGS), bid)
         write_version(
             decided.select(
                 "request_id",
@@ -414,8 +421,19 @@ def posted_stream_balances(spark: SparkSession, bank: Bank, out: str) -> DataFra
     return _apply_deltas(bank, _transfer_deltas(accepted)).select("acid", "cbalance", "ubalance")
 
 
-def posted_stream_legs(
-    spark: SparkSession, bank: Bank, out: str, posted_at="2026-01-01 00:00:00"
-) -> DataFrame:
-    """The ledger legs of the accepted streamed requests, numbered after the ledger."""
-    return ledger_legs(_stream_accepted(spark, out), bank, posted_at)
+def posted_stream_legs(spark: SparkSession, out: str) -> DataFrame:
+    """The ledger legs of the accepted streamed requests, numbered after the ledger.
+
+    Each version marks the number from which its legs replace those of earlier versions.
+    """
+    versions = read_versions(spark, os.path.join(out, _LEGS))
+    # A row per micro-batch: the lowest number that any later one replaces.
+    later = Window.orderBy(F.desc(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
+    ends = versions.where(_REPLACES).select(BATCH, F.min("tno").over(later).alias("_end"))
+    current = versions.where(~F.col(_REPLACES)).join(F.broadcast(ends), BATCH).where("_end is null or tno < _end")
+    return current.select(LEDGER_COLUMNS)
+
+
+def posted_stream_ledger(spark: SparkSession, bank: Bank, out: str) -> DataFrame:
+    """The ledger with the legs of the accepted streamed requests."""
+    return ledger(bank).select(LEDGER_COLUMNS).unionByName(posted_stream_legs(spark, out))

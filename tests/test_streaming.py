@@ -160,8 +160,12 @@ def test_spike_flags_use_strictly_earlier_rows(spark, feeds, bank):
 
 
 def test_transfer_posting_applies_late_requests_in_order(spark, feeds, bank):
-    got = stream.stream_transfer_posting(
-        spark, bank, os.path.join(feeds, "requests"), out_dir(), max_files=1
-    )
-    expected = posting.post_transfers_guarded(bank).account.select("acid", "cbalance", "ubalance")
-    assert_same_rows(got.collect(), expected.collect(), "stream posting")
+    out = out_dir()
+    wanted = posting.post_transfers_guarded(bank)
+    for _ in range(2):  # the second run finds nothing new
+        got = stream.stream_transfer_posting(spark, bank, os.path.join(feeds, "requests"), out, max_files=1)
+        assert_same_rows(got.collect(), wanted.account.select("acid", "cbalance", "ubalance").collect(), "stream posting")
+        assert_same_rows(stream.stream_posting_outcomes(spark, out).collect(), wanted.outcomes.collect(), "outcomes")
+        # Late requests renumber the legs behind them.
+        assert_same_rows(stream.posted_stream_legs(spark, out).collect(), wanted.legs.collect(), "legs")
+    assert stream.posted_stream_ledger(spark, bank, out).count() == lookups.txn_ledger(bank).count() + wanted.legs.count()
