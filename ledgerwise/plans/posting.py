@@ -80,7 +80,3 @@ def posted_legs(spark: SparkSession, path: str) -> DataFrame:
 
 def posted_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{OUTCOMES}.parquet")
-
-
-def posted_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{REJECTED}.parquet")

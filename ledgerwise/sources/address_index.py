@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE = 3
-PARTS = 256
+PARTS = 64
 _PIECES, _ACCOUNTS = "pieces", "accounts"
 
 
@@ -25,7 +25,7 @@ def _part(parts: int) -> Column:
 def build_address_index(accounts: DataFrame, path: str, parts: int = PARTS) -> str:
     """Write the index of the accounts (acid, name, address) under the new folder ``path``."""
     kept = accounts.select("acid", "name", "address", _part(parts).alias("part"))
-    kept.repartition(parts, "part").write.partitionBy("part").parquet(os.path.join(path, _ACCOUNTS))
+    kept.repartition("part").write.partitionBy("part").parquet(os.path.join(path, _ACCOUNTS))
     low = F.lower("address")
     starts = F.when(F.length(low) >= PIECE, F.sequence(F.lit(1), F.length(low) - PIECE + 1))
     pieces = F.array_distinct(F.transform(starts, lambda i: F.substring(low, i, F.lit(PIECE))))
