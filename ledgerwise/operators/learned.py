@@ -136,14 +136,18 @@ def fraud_pipeline() -> Pipeline:
     )
 
 
-def train_fraud_model(bank: Bank, before=TRAIN_BEFORE) -> tuple[PipelineModel, DataFrame]:
-    """Fit on reviews finished before ``before``; return (model, labelled rows)."""
+def train_fraud_model(bank: Bank, path: str, before=TRAIN_BEFORE) -> tuple[PipelineModel, DataFrame]:
+    """Fit on reviews finished before ``before`` and store the model at ``path``; return (model, labelled rows).
+
+    The returned model is the stored one. A freshly fitted model carries its training summary, which
+    holds the session; tasks cannot take that along once anything in the session was observed.
+    """
     # Reviewed rows are a small share of the ledger; materialising them once
     # keeps the optimizer's iterations from recomputing the feature joins.
     data = labelled(bank, fraud_features(bank)).checkpoint()
     train = data.where(F.col("reviewed_at") < ts_literal(before))
-    model = fraud_pipeline().fit(train)
-    return model, data
+    fraud_pipeline().fit(train).save(path)
+    return PipelineModel.load(path), data
 
 
 def fraud_scores(model: PipelineModel, features: DataFrame) -> DataFrame:

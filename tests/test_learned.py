@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import learned
@@ -29,9 +30,9 @@ def auc(pairs: list[tuple[float, bool]]) -> float:
     return (sum(pos) - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_fraud_scores_rank_held_out_reviews(spark):
+def test_fraud_scores_rank_held_out_reviews(spark, tmp_path):
     bank = load_bank(spark, data_dir("sf0.1"))
-    model, _ = learned.train_fraud_model(bank)
+    model, _ = learned.train_fraud_model(bank, str(tmp_path / "model"))
     scores = learned.fraud_scores(model, learned.fraud_features(bank))
     held = (
         bank.fraud_review.where(F.col("is_fraud").isNotNull())
@@ -45,6 +46,16 @@ def test_fraud_scores_rank_held_out_reviews(spark):
     assert scores.count() == bank.txn.select("tno").distinct().count()
 
 
+def test_model_scores_in_a_session_that_observed_a_query(spark, sf0001, tmp_path):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    bank = load_bank(spark, sf0001)
+    model, data = learned.train_fraud_model(bank, str(tmp_path / "model"))
+    scores = learned.fraud_scores(model, data).collect()
+    assert len(scores) == data.count() > 0
+
+
 def test_training_uses_only_reviews_before_the_cut_off(spark, sf0001):
     bank = load_bank(spark, sf0001)
     data = learned.labelled(bank, learned.fraud_features(bank))
