@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import ts_literal
-from ..functions.skew import group_totals
-from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger
+from ..functions.skew import PIECE, for_every_piece, frequent_keys
+from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger, ledger_by_account
 
 TRAIN_BEFORE = "2025-01-01 00:00:00"
 
@@ -55,25 +55,37 @@ FRAUD_FEATURES = [
     "weekend",
 ]
 
+# Ledger columns that the features are made of, besides the row's number and account.
+FEATURE_COLUMNS = ["dot", "brid", "txn_type", "chq_no", "txn_amount"]
+
 
 def _log1p_abs(c) -> F.Column:
     return F.log1p(F.abs(c.cast("double")))
 
 
-def fraud_features(bank: Bank) -> DataFrame:
-    """One row per ledger row: ``tno`` and the model's numeric features."""
-    t = ledger(bank).select("tno", "dot", "acid", "brid", "txn_type", "chq_no", "txn_amount")
+def account_profile(bank: Bank) -> DataFrame:
+    """What the fraud features need per account: its master data, and the sum and number of its amounts."""
     amt = F.col("txn_amount")
-    t = group_totals(
-        t,
-        "acid",
-        "dot",
-        {"_s": amt, "_n": F.when(amt.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")},
-    )
+    t = ledger_by_account(bank, frequent_keys(bank.txn, "acid"), "txn_amount")
+    # Per piece first: that needs no shuffle.
+    pieces = t.groupBy("acid", PIECE).agg(F.sum(amt).alias("_s"), F.count(amt).alias("_n"))
+    totals = pieces.groupBy("acid").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
     acc = accounts(bank).select(
         "acid", F.col("brid").alias("home"), "doo", "cbalance", "status", F.lit(True).alias("_known")
     )
-    t = t.join(acc, "acid", "left")
+    return acc.join(totals, "acid", "full").checkpoint()
+
+
+def fraud_features(bank: Bank, profile: DataFrame | None = None) -> DataFrame:
+    """One row per ledger row: ``tno`` and the model's numeric features."""
+    profile = account_profile(bank) if profile is None else profile
+    frequent = frequent_keys(bank.txn, "acid")
+    t = ledger_by_account(bank, frequent, *FEATURE_COLUMNS)
+    return _features(bank, t.join(for_every_piece(profile, "acid", frequent), ["acid", PIECE], "left"))
+
+
+def _features(bank: Bank, t: DataFrame) -> DataFrame:
+    amt = F.col("txn_amount")
     b = branches(bank).select("brid", F.lit(True).alias("_branch_known"))
     t = t.join(b, "brid", "left")
     hour = F.hour("dot").cast("double")
@@ -136,7 +148,9 @@ def fraud_pipeline() -> Pipeline:
     )
 
 
-def train_fraud_model(bank: Bank, path: str, before=TRAIN_BEFORE) -> tuple[PipelineModel, DataFrame]:
+def train_fraud_model(
+    bank: Bank, path: str, before=TRAIN_BEFORE, profile: DataFrame | None = None
+) -> tuple[PipelineModel, DataFrame]:
     """Fit on reviews finished before ``before`` and store the model at ``path``; return (model, labelled rows).
 
     The returned model is the stored one. A freshly fitted model carries its training summary, which
@@ -144,7 +158,8 @@ def train_fraud_model(bank: Bank, path: str, before=TRAIN_BEFORE) -> tuple[Pipel
     """
     # Reviewed rows are a small share of the ledger; materialising them once
     # keeps the optimizer's iterations from recomputing the feature joins.
-    data = labelled(bank, fraud_features(bank)).checkpoint()
+    profile = account_profile(bank) if profile is None else profile
+    data = labelled(bank, fraud_features(bank, profile)).checkpoint()
     train = data.where(F.col("reviewed_at") < ts_literal(before))
     fraud_pipeline().fit(train).save(path)
     return PipelineModel.load(path), data

@@ -64,6 +64,15 @@ def test_training_uses_only_reviews_before_the_cut_off(spark, sf0001):
     assert train.agg(F.max("reviewed_at")).first()[0] < dt.datetime(2025, 1, 1)
 
 
+def test_features_shuffle_the_ledger_once(spark, sf0001):
+    bank = load_bank(spark, sf0001)
+    features = learned.fraud_features(bank, learned.account_profile(bank))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "acid" in x and "REPARTITION" in x]) == 1
+    assert "Exchange hashpartitioning(tno" not in plan
+    assert features.count() == bank.txn.select("tno").distinct().count()
+
+
 def test_segments_cover_every_account(spark, sf0001):
     bank = load_bank(spark, sf0001)
     seg = learned.customer_segments_learned(bank, k=4)

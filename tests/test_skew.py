@@ -11,6 +11,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.skew import (
+    PIECE,
+    by_piece,
+    for_every_piece,
+    frequent_keys,
     group_totals,
     previous_time,
     running_totals,
@@ -85,3 +89,14 @@ def test_previous_time_equals_a_brute_force_lag(spark, rows, hours):
         ]
         expected.append((tno, max(earlier) if earlier else None))
     assert got == sorted(expected)
+
+
+def test_frequent_keys_are_dealt_over_pieces_and_still_meet_their_values(spark):
+    # Key 7 has half of the rows; the others are too rare to be cut.
+    rows = spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("acid"))
+    frequent = frequent_keys(rows, "acid")
+    placed = by_piece(rows, "acid", frequent, "id")
+    assert placed.where("acid = 7").select(PIECE).distinct().count() > 100
+    values = rows.select("acid").distinct().withColumn("double", F.col("acid") * 2)
+    joined = placed.join(for_every_piece(values, "acid", frequent), ["acid", PIECE])
+    assert joined.where("double = 2 * acid").count() == joined.count() == 40_000
