@@ -84,6 +84,13 @@ def fraud_features(bank: Bank, profile: DataFrame | None = None) -> DataFrame:
     return _features(bank, t.join(for_every_piece(profile, "acid", frequent), ["acid", PIECE], "left"))
 
 
+def reviewed_features(bank: Bank, profile: DataFrame) -> DataFrame:
+    """The features of reviewed ledger rows only."""
+    reviewed = bank.txn.join(fraud_reviews(bank).select("tno"), "tno", "left_semi")
+    t = ledger(bank.with_tables(txn=reviewed)).select("tno", "acid", *FEATURE_COLUMNS)
+    return _features(bank, t.join(profile, "acid", "left"))
+
+
 def _features(bank: Bank, t: DataFrame) -> DataFrame:
     amt = F.col("txn_amount")
     b = branches(bank).select("brid", F.lit(True).alias("_branch_known"))
@@ -159,7 +166,7 @@ def train_fraud_model(
     # Reviewed rows are a small share of the ledger; materialising them once
     # keeps the optimizer's iterations from recomputing the feature joins.
     profile = account_profile(bank) if profile is None else profile
-    data = labelled(bank, fraud_features(bank, profile)).checkpoint()
+    data = labelled(bank, reviewed_features(bank, profile)).checkpoint()
     train = data.where(F.col("reviewed_at") < ts_literal(before))
     fraud_pipeline().fit(train).save(path)
     return PipelineModel.load(path), data
