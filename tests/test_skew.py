@@ -19,6 +19,7 @@ from ledgerwise.functions.skew import (
     previous_time,
     running_totals,
     running_totals_over_ledger,
+    running_totals_since,
 )
 
 
@@ -100,3 +101,18 @@ def test_frequent_keys_are_dealt_over_pieces_and_still_meet_their_values(spark):
     values = rows.select("acid").distinct().withColumn("double", F.col("acid") * 2)
     joined = placed.join(for_every_piece(values, "acid", frequent), ["acid", PIECE])
     assert joined.where("double = 2 * acid").count() == joined.count() == 40_000
+
+
+@pytest.mark.parametrize("hot", [10, 10**6])
+def test_running_totals_since_a_start_equal_range_windows(rows, hot):
+    # Only keys with a row in the newest part are revised, from that row's time on.
+    new = F.min(F.when(F.col("tno") >= 580, F.col("dot")))
+    w = Window.partitionBy("acid").orderBy("dot").rangeBetween(Window.unboundedPreceding, 0)
+    expected = rows.select(
+        "tno", "dot", F.sum("amt").over(w).alias("s"), F.sum("amt").over(Window.partitionBy("acid", "dot")).alias("s_tie"),
+        new.over(Window.partitionBy("acid")).alias("start"),
+    ).where("dot >= start")
+    got = running_totals_since(rows, "acid", "dot", {"s": F.col("amt")}, new, hot)
+    assert collect(got, "tno", "s", "s_tie") == collect(expected, "tno", "s", "s_tie")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
