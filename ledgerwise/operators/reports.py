@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import dec, money, norm_code_value, signed_amount
-from ..functions.skew import running_totals_over_ledger
-from ..sources.bank import Bank, accounts, branches, ledger, products, regions
+from ..functions.skew import PIECE, frequent_keys, running_totals_over_ledger
+from ..sources.bank import Bank, accounts, branches, ledger, ledger_by_account, products, regions
 
 
 # --- per-branch building blocks -------------------------------------------
@@ -441,15 +441,15 @@ def balance_reconciliation(bank: Bank) -> DataFrame:
 def cross_branch_activity(bank: Bank) -> DataFrame:
     """Per account: how much of its activity happens away from its home branch.
 
-    Rows are matched to the home branch through the skew-safe join, then
-    reduced per account with partial aggregates; the distinct count of
-    branches used is a two-level aggregate on (account, branch).
+    The ledger is reduced to one row per account, piece of it and branch before the
+    home branch is attached, so no task gathers the rows of a busy account.
     """
     home = accounts(bank).select("acid", F.col("brid").alias("home_brid"))
-    t = ledger(bank).select("acid", "brid").join(home, "acid", "inner")
+    t = ledger_by_account(bank, frequent_keys(bank.txn, "acid"), "brid")
+    t = t.groupBy("acid", PIECE, "brid").agg(F.count(F.lit(1)).alias("_n")).join(home, "acid", "inner")
     per = t.groupBy("acid").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.count(F.when(F.col("brid") != F.col("home_brid"), F.lit(1))).alias("away_count"),
+        F.sum("_n").alias("txn_count"),
+        F.sum(F.when(F.col("brid") != F.col("home_brid"), F.col("_n"))).alias("away_count"),
         F.count_distinct("brid").alias("branches_used"),
     )
     n = F.coalesce(F.col("txn_count"), F.lit(0)).cast("bigint")
