@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..functions.skew import task_count
 from ..operators.quality import domain_rules, not_null_rules, orphan_flags, width_rules
 from ..sources.bank import Bank, normalize_codes, table_path
 from ..sources.snapshot import write_snapshot, write_table
@@ -28,8 +29,9 @@ def judged_rows(bank: Bank, table: str) -> DataFrame:
     """De-duplicated, normalized rows of a table with ``rules``, the rules they break."""
     raw = bank.tables()[table]
     cols = raw.columns
-    rows = normalize_codes(raw, table).dropDuplicates()
     key = S.PRIMARY_KEYS[table]
+    # Copies and rows of one key meet in the same task, so one shuffle serves both checks.
+    rows = normalize_codes(raw, table).repartition(task_count(raw), key).dropDuplicates()
     rows = rows.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
     rows = orphan_flags(bank, table, rows)
     checks = [
