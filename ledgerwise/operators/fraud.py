@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.codes import dec, money, ratio
-from ..functions.skew import group_totals, previous_time
+from ..functions.skew import group_totals, previous_time, task_count
 from ..functions.codes import ts_literal
 from ..sources.bank import Bank, accounts, branches, fraud_reviews, ledger, staff
 
@@ -300,7 +300,7 @@ def dormant_reactivations(bank: Bank, idle_days: int = 365) -> DataFrame:
     )
     gap = F.datediff(F.to_date("dot"), F.to_date("previous_dot"))
     return (
-        previous_time(t, "acid", "dot", "previous_dot")
+        previous_time(t, "acid", "dot", "previous_dot", tasks=task_count(bank.txn))
         .where(gap >= idle_days)
         .select(
             "tno", "acid", "brid", "dot", "txn_type", "txn_amount", "previous_dot",
