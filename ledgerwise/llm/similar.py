@@ -93,7 +93,7 @@ def _common(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _points(items: DataFrame) -> DataFrame:
-    """Each item's point: a hash of its set, the set's size and its rarest shingles in order."""
+    """Each item's point: a hash of its set, the set's size and its rarest shingles in order, once per block of copies."""
     tokens, counts = _common(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +113,17 @@ def _points(items: DataFrame) -> DataFrame:
                 start = np.append(0, np.cumsum(n))
                 point = np.zeros(len(n), np.uint64)
                 np.add.at(point, doc, mixed(hashes))
-                entered = np.where(n > 0, n - (SIMILARITY * n + 99) // 100 + 1, 0)
+                name = mixed(point + n.astype(np.uint64))
+                # Copies have the same entries; those of the first in the block are enough.
+                first_copy = np.zeros(len(n), bool)
+                first_copy[np.unique(name, return_index=True)[1]] = True
+                entered = np.where((n > 0) & first_copy, n - (SIMILARITY * n + 99) // 100 + 1, 0)
                 kept = np.arange(len(hashes)) - start[doc] < entered[doc]
                 prefix = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(entered)).astype(np.int32)), pa.array(hashes[kept].view(np.int64))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(n)), pa.array(mixed(point + n.astype(np.uint64)).view(np.int64)), pa.array(n), prefix],
+                    [batch.column(0).slice(row, len(n)), pa.array(name.view(np.int64)), pa.array(n), prefix],
                     ["key", "point", "n", "prefix"],
                 )
 
@@ -192,9 +196,11 @@ def repeats(items: DataFrame) -> DataFrame:
 
 def _regions(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The entries whose shingle other points of a possible length are entered under too."""
-    repeated = entries.groupBy("token").agg(F.min("point").alias("lo"), F.max("point").alias("hi")).where("lo < hi").select("token")
+    # Compared where they are gathered, so that entries are shuffled once; most shingles have one point only.
+    same = Window.partitionBy("token")
+    ends = entries.withColumn("lo", F.min("point").over(same)).withColumn("hi", F.max("point").over(same))
     # Few entries are left, so they are stored: both uses below would shuffle all entries again.
-    shared = scratch.store(entries.join(repeated, "token").distinct())
+    shared = scratch.store(ends.where("lo < hi").drop("lo", "hi").distinct())
     # Linked sets differ in size by a factor of 100 / SIMILARITY at most, so by one band.
     banded = shared.withColumn("band", F.floor(F.log(100 / SIMILARITY, F.col("n"))))
     near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
@@ -280,7 +286,7 @@ def _groups(items: DataFrame, scratch: Scratch) -> DataFrame:
         .where(_possible(F.col("na"), F.col("nb"), F.col("i"), F.col("j")) & _entered_together(F.col("na"), F.col("nb"), F.col("entered")))
         .select("a", "b", "na", "nb")
     )
-    links = links.unionAll(_distances(rest, texts).where(_linked()).select("a", "b"))
+    links = links.unionAll(scratch.store(_distances(rest, texts).where(_linked()).select("a", "b")))
 
     component = connected_components(links)
     named = points.select("point", "first").join(component, F.col("point") == F.col("node"), "left")

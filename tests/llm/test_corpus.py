@@ -101,6 +101,32 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, none):
     assert similar.groups(none.select(F.col("doc_id").alias("key"), "text")).count() == 0
 
 
+def stored_plans(module, monkeypatch) -> list[str]:
+    """The plans of the tables that a module stores from now on."""
+    plans: list[str] = []
+    store = module.Scratch.store
+
+    def noted(self, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(module.Scratch, "store", noted)
+    return plans
+
+
+def test_shingles_are_shuffled_once_to_find_the_shared_ones(docs, monkeypatch):
+    plans = stored_plans(similar, monkeypatch)
+    similar.groups(docs.select(F.col("doc_id").alias("key"), "text"))
+    assert plans[1].count("hashpartitioning(token#") == 1
+
+
+def test_copies_are_entered_once(spark):
+    # Made up for this test.
+    data = spark.createDataFrame([(i, "one two three four five six") for i in range(50)], "key long, text string").coalesce(1)
+    rows = similar._points(data).collect()
+    assert len({r["point"] for r in rows}) == 1 and sum(len(r["prefix"]) > 0 for r in rows) == 1
+
+
 def linked_to_earlier(sets: dict) -> set:
     """The keys whose set is linked to that of a smaller key, by comparing all pairs."""
     keys = sorted(k for k in sets if sets[k])
