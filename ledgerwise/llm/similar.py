@@ -220,28 +220,35 @@ def _placed(items: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, D
     return placed, points, regions, texts
 
 
+def _near(x: DataFrame, y: DataFrame, entered: DataFrame) -> DataFrame:
+    """The pairs of a point of entries x and an earlier one of y that can be linked, once each.
+
+    A linked pair's first common shingle is at a possible position in both. That is asked where
+    entries are joined, so that the unlike variants in a large region do not meet in pairs.
+    ``entered`` holds the shingles that each point is entered under.
+    """
+    n, m = F.col("x.n"), F.col("y.n")
+    met = (F.col("x.token") == F.col("y.token")) & (F.col("x.first") > F.col("y.first")) & _possible(n, m, F.col("x.i"), F.col("y.i"))
+    pairs = x.alias("x").join(y.alias("y"), met).select(F.col("x.point").alias("a"), F.col("y.point").alias("b"), n.alias("na"), m.alias("nb"))
+    one = entered.select(F.col("point").alias("a"), F.col("tokens").alias("of_a"))
+    other = entered.select(F.col("point").alias("b"), F.col("tokens").alias("of_b"))
+    together = F.size(F.array_intersect("of_a", "of_b"))
+    both = pairs.distinct().join(one, "a").join(other, "b")
+    return both.where(_entered_together(F.col("na"), F.col("nb"), together)).select("a", "b", "na", "nb")
+
+
 def _repeats(items: DataFrame, scratch: Scratch) -> DataFrame:
     placed, points, regions, texts = _placed(items, scratch)
+    entered = scratch.store(regions.groupBy("point").agg(F.collect_list("token").alias("tokens")))
     regions = scratch.store(regions.join(texts.select("point", "first", "copies").distinct(), "point"))
     order = Window.partitionBy("token").orderBy(F.desc("copies"), "first")
     leads = regions.withColumn("lead", F.row_number().over(order)).where(F.col("lead") <= LEADS)
-    x, y = regions.alias("x"), leads.alias("y")
-    later = (F.col("x.token") == F.col("y.token")) & (F.col("x.first") > F.col("y.first"))
-    ends = [F.col("x.point").alias("a"), F.col("y.point").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")]
-    near = x.join(y, later).where(_possible(F.col("x.n"), F.col("y.n"), F.col("x.i"), F.col("y.i"))).select(*ends)
-    measured = scratch.store(_distances(near.distinct(), texts))
+    measured = scratch.store(_distances(_near(regions, leads, entered), texts))
     linked = measured.where(_linked()).select(F.col("a").alias("point")).distinct()
 
     # In smaller regions all points are leads, so all pairs have been compared.
-    wide = regions.groupBy("token").count().where(F.col("count") > LEADS).select("token")
-    left = regions.join(wide, "token", "left_semi").select("point").distinct().join(linked, "point", "left_anti")
-    x, y = regions.join(left, "point", "left_semi").alias("x"), regions.alias("y")
-    rest = (
-        x.join(y, later).where(_like_sizes(F.col("x.n"), F.col("y.n"))).groupBy(*ends)
-        .agg(F.min("x.i").alias("i"), F.min("y.i").alias("j"), F.count(F.lit(1)).alias("entered"))
-        .where(_possible(F.col("na"), F.col("nb"), F.col("i"), F.col("j")) & _entered_together(F.col("na"), F.col("nb"), F.col("entered")))
-        .join(measured, ["a", "b"], "left_anti").select("a", "b", "na", "nb")
-    )
+    wide = regions.join(regions.groupBy("token").count().where(F.col("count") > LEADS).select("token"), "token", "left_semi")
+    rest = _near(wide.join(linked, "point", "left_anti"), wide, entered).join(measured, ["a", "b"], "left_anti").select("a", "b", "na", "nb")
     linked = linked.unionAll(_distances(rest, texts).where(_linked()).select("a")).distinct().withColumn("linked", F.lit(True))
 
     found = points.join(linked, "point", "left").where("copies > 1 or linked")
