@@ -154,6 +154,39 @@ def test_later_matching_lines_go(docs, texts, monkeypatch, leads):
     assert by_id(lines.remove_later_matches(docs), "text") == {i: (t,) for i, t in want.items()}
 
 
+def most_joined(df) -> int:
+    """The most rows that a join of the table makes."""
+    df.collect()
+    todo, most = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if "Join" in kind:
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_variants_of_a_line_are_not_joined_in_pairs(spark, monkeypatch):
+    # Made up for this test: each line has one other word changed, which is too much for a link.
+    rows = [(i, " ".join(f"new{i}" if k == 5 + i % 30 else f"w{k}" for k in range(40))) for i in range(60)]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    measure, joined = similar._distances, []
+
+    def noted(pairs, texts):
+        joined.append(most_joined(pairs))
+        return measure(pairs, texts)
+
+    monkeypatch.setattr(similar, "_distances", noted)
+    assert {n for (n,) in by_id(lines.remove_later_matches(data), "removed_lines").values()} == {0}
+    assert len(joined) == 2 and max(joined) <= 2 * len(rows)
+
+
 def test_lines_stay_if_only_a_later_one_is_similar(spark):
     word = [f"w{i}" for i in range(40)]
     # The first two are unlike, but the third is similar to both; then a chain whose ends are unlike.
