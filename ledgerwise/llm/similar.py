@@ -211,10 +211,13 @@ def _regions(entries: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _placed(items: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The items' points, each point's first key and number of copies, the regions, and the texts of their points."""
-    placed = scratch.store(_points(items))
+    spark = items.sparkSession
+    # All entries take up much more than the shared ones and go before texts are compared.
+    with Scratch(spark, work_dir(spark, "entries")) as first:
+        entered = first.store(_points(items))
+        regions = scratch.store(_regions(entered.select("point", "n", F.posexplode("prefix").alias("i", "token")), first))
+        placed = scratch.store(entered.drop("prefix"))
     points = placed.where("n > 0").groupBy("point").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
-    entries = placed.select("point", "n", F.posexplode("prefix").alias("i", "token"))
-    regions = scratch.store(_regions(entries, scratch))
     wanted = regions.select("point").distinct().join(points, "point")
     texts = scratch.store(items.join(wanted, items["key"] == wanted["first"]).select("point", "first", "copies", "text"))
     return placed, points, regions, texts

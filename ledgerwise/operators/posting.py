@@ -277,7 +277,7 @@ def settle_in_order(
     spark = legs.sparkSession
     # Stored tables have a known size, so the small ones are broadcast instead of shuffling the legs.
     with Scratch(spark, work_dir(spark, "settle")) as scratch:
-        return _settle(legs, start, max_rounds, chunk, progress, lambda df: scratch.store(df, free=False)).checkpoint()
+        return _settle(legs, start, max_rounds, chunk, progress, scratch.store).checkpoint()
 
 
 def _settle(legs, start, max_rounds, chunk, progress, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

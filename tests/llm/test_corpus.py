@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerwise.llm import decontaminate, language, lines, pages, pieces, quality, shards, similar, substrings, tokens
+from ledgerwise.sources import files
+from ledgerwise.sources.snapshot import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, key string, n_words string"
@@ -114,12 +118,47 @@ def stored_plans(module, monkeypatch) -> list[str]:
     return plans
 
 
+def stored_columns(module, monkeypatch) -> dict[str, set[str]]:
+    """The columns of the tables that a module stores from now on, by folder."""
+    columns: dict[str, set[str]] = defaultdict(set)
+    store = module.Scratch.store
+    monkeypatch.setattr(module.Scratch, "store", lambda self, df: columns[self.folder].update(df.columns) or store(self, df))
+    return columns
+
+
 def test_shingles_are_shuffled_once_to_find_the_shared_ones(docs, monkeypatch):
     plans = stored_plans(similar, monkeypatch)
     similar.groups(docs.select(F.col("doc_id").alias("key"), "text"))
     assert plans[1].count("hashpartitioning(token#") == 1
 
 
+def test_shuffle_files_go_after_each_step(spark, docs):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = manager.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    with files.Scratch(spark, work_dir(spark, "test")) as scratch:
+        assert scratch.store(docs.groupBy("text").count()).count() > 0
+        until = time.monotonic() + 10
+        while (left := shuffled() - before) and time.monotonic() < until:
+            time.sleep(0.2)
+    assert not left
+
+
+def test_all_entries_go_before_texts_are_compared(docs, monkeypatch):
+    open_, at_comparison = [], []
+    enter, leave, measure = similar.Scratch.__enter__, similar.Scratch.__exit__, similar._distances
+    monkeypatch.setattr(similar.Scratch, "__enter__", lambda self: open_.append(self.folder) or enter(self))
+    monkeypatch.setattr(similar.Scratch, "__exit__", lambda self, *e: open_.remove(self.folder) or leave(self, *e))
+    monkeypatch.setattr(similar, "_distances", lambda *a: at_comparison.append(list(open_)) or measure(*a))
+    stored = stored_columns(similar, monkeypatch)
+    similar.groups(docs.select(F.col("doc_id").alias("key"), "text"))
+    assert at_comparison and not any("prefix" in stored[folder] for still in at_comparison for folder in still)
+
+
 def test_copies_are_entered_once(spark):
     # Made up for this test.
     data = spark.createDataFrame([(i, "one two three four five six") for i in range(50)], "key long, text string").coalesce(1)
