@@ -263,10 +263,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
     spark = docs.sparkSession
     with Scratch(spark, work_dir(spark, "passages")) as scratch:
-        around = _stretches(texts.join(repeated, "doc"))
+        # Steps that shuffle much are stored one by one, so that their shuffles do not take up disk together.
+        around = _stretches(texts.join(scratch.store(repeated), "doc"))
         stretches = scratch.store(around.withColumn("name", F.xxhash64("anchor", "stretch")))
         size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
-        first = _index_shards(stretches, size)
+        first = scratch.store(_index_shards(stretches, size))
         found = stretches.select("name", "doc", "start").join(first, "name")
         windows = found.select("doc", "start", F.posexplode("first").alias("i", "first")).where("first < doc")
         starts = windows.groupBy("doc").agg(F.collect_set(F.col("start") + F.col("i")).alias("starts")).checkpoint()

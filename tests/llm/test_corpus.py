@@ -258,6 +258,12 @@ def test_passages_of_earlier_documents_go(docs, texts, monkeypatch, hot):
     assert by_id(substrings.remove_repeats(docs), "n_words", "n_removed", "kept") == want
 
 
+def test_anchors_and_texts_are_shuffled_in_separate_steps(docs, monkeypatch):
+    plans = stored_plans(substrings, monkeypatch)
+    substrings.remove_repeats(docs)
+    assert ["hashpartitioning(anchor#" in p for p in plans[:2]] == [True, False]
+
+
 def test_benchmark_windows_are_found_whole(spark, docs, texts, none, monkeypatch):
     long = texts[10].split()
     items = [("b", " ".join(long[3:18])), ("a", "TWO, words!"), ("c", None), ("d", "..."), ("a", "one")]
