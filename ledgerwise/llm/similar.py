@@ -95,17 +95,21 @@ def _common(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _points(items: DataFrame) -> DataFrame:
     """Each item's point: a hash of its set, the set's size and its rarest shingles in order, once per block of copies."""
     tokens, counts = _common(items)
+    levels = np.unique(counts, return_inverse=True)[1] + 1
+    levels = levels.astype(np.min_scalar_type(levels.max(initial=0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in blocks(batch.column(1)):
                 hashes, first = shingles(data, bounds)
-                level = np.zeros(len(hashes), np.int64)
-                if len(tokens):
-                    at = np.minimum(np.searchsorted(tokens, hashes), len(tokens) - 1)
-                    level = np.where(tokens[at] == hashes, counts[at], 0)
                 doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                order = np.lexsort((hashes, level, doc))
+                # By text, count and hash. Small integers are sorted much faster than large ones.
+                order = np.argsort(hashes)
+                if len(tokens):
+                    sorted_ = hashes[order]
+                    at = np.minimum(np.searchsorted(tokens, sorted_), len(tokens) - 1)
+                    order = order[np.argsort(np.where(tokens[at] == sorted_, levels[at], 0).astype(levels.dtype), kind="stable")]
+                order = order[np.argsort(doc[order].astype(np.min_scalar_type(len(first))), kind="stable")]
                 hashes, doc = hashes[order], doc[order]
                 new = np.append(True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]))[: len(hashes)]
                 hashes, doc = hashes[new], doc[new]
@@ -219,7 +223,8 @@ def _placed(items: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, D
         placed = scratch.store(entered.drop("prefix"))
     points = placed.where("n > 0").groupBy("point").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
     wanted = regions.select("point").distinct().join(points, "point")
-    texts = scratch.store(items.join(wanted, items["key"] == wanted["first"]).select("point", "first", "copies", "text"))
+    # Hashing the few wanted keys spares sorting all texts.
+    texts = scratch.store(items.join(wanted.hint("shuffle_hash"), items["key"] == wanted["first"]).select("point", "first", "copies", "text"))
     return placed, points, regions, texts
 
 

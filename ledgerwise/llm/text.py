@@ -96,12 +96,12 @@ def words_of(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = NOT_SPA
     if not len(start):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), first, none, none, data)
-    ends = ~inside
-    ends[start] = True
-    stops = np.append(np.flatnonzero(ends), len(data))
-    end = stops[np.searchsorted(stops, start, side="right")]
-    values = (_BYTE[LOWER] if lower else _BYTE)[data] * powers(_BASE, len(data))
-    values[~inside] = 0
+    # A word's last byte is followed by one that belongs to no word or begins another.
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | begins[1:]
+    end = np.flatnonzero(last) + 1
+    values = np.where(in_word, _BYTE[LOWER] if lower else _BYTE, np.uint64(0))[data]
+    values *= powers(_BASE, len(data))
     hashes = np.add.reduceat(values, start) * powers(_INVERSE, len(data))[start]
     return Words(mixed(hashes), first, start, end, data)
 

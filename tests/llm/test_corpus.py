@@ -226,6 +226,12 @@ def test_variants_of_a_line_are_not_joined_in_pairs(spark, monkeypatch):
     assert len(joined) == 2 and max(joined) <= 2 * len(rows)
 
 
+def test_lines_are_not_sorted_to_find_those_to_compare(docs, monkeypatch):
+    plans = stored_plans(similar, monkeypatch)
+    lines.remove_later_matches(docs)
+    assert sum("ShuffledHashJoin" in p for p in plans) == 1
+
+
 def test_lines_stay_if_only_a_later_one_is_similar(spark):
     word = [f"w{i}" for i in range(40)]
     # The first two are unlike, but the third is similar to both; then a chain whose ends are unlike.
